@@ -197,6 +197,34 @@ HISTORY_PARQUET_ARCHIVE_SQL = """SELECT fields.usage_average AS usage_average, n
        "timestamp", year, month, day, hour
 FROM metric_history"""
 
+_STAT = """CASE WHEN json_exists(j, '$.{camel}') THEN TRY_CAST(j ->> '{camel}' AS DOUBLE)
+             ELSE TRY_CAST(j ->> '{snake}' AS DOUBLE) END AS "{camel}\""""
+
+INDEX_READBACK_SQL = f"""SELECT doc_id, index_name, doc_type, j ->> 'name' AS name,
+       CASE WHEN json_type(j -> 'timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN TRY_CAST(j ->> 'timestamp' AS DOUBLE)::BIGINT
+            WHEN json_type(j -> 'timestamp') = 'VARCHAR'
+            THEN epoch_ms(TRY_CAST(j ->> 'timestamp' AS TIMESTAMPTZ)) END AS "timestamp",
+       {_STAT.format(camel="maxCPU", snake="max_c_p_u")},
+       {_STAT.format(camel="minCPU", snake="min_c_p_u")},
+       {_STAT.format(camel="avgCPU", snake="avg_c_p_u")}
+FROM (SELECT *, source::JSON AS j FROM metric_docs)"""
+
+INDEX_REPLAY_DEDUP_SQL = f"""WITH docs AS ({INDEX_READBACK_SQL})
+SELECT min(doc_id) AS doc_id, name, "timestamp", "maxCPU", "minCPU", "avgCPU", count(*) AS copies
+FROM docs GROUP BY name, "timestamp", "maxCPU", "minCPU", "avgCPU\""""
+
+INDEX_UPSERT_SQL = f"""WITH new_docs AS ({STREAM_WINDOW_STATS_5S_SQL}),
+stored AS ({INDEX_READBACK_SQL})
+SELECT name, "timestamp", "maxCPU", "minCPU", "avgCPU", 'new' AS origin FROM new_docs
+UNION ALL
+SELECT name, "timestamp", "maxCPU", "minCPU", "avgCPU", 'stored' AS origin FROM stored s
+WHERE NOT EXISTS (SELECT 1 FROM new_docs n WHERE n.name = s.name AND n."timestamp" = s."timestamp")"""
+
+INDEX_SINK_WRITE_SQL = f"""SELECT 5 AS window_seconds, * FROM ({STREAM_WINDOW_STATS_5S_SQL})
+UNION ALL
+SELECT 10 AS window_seconds, * FROM ({SOCKET_WINDOW_STATS_10S_SQL})"""
+
 # Query name -> statement.
 REFERENCE_SQL = {
     "json_decode_typed": JSON_DECODE_TYPED_SQL,
@@ -217,4 +245,8 @@ REFERENCE_SQL = {
     "landing_lag": LANDING_LAG_SQL,
     "history_window_backfill": HISTORY_WINDOW_BACKFILL_SQL,
     "history_parquet_archive": HISTORY_PARQUET_ARCHIVE_SQL,
+    "index_readback": INDEX_READBACK_SQL,
+    "index_replay_dedup": INDEX_REPLAY_DEDUP_SQL,
+    "index_upsert": INDEX_UPSERT_SQL,
+    "index_sink_write": INDEX_SINK_WRITE_SQL,
 }

@@ -58,3 +58,23 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if path.startswith("file:"):
         return path
     return path if "://" in path else os.path.abspath(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``rollstat`` package importable in executor Python workers.
+
+    Python data sources and pandas functions are pickled by reference, so the
+    workers import this package.  When it is installed on the cluster nothing
+    is needed; otherwise the package is zipped once per application and sent
+    with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_rollstat_shipped", False):
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="rollstat-package-")
+    archive = shutil.make_archive(os.path.join(staging, "rollstat"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="rollstat")
+    sc.addPyFile(archive)
+    sc._rollstat_shipped = True
