@@ -45,7 +45,7 @@ def hourly_stats(flat: DataFrame, keys: Sequence[str] = ("name",)) -> DataFrame:
     """Numeric hourly statistics per ``keys`` and UTC hour.
 
     Columns: keys, ``hour_epoch`` (BIGINT), ``min_value``, ``max_value``,
-    ``avg_value`` (NaN and null ignored; null when no value is left),
+    ``avg_value`` (NaN and null ignored; null when no value is left), ``sum_value``,
     ``samples`` (values used) and ``row_count`` (rows in the group).
     """
     value = F.col("usage_average")
@@ -56,6 +56,7 @@ def hourly_stats(flat: DataFrame, keys: Sequence[str] = ("name",)) -> DataFrame:
         F.min("_value").alias("min_value"),
         F.max("_value").alias("max_value"),
         F.avg("_value").alias("avg_value"),
+        F.sum("_value").alias("sum_value"),
         F.count("_value").alias("samples"),
         F.count(F.lit(1)).alias("row_count"),
     )

@@ -130,3 +130,54 @@ def history_parquet_archive(spark: SparkSession, warehouse: str) -> DataFrame:
     archive = work_path(spark, "history_archive", fresh=True)
     archive_history(spark, warehouse, archive)
     return read_archive(spark, archive)
+
+
+def landing_days(spark: SparkSession, warehouse: str) -> list[tuple[str, str, str]]:
+    """The landing days of the history table (year, month, day strings) in date order."""
+    h = tables.history(spark, warehouse)
+    days = h.select("year", "month", "day").distinct().collect()
+    return sorted(((r.year, r.month, r.day) for r in days), key=lambda d: tuple(int(x) for x in d))
+
+
+def run_incremental_day(spark: SparkSession, warehouse: str, state: str, output: str,
+                        day: tuple[str, str, str]) -> None:
+    """One daily run of the incremental rollup.
+
+    The day's rows are reduced to mergeable partials per name and hour (min,
+    max, sum, count, rows) and stored under their landing day, replacing an
+    earlier run of the same day.  The output hours those rows touch are then
+    recomputed from the partials of every landed day and their partitions
+    replaced; no other output partition is written.
+    """
+    year, month, day_ = day
+    h = tables.history(spark, warehouse).where(
+        (F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day_))
+    stats = rollup.hourly_stats(rollup.flatten_history(h))
+    partials = stats.select(
+        "name", "hour_epoch", "min_value", "max_value",
+        F.col("sum_value").alias("total"), "samples", "row_count",
+        F.lit(f"{int(year):04d}-{int(month):02d}-{int(day_):02d}").alias("landing_day"))
+    (partials.repartition("landing_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("landing_day").parquet(f"{state}/partials"))
+    touched = spark.read.parquet(f"{state}/partials").where(
+        F.col("landing_day") == f"{int(year):04d}-{int(month):02d}-{int(day_):02d}").select("hour_epoch").distinct()
+    merged = (spark.read.parquet(f"{state}/partials").join(F.broadcast(touched), "hour_epoch", "left_semi")
+              .groupBy("name", "hour_epoch").agg(
+                  F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
+                  (F.sum("total") / F.sum("samples")).alias("avg_value")))
+    write_partitioned_json(rollup.formatted_rollup(merged), output)
+
+
+def run_incremental_rollup(spark: SparkSession, warehouse: str, state: str, output: str) -> int:
+    """Run the incremental rollup once per landing day, in date order; returns the number of runs."""
+    days = landing_days(spark, warehouse)
+    for day in days:
+        run_incremental_day(spark, warehouse, state, output, day)
+    return len(days)
+
+
+def hourly_rollup_incremental(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The hourly rollup built one landing day at a time; the final output equals the full rollup."""
+    root = work_path(spark, "hourly_rollup_incremental", fresh=True)
+    run_incremental_rollup(spark, warehouse, f"{root}/state", f"{root}/output")
+    return read_rollup(spark, f"{root}/output")

@@ -225,6 +225,21 @@ INDEX_SINK_WRITE_SQL = f"""SELECT 5 AS window_seconds, * FROM ({STREAM_WINDOW_ST
 UNION ALL
 SELECT 10 AS window_seconds, * FROM ({SOCKET_WINDOW_STATS_10S_SQL})"""
 
+STREAM_HOURLY_ROLLUP_SQL = STREAM_DECODE + """
+SELECT name, date_trunc('hour', event_time) AS hour_start, min(v) AS min_value, max(v) AS max_value,
+       avg(v) AS avg_value, count(*) AS records
+FROM decoded WHERE reason IS NULL AND event_time IS NOT NULL
+GROUP BY 1, 2"""
+
+STREAM_ARCHIVE_PARQUET_SQL = STREAM_DECODE + """
+SELECT shard_id, seq, name, floor(epoch_us(event_time) / 1000000)::INT AS "timestamp", v AS usage_average,
+       tags['clustername'] AS clustername, tags['cpu'] AS cpu, tags['dcname'] AS dcname,
+       tags['esxhostname'] AS esxhostname, tags['host'] AS host, tags['moid'] AS moid, tags['source'] AS source,
+       tags['vcenter'] AS vcenter,
+       strftime(arrival_time, '%Y') AS year, strftime(arrival_time, '%m') AS month,
+       strftime(arrival_time, '%d') AS day, strftime(arrival_time, '%H') AS hour
+FROM decoded WHERE reason IS NULL"""
+
 # Query name -> statement.
 REFERENCE_SQL = {
     "json_decode_typed": JSON_DECODE_TYPED_SQL,
@@ -249,4 +264,7 @@ REFERENCE_SQL = {
     "index_replay_dedup": INDEX_REPLAY_DEDUP_SQL,
     "index_upsert": INDEX_UPSERT_SQL,
     "index_sink_write": INDEX_SINK_WRITE_SQL,
+    "hourly_rollup_incremental": HOURLY_ROLLUP_SQL,
+    "stream_hourly_rollup": STREAM_HOURLY_ROLLUP_SQL,
+    "stream_archive_parquet": STREAM_ARCHIVE_PARQUET_SQL,
 }

@@ -29,13 +29,23 @@ def read_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(warehouse, table))
 
 
+def stream_path(path: str) -> str:
+    """A path the file stream source accepts for a table that may be one file or a folder of files.
+
+    The stream source needs a folder or a glob; a one-character class turns a
+    plain path into a glob that matches exactly that path.
+    """
+    path = path.rstrip("/")
+    return path if path.endswith("]") else f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_table(spark: SparkSession, warehouse: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a stream: new files landing in its folder become micro-batches."""
+    """Read one table as a stream with its declared schema: new files become micro-batches."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(warehouse, table))
+    return reader.parquet(stream_path(table_path(warehouse, table)))
 
 
 def history(spark: SparkSession, warehouse: str) -> DataFrame:
