@@ -31,10 +31,6 @@ NON_FINITE_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)$"
 SECONDS_LIMIT = 100_000_000_000
 
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
-_STAGING_COLUMNS = ("_text", "_obj", "_complete", "_unknown", "_name_v", "_val_v", "_ts_v", "_name_kind",
-                    "_val_kind", "_val_text", "_ts_kind", "_ts_text", "_val_non_finite_text", "_ts_exact",
-                    "_ts_iso")
-
 
 def _is_numeric(kind: Column) -> Column:
     return kind.rlike(_NUMERIC_VARIANT)
@@ -108,9 +104,18 @@ def decode_metrics(df: DataFrame, text_col: str) -> DataFrame:
               .when(F.col("name").isNull(), F.lit("missing_name"))
               .when(value.isNull() & ~F.col("_val_non_finite_text"), F.lit("missing_value"))
               .when(value.isNull() | ~finite, F.lit("non_finite")))
-    decoded = staged.withColumns({
+    decoded_fields = {
+        "name": F.col("name"),
         "event_time": F.coalesce(_epoch_to_timestamp(F.col("_ts_exact")), F.col("_ts_iso")),
+        "usage_average": F.col("usage_average"),
         "tags": F.try_variant_get(obj["tags"], "$", "map<string,string>"),
         "reason": reason,
-    })
-    return decoded.drop(*_STAGING_COLUMNS)
+    }
+    # The decoded values leave through a one-row generator.  Filters on them
+    # (``reason IS NULL``) then stay above it instead of being pushed down with
+    # the decode expressions inlined, which would parse each record again for
+    # every reference because filters get no common-subexpression elimination.
+    kept = [c for c in df.columns if c not in decoded_fields]
+    packed = F.array(F.struct(*[e.alias(n) for n, e in decoded_fields.items()]))
+    decoded = staged.select(*kept, F.inline(packed))
+    return decoded

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollstat.operators.windows import window_column
+from rollstat.session import ship_package
 
 WindowFn = Callable[[dict, pd.DataFrame], "dict | None"]
 
@@ -41,12 +42,13 @@ def window_apply(records: DataFrame, fn: WindowFn, schema: StructType | str, tim
     emit nothing.  ``salt_col`` names a column whose hash spreads the partial
     step; by default all columns are hashed.
     """
+    ship_package(records.sparkSession)
     out_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     group_cols = [*keys, "window_end"]
     staged = records.withColumn("window_end", F.unix_millis(window_column(time_col, seconds).end))
 
     def run(fn_, out: StructType):
-        def apply(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        def apply(key, pdf):
             group = dict(zip(group_cols + (["_salt"] if len(key) > len(group_cols) else []), key))
             group.pop("_salt", None)
             return _rows_of(fn_(group, pdf), out)
@@ -59,7 +61,7 @@ def window_apply(records: DataFrame, fn: WindowFn, schema: StructType | str, tim
     hashed = F.xxhash64(F.col(salt_col)) if salt_col else F.xxhash64(*staged.columns)
     salted = staged.withColumn("_salt", F.pmod(hashed, F.lit(int(salt))))
 
-    def partial_step(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def partial_step(key, pdf):
         group = dict(zip(group_cols, key[:len(group_cols)]))
         rows = _rows_of(partial(group, pdf.drop(columns=["_salt"])), mid)
         for i, c in enumerate(group_cols):

@@ -26,10 +26,14 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     return decode_metrics(lines.select("line_id", "arrival_time", "line"), "line")
 
 
-def accepted_stream_records(raw: DataFrame) -> DataFrame:
-    """One row per distinct accepted record: shard_id, seq, arrival_time, name, event_time, usage_average, tags."""
+def accepted_stream_records(raw: DataFrame, columns=SAMPLE_COLUMNS) -> DataFrame:
+    """One row per distinct accepted record: shard_id, seq, arrival_time and ``columns``.
+
+    Only the columns a caller needs cross the de-duplication shuffle; leaving
+    out the ``tags`` map also lets Spark use a hash aggregate for it.
+    """
     decoded = decode_stream(raw).where(F.col("reason").isNull())
-    return decoded.select(*RECORD_KEY, "arrival_time", *SAMPLE_COLUMNS).dropDuplicates(list(RECORD_KEY))
+    return decoded.select(*RECORD_KEY, "arrival_time", *columns).dropDuplicates(list(RECORD_KEY))
 
 
 def rejected_stream_records(raw: DataFrame) -> DataFrame:

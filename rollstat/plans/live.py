@@ -25,7 +25,11 @@ ARRIVAL_ORDER = ("arrival_time", "shard_id", "seq")
 
 def live_documents(raw: DataFrame, seconds: int = LIVE_WINDOW_SECONDS, keys=("name",)) -> DataFrame:
     """Window documents of the live job from raw stream rows (processing time = arrival_time)."""
-    return windows.window_stats(records.accepted_stream_records(raw), "arrival_time", seconds, keys)
+    columns = ("name", "usage_average", *(["tags"] if "clustername" in keys else []))
+    accepted = records.accepted_stream_records(raw, columns)
+    if "clustername" in keys:
+        accepted = accepted.withColumn("clustername", records.tag("clustername"))
+    return windows.window_stats(accepted, "arrival_time", seconds, keys)
 
 
 def socket_documents(lines: DataFrame, seconds: int = SOCKET_WINDOW_SECONDS) -> DataFrame:
@@ -56,8 +60,9 @@ def stream_window_stats_5s(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def stream_window_stats_by_cluster(spark: SparkSession, warehouse: str) -> DataFrame:
     """The live 5-second statistics with the cluster tag in the key."""
-    accepted = records.accepted_stream_records(tables.stream_records(spark, warehouse)) \
-        .withColumn("clustername", records.tag("clustername"))
+    accepted = records.accepted_stream_records(tables.stream_records(spark, warehouse),
+                                               ("name", "usage_average", "tags"))
+    accepted = accepted.select(*accepted.columns, records.tag("clustername").alias("clustername")).drop("tags")
     return windows.window_stats(accepted, "arrival_time", LIVE_WINDOW_SECONDS, ("name", "clustername")) \
         .select("timestamp", "name", "clustername", "maxCPU", "minCPU", "avgCPU")
 
@@ -69,7 +74,7 @@ def socket_window_stats_10s(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def window_first_value(spark: SparkSession, warehouse: str) -> DataFrame:
     """The usage value of each emitted window's first record (by arrival, shard, sequence)."""
-    accepted = records.accepted_stream_records(tables.stream_records(spark, warehouse))
+    accepted = records.accepted_stream_records(tables.stream_records(spark, warehouse), ("name", "usage_average"))
     return windows.first_value_stats(accepted, "arrival_time", LIVE_WINDOW_SECONDS, ARRIVAL_ORDER)
 
 
@@ -96,7 +101,8 @@ def ingest_counters(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def event_time_records(raw: DataFrame, seconds: int = LIVE_WINDOW_SECONDS) -> DataFrame:
     """Accepted records with an event time, marked late or not by the per-record watermark."""
-    timed = records.accepted_stream_records(raw).where(F.col("event_time").isNotNull())
+    timed = records.accepted_stream_records(raw, ("name", "event_time", "usage_average")) \
+        .where(F.col("event_time").isNotNull())
     return watermark.mark_late(timed, seconds)
 
 
@@ -145,8 +151,7 @@ def window_summary(group: dict, parts: pd.DataFrame) -> dict | None:
 
 def window_custom_agg(spark: SparkSession, warehouse: str) -> DataFrame:
     """A whole-window function per name and 5-second window: statistics, spread and first value."""
-    accepted = records.accepted_stream_records(tables.stream_records(spark, warehouse)) \
-        .select(*ARRIVAL_ORDER, "name", "usage_average")
+    accepted = records.accepted_stream_records(tables.stream_records(spark, warehouse), ("name", "usage_average"))
     return custom.window_apply(accepted, window_summary, WINDOW_SUMMARY, "arrival_time", LIVE_WINDOW_SECONDS,
                                partial=window_summary_partial, partial_schema=WINDOW_SUMMARY_PARTIAL,
                                salt_col="seq")

@@ -17,11 +17,14 @@ PARTITION_COLUMNS = ("year", "month", "day", "hour")
 
 
 def _one_task_per_partition(df: DataFrame, partition_cols: Sequence[str], files_per_partition: int) -> DataFrame:
+    # An explicit task count keeps adaptive execution from coalescing a small
+    # result into one task that would then write every partition alone.
+    tasks = df.sparkSession.sparkContext.defaultParallelism
     if files_per_partition <= 1:
-        return df.repartition(*partition_cols)
+        return df.repartition(tasks, *partition_cols)
     # A salt spreads a large partition over several writer tasks (and files).
-    salt = F.abs(F.xxhash64(*df.columns)) % files_per_partition
-    return df.repartition(*partition_cols, salt)
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
+    return df.repartition(tasks * files_per_partition, *partition_cols, salt)
 
 
 def write_partitioned_json(df: DataFrame, path: str, partition_cols: Sequence[str] = PARTITION_COLUMNS,
@@ -44,5 +47,5 @@ def append_partitioned_parquet(df: DataFrame, path: str, partition_cols: Sequenc
 
 def overwrite_partitions_parquet(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replace the given partitions of a Parquet table with ``df`` (dynamic overwrite)."""
-    (df.repartition(*partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    (_one_task_per_partition(df, partition_cols, 1).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))
