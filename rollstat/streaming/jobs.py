@@ -207,9 +207,12 @@ def event_time_window_job(raw: DataFrame, out_root: str, window_seconds: int = 5
     reported in each progress as ``numRowsDroppedByWatermark``.  Records
     without an event time go to the quarantine as ``missing_time``.
     """
-    decoded = records.with_time_reason(decoded_records(raw))
-    timed = decoded.where(F.col("reason").isNull()).withWatermark("event_time", delay)
+    # One watermark per query: the windows de-duplicate under the event-time
+    # watermark, the quarantine under the arrival-time one.
+    timed = (records.with_time_reason(records.decode_stream(raw)).where(F.col("reason").isNull())
+             .withWatermark("event_time", delay).dropDuplicatesWithinWatermark(list(records.RECORD_KEY)))
     docs = windows.window_stats(timed, "event_time", window_seconds)
+    decoded = records.with_time_reason(decoded_records(raw))
     rejects = decoded.where(F.col("reason").isNotNull()).select("shard_id", "seq", "arrival_time", "data", "reason")
     fields = ("timestamp", "name", "maxCPU", "minCPU", "avgCPU", "window_seconds")
     writer = (docs.writeStream.outputMode("append").option("checkpointLocation", f"{out_root}/_checkpoints/documents")
