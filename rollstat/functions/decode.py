@@ -59,14 +59,17 @@ def decode_metrics(df: DataFrame, text_col: str) -> DataFrame:
     """
     trimmed = F.trim(F.col(text_col), F.lit(JSON_SPACE))
     obj = F.col("_obj")
-    staged = df.withColumns({
-        "_text": trimmed,
-        "_obj": F.try_variant_get(F.try_parse_json(trimmed), "$", "map<string,variant>"),
+    # The text is parsed once, wrapped in an array: the parser stops after the
+    # first complete value, so "{...} x" or "{...}{...}" make the array invalid
+    # and "{...},{...}" gives it a second element.  One object means exactly one
+    # element that is an object.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
+    staged = df.withColumn("_arr", wrapped)
+    staged = staged.withColumns({
+        "_obj": F.try_variant_get("_arr", "$[0]", "map<string,variant>"),
+        "_extra": F.try_variant_get("_arr", "$[1]", "variant").isNotNull(),
     })
-    # The parser stops after the first complete value, so also require that the
-    # text closes the object and that nothing else fits beside it in an array.
-    complete = (obj.isNotNull() & F.col("_text").endswith("}")
-                & (F.json_array_length(F.concat(F.lit("["), F.col("_text"), F.lit("]"))) == 1))
+    complete = obj.isNotNull() & ~F.col("_extra")
     unknown = F.size(F.array_except(F.map_keys(obj), F.array(*[F.lit(k) for k in RECORD_KEYS]))) > 0
     staged = staged.withColumns({
         "_complete": F.coalesce(complete, F.lit(False)),
