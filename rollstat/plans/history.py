@@ -161,7 +161,7 @@ def run_incremental_day(spark: SparkSession, warehouse: str, state: str, output:
      .partitionBy("landing_day").parquet(f"{state}/partials"))
     touched = spark.read.parquet(f"{state}/partials").where(
         F.col("landing_day") == f"{int(year):04d}-{int(month):02d}-{int(day_):02d}").select("hour_epoch").distinct()
-    merged = (spark.read.parquet(f"{state}/partials").join(F.broadcast(touched), "hour_epoch", "left_semi")
+    merged = (spark.read.parquet(f"{state}/partials").join(touched, "hour_epoch", "left_semi")
               .groupBy("name", "hour_epoch").agg(
                   F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
                   (F.sum("total") / F.sum("samples")).alias("avg_value")))

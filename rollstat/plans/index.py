@@ -97,9 +97,23 @@ def index_sink_write(spark: SparkSession, warehouse: str) -> DataFrame:
     return window_index_contents(spark, root)
 
 
+def read_report(spark: SparkSession, report_path: str) -> DataFrame:
+    """Delivery-report rows of the last attempt of every writer task.
+
+    A task that failed and ran again leaves a report per attempt; only the
+    latest attempt of each (stage, partition) describes what the index holds.
+    """
+    report = spark.read.schema(REPORT_SCHEMA).json(report_path)
+    parts = F.regexp_extract("task", r"^(p\d+-s\d+)-a(\d+)", 1)
+    attempt = F.regexp_extract("task", r"^(p\d+-s\d+)-a(\d+)", 2).cast("int")
+    staged = report.withColumns({"_part": parts, "_attempt": attempt})
+    last = staged.groupBy("_part").agg(F.max("_attempt").alias("_attempt"))
+    return staged.join(last, ["_part", "_attempt"]).drop("_part", "_attempt")
+
+
 def bulk_report(spark: SparkSession, report_path: str) -> DataFrame:
     """One row per bulk request sent: task, bulk number, flush trigger, actions, bytes and retries."""
-    report = spark.read.schema(REPORT_SCHEMA).json(report_path)
+    report = read_report(spark, report_path)
     return report.groupBy("task", "bulk").agg(
         F.first("trigger").alias("trigger"),
         F.count(F.lit(1)).alias("actions"),
