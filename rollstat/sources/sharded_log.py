@@ -1,0 +1,170 @@
+"""A sharded, append-only record log stored as files, read as a stream.
+
+Layout: ``<root>/shard_id=<shard>/*.parquet``, each file holding rows of one
+shard (``seq, partition_key, arrival_time, data``) in increasing ``seq``; new
+records arrive as new files.  This is how a stream service's records look when
+landed in object storage, and it lets the live job resume from per-shard
+sequence offsets the way a stream consumer does.
+
+The reader is a Spark Python streaming data source (``rollstat_sharded_log``):
+
+* offsets are ``{shard: last sequence number}``; a new shard starts before its
+  first record;
+* ``startingPosition`` is ``latest`` (only records that arrive after the query
+  first starts, the live job's default) or ``earliest``;
+* every micro-batch has one partition per shard with new records, read on the
+  executors as Arrow batches; the Spark driver only lists folders and reads the
+  footers of files it has not seen.
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+FORMAT = "rollstat_sharded_log"
+SCHEMA = "shard_id string, seq bigint, partition_key string, arrival_time timestamp, data string"
+NO_RECORD = -(2 ** 63)
+
+
+def land(records: DataFrame, root: str) -> None:
+    """Append stream rows to the log: one folder per shard, rows sorted by sequence within each file."""
+    (records.select("shard_id", "seq", "partition_key", "arrival_time", "data")
+     .repartition("shard_id").sortWithinPartitions("shard_id", "seq")
+     .write.mode("append").partitionBy("shard_id").parquet(root))
+
+
+def _fs(root: str):
+    from rollstat.sinks.transport import _filesystem
+    return _filesystem(root)
+
+
+def _list_files(root: str) -> dict[str, list[str]]:
+    from pyarrow import fs as pafs
+    filesystem, base = _fs(root)
+    out: dict[str, list[str]] = {}
+    try:
+        entries = filesystem.get_file_info(pafs.FileSelector(base, recursive=True))
+    except FileNotFoundError:
+        return out
+    for info in entries:
+        if info.type != pafs.FileType.File or not info.path.endswith(".parquet"):
+            continue
+        folder = info.path[len(base):].strip("/").split("/")[0]
+        if folder.startswith("shard_id="):
+            out.setdefault(folder[len("shard_id="):], []).append(info.path)
+    return out
+
+
+def _seq_range(root: str, path: str) -> tuple[int, int]:
+    """(min seq, max seq) of one file from its footer statistics."""
+    import pyarrow.parquet as pq
+    filesystem, _ = _fs(root)
+    with filesystem.open_input_file(path) as f:
+        meta = pq.ParquetFile(f).metadata
+    col = meta.schema.names.index("seq")
+    lo, hi = None, None
+    for i in range(meta.num_row_groups):
+        stats = meta.row_group(i).column(col).statistics
+        if stats is None or not stats.has_min_max:
+            with filesystem.open_input_file(path) as f:
+                seqs = pq.read_table(f, columns=["seq"]).column("seq").to_pylist()
+            return (min(seqs), max(seqs)) if seqs else (NO_RECORD, NO_RECORD)
+        lo = stats.min if lo is None else min(lo, stats.min)
+        hi = stats.max if hi is None else max(hi, stats.max)
+    return (lo, hi) if lo is not None else (NO_RECORD, NO_RECORD)
+
+
+@dataclass
+class ShardRange(InputPartition):
+    root: str
+    shard: str
+    after: int
+    upto: int
+    files: list
+
+
+class ShardedLogReader(DataSourceStreamReader):
+    def __init__(self, options: dict[str, str]):
+        self.root = options["path"]
+        self.start_at = options.get("startingPosition", "latest").lower()
+        self.ranges: dict[str, tuple[int, int]] = {}
+
+    def _scan(self) -> dict[str, list[tuple[str, int, int]]]:
+        shards = {}
+        for shard, paths in _list_files(self.root).items():
+            for p in paths:
+                if p not in self.ranges:
+                    self.ranges[p] = _seq_range(self.root, p)
+            shards[shard] = [(p, *self.ranges[p]) for p in paths]
+        return shards
+
+    def initialOffset(self) -> dict:
+        shards = self._scan()
+        if self.start_at == "earliest":
+            return {s: NO_RECORD for s in shards}
+        return {s: max((hi for _, _, hi in files), default=NO_RECORD) for s, files in shards.items()}
+
+    def latestOffset(self) -> dict:
+        return {s: max((hi for _, _, hi in files), default=NO_RECORD) for s, files in self._scan().items()}
+
+    def partitions(self, start: dict, end: dict):
+        shards = self._scan()
+        parts = []
+        for shard, upto in sorted(end.items()):
+            after = start.get(shard, NO_RECORD)
+            if upto <= after:
+                continue
+            files = [p for p, lo, hi in shards.get(shard, []) if hi > after and lo <= upto]
+            parts.append(ShardRange(self.root, shard, after, upto, sorted(files)))
+        return parts
+
+    def read(self, partition: ShardRange):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        import pyarrow.parquet as pq
+        filesystem, _ = _fs(partition.root)
+        for path in partition.files:
+            with filesystem.open_input_file(path) as f:
+                table = pq.read_table(f, columns=["seq", "partition_key", "arrival_time", "data"])
+            keep = pc.and_(pc.greater(table["seq"], partition.after), pc.less_equal(table["seq"], partition.upto))
+            table = table.filter(keep)
+            if table.num_rows == 0:
+                continue
+            table = table.append_column("shard_id", pa.array([partition.shard] * table.num_rows, pa.string()))
+            table = table.select(["shard_id", "seq", "partition_key", "arrival_time", "data"])
+            table = table.set_column(3, "arrival_time", table["arrival_time"].cast(pa.timestamp("us", tz="UTC")))
+            yield from table.to_batches()
+
+    def commit(self, end: dict) -> None:
+        pass
+
+
+class ShardedLogSource(DataSource):
+    """``readStream.format("rollstat_sharded_log").option("path", root)``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def streamReader(self, schema):
+        return ShardedLogReader(self.options)
+
+
+def stream(spark, root: str, starting_position: str = "latest") -> DataFrame:
+    """The log as a stream of ``shard_id, seq, partition_key, arrival_time, data``."""
+    from rollstat.session import ship_package
+    ship_package(spark)
+    spark.dataSource.register(ShardedLogSource)
+    return (spark.readStream.format(FORMAT).option("path", root)
+            .option("startingPosition", starting_position).load())
+
+
+def offsets_json(offsets: dict) -> str:
+    return json.dumps(offsets, sort_keys=True)

@@ -1,0 +1,56 @@
+"""The sharded log source: earliest and latest starts, per-shard offsets, restart from a checkpoint."""
+
+from pyspark.sql import functions as F
+
+from rollstat.plans import live
+from rollstat.sinks import versioned
+from rollstat.sources import sharded_log, tables
+from rollstat.streaming import jobs
+
+
+def run_to_memory(spark, source, scratch, name):
+    q = (source.writeStream.format("parquet").option("path", f"{scratch}/{name}")
+         .option("checkpointLocation", f"{scratch}/{name}_cp").trigger(availableNow=True).start())
+    jobs.run_until_idle(q)
+    return spark.read.parquet(f"{scratch}/{name}")
+
+
+def test_earliest_reads_every_row_then_only_new_ones(spark, scratch, data_root):
+    raw = tables.read_table(spark, f"{data_root}/sf0.001", "stream_records")
+    # Sequence numbers grow with arrival time within a shard, so a later landing holds later records.
+    cut = "2024-05-09"
+    first, second = raw.where(F.col("arrival_time") < cut), raw.where(F.col("arrival_time") >= cut)
+    log = f"{scratch}/log"
+    sharded_log.land(first, log)
+    got = run_to_memory(spark, sharded_log.stream(spark, log, "earliest"), scratch, "out")
+    assert got.count() == first.count()
+    sharded_log.land(second, log)
+    got = run_to_memory(spark, sharded_log.stream(spark, log, "earliest"), scratch, "out")
+    assert got.count() == raw.count()
+    assert got.select("shard_id", "seq", "data").exceptAll(raw.select("shard_id", "seq", "data")).count() == 0
+
+
+def test_latest_skips_what_was_there(spark, scratch, data_root):
+    raw = tables.read_table(spark, f"{data_root}/sf0.001", "stream_records")
+    log = f"{scratch}/log"
+    sharded_log.land(raw.where(F.col("arrival_time") < "2024-05-09"), log)
+    got = run_to_memory(spark, sharded_log.stream(spark, log, "latest"), scratch, "out")
+    assert got.count() == 0
+    later = raw.where(F.col("arrival_time") >= "2024-05-09")
+    sharded_log.land(later, log)
+    got = run_to_memory(spark, sharded_log.stream(spark, log, "latest"), scratch, "out")
+    assert got.count() == later.count()
+
+
+def test_live_job_over_the_log_equals_batch(spark, scratch, data_root):
+    warehouse = f"{data_root}/sf0.001"
+    raw = tables.read_table(spark, warehouse, "stream_records")
+    log = f"{scratch}/log"
+    sharded_log.land(raw, log)
+    jobs.run_until_idle(jobs.live_window_job(sharded_log.stream(spark, log, "earliest"), f"{scratch}/live",
+                                             available_now=True))
+    got = versioned.read_latest(spark, f"{scratch}/live/documents", ("timestamp", "name"))
+    expected = live.stream_window_stats_5s(spark, warehouse)
+    assert got.count() == expected.count()
+    joined = got.join(expected, ["timestamp", "name"])
+    assert joined.count() == expected.count()
