@@ -122,3 +122,13 @@ def decode_metrics(df: DataFrame, text_col: str) -> DataFrame:
     packed = F.array(F.struct(*[e.alias(n) for n, e in decoded_fields.items()]))
     decoded = staged.select(*kept, F.inline(packed))
     return decoded
+
+
+def parse_generic(text: Column) -> Column:
+    """Schemaless decode: the text as a variant value, null when it is not valid JSON."""
+    return F.try_parse_json(F.trim(text, F.lit(JSON_SPACE)))
+
+
+def measurement(fields: Column, key: str = "usage_average") -> Column:
+    """One measurement from a ``map<string, double>`` of fields; null when absent."""
+    return F.try_element_at(fields, F.lit(key))

@@ -80,3 +80,14 @@ def socket_lines(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def metric_docs(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_table(spark, warehouse, "metric_docs")
+
+
+def catalog_table(spark: SparkSession, name: str, table: str = "metric_history") -> DataFrame:
+    """A catalog table (``db.table``) projected onto a table's declared schema.
+
+    Columns are selected by name and cast to the declared types, so a catalog
+    table with extra or differently typed columns reads like the file tables.
+    """
+    schema = TABLE_SCHEMAS[table]
+    source = spark.table(name)
+    return source.select(*[source[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields])

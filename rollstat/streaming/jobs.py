@@ -186,8 +186,8 @@ def line_stream(spark: SparkSession, folder: str) -> DataFrame:
     """A line-delimited text feed as ``line_id, arrival_time, line``.
 
     New text files in ``folder`` become micro-batches; the arrival time is the
-    micro-batch time and the line id a hash of the file and the line's text
-    and position-independent content, so it is stable across replays.
+    micro-batch time and the line id a hash of the file name, the text and the
+    row's position in the micro-batch, so equal lines stay separate records.
     """
     raw = spark.readStream.text(folder)
     return raw.select(
@@ -197,6 +197,20 @@ def line_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """A TCP text feed (Spark's development socket source) as ``line_id, arrival_time, line``.
+
+    The socket source keeps no offsets and cannot replay, so it suits
+    development only; production feeds land as files (``line_stream``).
+    """
+    raw = spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
+    return raw.select(
+        F.xxhash64(F.current_timestamp(), F.col("value"), F.monotonically_increasing_id()).alias("line_id"),
+        F.current_timestamp().alias("arrival_time"),
+        F.col("value").alias("line"),
+    )
+
+
 def event_time_window_job(raw: DataFrame, out_root: str, window_seconds: int = 5, delay: str = "0 seconds",
                           index_options: dict[str, str] | None = None, available_now: bool = False,
                           interval: str | None = None) -> dict[str, StreamingQuery]:

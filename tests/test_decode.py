@@ -111,3 +111,27 @@ def test_every_record_is_accepted_or_rejected(spark, data_root):
     rejected = records.rejected_stream_records(raw)
     assert accepted.count() + rejected.count() == distinct
     assert accepted.join(rejected, ["shard_id", "seq"]).count() == 0
+
+
+def test_generic_decode_and_measurement_lookup(spark):
+    from pyspark.sql import functions as F
+
+    from rollstat.functions.decode import measurement, parse_generic
+    df = spark.createDataFrame([(' {"a": 1} ',), ("{cut",)], "data string")
+    got = [r[0] for r in df.select(F.to_json(parse_generic(F.col("data")))).collect()]
+    assert got == ['{"a":1}', None]
+    m = spark.createDataFrame([({"usage_average": 2.5},), ({},)], "fields map<string,double>")
+    assert [r[0] for r in m.select(measurement(F.col("fields"))).collect()] == [2.5, None]
+
+
+def test_catalog_table_reads_declared_columns(spark, data_root):
+    from rollstat.sources import tables
+    tables.history(spark, f"{data_root}/sf0.001").withColumn("extra", F_lit()).createOrReplaceTempView("vcenter")
+    got = tables.catalog_table(spark, "vcenter")
+    assert got.columns == tables.TABLE_SCHEMAS["metric_history"].fieldNames()
+    assert got.count() == tables.history(spark, f"{data_root}/sf0.001").count()
+
+
+def F_lit():
+    from pyspark.sql import functions as F
+    return F.lit(1)
