@@ -114,10 +114,10 @@ def history_window_backfill(spark: SparkSession, warehouse: str) -> DataFrame:
     return backfill_documents(tables.history(spark, warehouse))
 
 
-def archive_history(spark: SparkSession, warehouse: str, archive: str, files_per_partition: int = 1) -> None:
+def archive_history(spark: SparkSession, warehouse: str, archive: str, max_rows_per_file: int = 5_000_000) -> None:
     """Append the flattened, unaggregated history rows to a Parquet archive by landing partition."""
     flat = rollup.flatten_history(tables.history(spark, warehouse))
-    append_partitioned_parquet(flat, archive, files_per_partition=files_per_partition)
+    append_partitioned_parquet(flat, archive, max_rows_per_file=max_rows_per_file)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

@@ -17,6 +17,7 @@ PARTITION_COLUMNS = ("year", "month", "day", "hour")
 
 
 def _one_task_per_partition(df: DataFrame, partition_cols: Sequence[str], files_per_partition: int) -> DataFrame:
+    """Shuffle so each output partition is written by ``files_per_partition`` tasks."""
     # An explicit task count keeps adaptive execution from coalescing a small
     # result into one task that would then write every partition alone.
     tasks = df.sparkSession.sparkContext.defaultParallelism
@@ -39,10 +40,32 @@ def write_partitioned_json(df: DataFrame, path: str, partition_cols: Sequence[st
 
 
 def append_partitioned_parquet(df: DataFrame, path: str, partition_cols: Sequence[str] = PARTITION_COLUMNS,
-                               files_per_partition: int = 1) -> None:
-    """Append Parquet partitioned by ``partition_cols``, ``files_per_partition`` files per partition and write."""
-    (_one_task_per_partition(df, partition_cols, files_per_partition)
-     .write.mode("append").partitionBy(*partition_cols).parquet(path))
+                               max_rows_per_file: int = 5_000_000) -> None:
+    """Append Parquet partitioned by ``partition_cols``: one file per partition and write, split when large.
+
+    A cheap count over the partition columns (one row per output partition,
+    so its size is bounded by the number of partitions) gives each partition
+    ``ceil(rows / max_rows_per_file)`` files.  Ordinary partitions get one
+    file from one task; a hot partition holding a large share of all rows is
+    salted over several tasks instead of being written by one.
+    """
+    cols = list(partition_cols)
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows")).select(
+        *cols, F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(int(max_rows_per_file)))).alias("_files"))
+    widest, files = counts.agg(F.max("_files"), F.sum("_files")).first()
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    if not widest or widest <= 1:
+        shuffled = df.repartition(tasks, *cols)
+    else:
+        sized = df.join(F.broadcast(counts), cols) if _partition_count_is_small(counts) else df.join(counts, cols)
+        salt = F.pmod(F.xxhash64(*df.columns), F.col("_files"))
+        shuffled = sized.repartition(max(tasks, int(files)), *cols, salt).drop("_files")
+    shuffled.write.mode("append").partitionBy(*cols).parquet(path)
+
+
+def _partition_count_is_small(counts: DataFrame, limit: int = 100_000) -> bool:
+    """Whether the per-partition count table is small enough to broadcast (checked, not assumed)."""
+    return counts.limit(limit + 1).count() <= limit
 
 
 def overwrite_partitions_parquet(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:

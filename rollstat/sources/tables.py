@@ -48,20 +48,20 @@ def stream_table(spark: SparkSession, warehouse: str, table: str,
     return reader.parquet(stream_path(table_path(warehouse, table)))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition a scan that yields fewer partitions than the cluster has cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A table stored as one large row group is read by one task, which would
-    then decode every record alone.  Partitioning it by the record key spreads
-    the decoding, and a later de-duplication on the same key reuses the
-    partitioning instead of shuffling again.  A scan of many files already
-    has enough partitions and is returned unchanged, so large inputs are
-    never shuffled raw.
+    then decode every record alone.  Rows are dealt round-robin rather than
+    hashed, so even a record copied a million times cannot load one task; the
+    later de-duplication folds copies on the map side before its own narrow
+    shuffle.  A scan of many files already has enough partitions and is
+    returned unchanged, so large inputs are never shuffled raw.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *keys)
+    return df.repartition(target)
 
 
 def history(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -69,13 +69,13 @@ def history(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def stream_records(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Stream rows, spread by ``(shard_id, seq)`` when the scan is narrow."""
-    return spread(read_table(spark, warehouse, "stream_records"), "shard_id", "seq")
+    """Stream rows, spread over the cluster when the scan is narrow."""
+    return spread(read_table(spark, warehouse, "stream_records"))
 
 
 def socket_lines(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Feed lines, spread by ``line_id`` when the scan is narrow."""
-    return spread(read_table(spark, warehouse, "socket_lines"), "line_id")
+    """Feed lines, spread over the cluster when the scan is narrow."""
+    return spread(read_table(spark, warehouse, "socket_lines"))
 
 
 def metric_docs(spark: SparkSession, warehouse: str) -> DataFrame:
