@@ -29,11 +29,17 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 def accepted_stream_records(raw: DataFrame, columns=SAMPLE_COLUMNS) -> DataFrame:
     """One row per distinct accepted record: shard_id, seq, arrival_time and ``columns``.
 
-    Only the columns a caller needs cross the de-duplication shuffle; leaving
-    out the ``tags`` map also lets Spark use a hash aggregate for it.
+    Only the columns a caller needs cross the de-duplication shuffle.  Rows
+    that share ``(shard_id, seq)`` are copies of one record, so their decoded
+    columns are equal too: without the ``tags`` map (which cannot be a
+    grouping key) the copies are removed by a hash aggregate over all columns,
+    which avoids the sort a first-value aggregate would need.
     """
     decoded = decode_stream(raw).where(F.col("reason").isNull())
-    return decoded.select(*RECORD_KEY, "arrival_time", *columns).dropDuplicates(list(RECORD_KEY))
+    narrow = decoded.select(*RECORD_KEY, "arrival_time", *columns)
+    if "tags" in columns:
+        return narrow.dropDuplicates(list(RECORD_KEY))
+    return narrow.distinct()
 
 
 def rejected_stream_records(raw: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollstat.operators import documents
 from rollstat.plans import live
-from rollstat.session import work_path
+from rollstat.session import checkpoint_root, work_path
 from rollstat.sinks.index import write_actions
 from rollstat.sources import tables
 
@@ -69,9 +69,15 @@ def index_upsert_actions(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def index_upsert(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The index after writing the live 5-second documents: one row per document, with its origin."""
+    """The index after writing the live 5-second documents: one row per document, with its origin.
+
+    The new documents are used twice (as rows and as identities to replace),
+    so they are computed once and kept with a reliable checkpoint: one row per
+    name and window, far fewer than the records they come from.
+    """
+    checkpoint_root(spark)
     stored = index_readback(spark, warehouse)
-    new = live.live_documents(tables.stream_records(spark, warehouse))
+    new = live.live_documents(tables.stream_records(spark, warehouse)).checkpoint(eager=True)
     return documents.upsert(stored, new)
 
 
