@@ -143,3 +143,32 @@ def test_hourly_stream_and_counters(spark, scratch):
     assert log.totals("read")["rows"] == 11
     hourly = versioned.read_latest(spark, f"{out}/hourly/hourly", jobs.HOURLY_KEYS).collect()
     assert [(r.name, r.records) for r in sorted(hourly)] == [("cpu", 6), ("mem", 3)]
+
+
+def test_socket_job_equals_batch(spark, scratch, data_root):
+    from rollstat.plans import index
+    warehouse = f"{data_root}/sf0.001"
+    out = f"{scratch}/socket"
+    options = index.folder_index_options(f"{scratch}/idx")
+    jobs.run_until_idle(jobs.socket_window_job(tables.stream_table(spark, warehouse, "socket_lines"), out,
+                                               index_options=options, available_now=True))
+    got = docs_of(spark, f"{out}/documents")
+    expected = {tuple(r) for r in live.socket_window_stats_10s(spark, warehouse).collect()}
+    assert {(t, n) for t, n, *_ in got} == {(t, n) for t, n, *_ in expected}
+    stored = index.window_index_contents(spark, f"{scratch}/idx")
+    assert stored.where("window_seconds = 10").count() == len(expected)
+    rejects = spark.read.parquet(f"{out}/rejects").count()
+    assert rejects == live.socket_rejects(spark, warehouse).count()
+
+
+def test_cluster_keyed_job_equals_batch(spark, scratch, data_root):
+    warehouse = f"{data_root}/sf0.001"
+    out = f"{scratch}/cluster"
+    jobs.run_until_idle(jobs.live_window_job(tables.stream_table(spark, warehouse, "stream_records"), out,
+                                             keys=("name", "clustername"), available_now=True))
+    got = versioned.read_latest(spark, f"{out}/documents", ("timestamp", "name", "clustername"))
+    expected = live.stream_window_stats_by_cluster(spark, warehouse)
+    keys = ["timestamp", "name", "clustername"]
+    got_rows = {tuple(r) for r in got.select(*keys, "maxCPU", "minCPU").collect()}
+    expected_rows = {tuple(r) for r in expected.select(*keys, "maxCPU", "minCPU").collect()}
+    assert got_rows == expected_rows
