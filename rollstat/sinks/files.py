@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PARTITION_COLUMNS = ("year", "month", "day", "hour")
+BROADCAST_PARTITION_LIMIT = 100_000
 
 
 def _one_task_per_partition(df: DataFrame, partition_cols: Sequence[str], files_per_partition: int) -> DataFrame:
@@ -52,21 +53,18 @@ def append_partitioned_parquet(df: DataFrame, path: str, partition_cols: Sequenc
     cols = list(partition_cols)
     counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows")).select(
         *cols, F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(int(max_rows_per_file)))).alias("_files"))
-    widest, files = counts.agg(F.max("_files"), F.sum("_files")).first()
+    parts, widest, files = counts.agg(F.count(F.lit(1)), F.max("_files"), F.sum("_files")).first()
     tasks = df.sparkSession.sparkContext.defaultParallelism
     if not widest or widest <= 1:
         shuffled = df.repartition(tasks, *cols)
     else:
-        sized = df.join(F.broadcast(counts), cols) if _partition_count_is_small(counts) else df.join(counts, cols)
+        # The count table has one row per output partition; broadcast it only when that is checked small.
+        sized = df.join(F.broadcast(counts), cols) if parts <= BROADCAST_PARTITION_LIMIT else df.join(counts, cols)
         salt = F.pmod(F.xxhash64(*df.columns), F.col("_files"))
         shuffled = sized.repartition(max(tasks, int(files)), *cols, salt).drop("_files")
     shuffled.write.mode("append").partitionBy(*cols).parquet(path)
 
 
-def _partition_count_is_small(counts: DataFrame, limit: int = 100_000) -> bool:
-    """Whether the per-partition count table is small enough to broadcast (checked, not assumed)."""
-    return counts.limit(limit + 1).count() <= limit
-
 
 def overwrite_partitions_parquet(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replace the given partitions of a Parquet table with ``df`` (dynamic overwrite)."""
