@@ -35,7 +35,7 @@ def golden_batches():
     values = [("cpu", 0, 10), ("cpu", 1, 20), ("cpu", 4, 45), ("cpu", 5, 7), ("cpu", 10, 50), ("cpu", 14, 0),
               ("mem", 2, 30), ("mem", 6, 1), ("mem", 9, 2)]
     rows = [(i + 1, T0 + s, record(n, v, T0 + s)) for i, (n, s, v) in enumerate(sorted(values, key=lambda x: x[1]))]
-    rows.append((3, T0 + 4, record("cpu", 45, T0 + 4)))     # a repeated log row
+    rows.append(rows[3])                                     # an exact copy of a log row
     rows.append((99, T0 + 7, "{cut"))
     return [rows[:4], rows[4:8], rows[8:]]
 
@@ -172,3 +172,15 @@ def test_cluster_keyed_job_equals_batch(spark, scratch, data_root):
     got_rows = {tuple(r) for r in got.select(*keys, "maxCPU", "minCPU").collect()}
     expected_rows = {tuple(r) for r in expected.select(*keys, "maxCPU", "minCPU").collect()}
     assert got_rows == expected_rows
+
+
+def test_versioned_table_compaction(spark, scratch):
+    path = f"{scratch}/table"
+    schema = "k string, v long"
+    versioned.write_version(spark.createDataFrame([("a", 1), ("b", 1)], schema), path, 0)
+    versioned.write_version(spark.createDataFrame([("a", 2)], schema), path, 1)
+    assert versioned.compact(spark, path, ["k"]) == 1
+    versioned.write_version(spark.createDataFrame([("b", 3), ("c", 3)], schema), path, 2)
+    versioned.write_version(spark.createDataFrame([("b", 3), ("c", 3)], schema), path, 2)  # a replayed batch
+    got = {tuple(r) for r in versioned.read_latest(spark, path, ["k"]).collect()}
+    assert got == {("a", 2), ("b", 3), ("c", 3)}
