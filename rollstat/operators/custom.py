@@ -70,3 +70,48 @@ def window_apply(records: DataFrame, fn: WindowFn, schema: StructType | str, tim
 
     partials = salted.groupBy(*group_cols, "_salt").applyInPandas(partial_step, mid_full)
     return partials.groupBy(*group_cols).applyInPandas(run(fn, out_schema), out_schema)
+
+
+def stream_window_apply(records: DataFrame, fn: WindowFn, schema: StructType | str, time_col: str, seconds: int,
+                        partial: WindowFn, partial_schema: StructType | str, keys: Sequence[str] = ("name",),
+                        delay: str = "0 seconds") -> DataFrame:
+    """``window_apply`` on a stream: each window's function runs once the watermark passes its end.
+
+    Every micro-batch reduces a group's new records with ``partial`` and keeps
+    only those partial rows in the group's state, so state grows with the
+    number of micro-batches touching a window, not with its records.  An
+    event-time timeout at the window end fires ``fn(group, partials)``, which
+    emits zero or one row (append mode); records behind the watermark are
+    dropped as late.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    from pyspark.sql.types import ArrayType, StructField
+
+    ship_package(records.sparkSession)
+    out_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    mid = StructType.fromDDL(partial_schema) if isinstance(partial_schema, str) else partial_schema
+    state_schema = StructType([StructField("parts", ArrayType(mid))])
+    group_cols = [*keys, "window_end"]
+    staged = (records.withWatermark(time_col, delay)
+              .withColumn("window_end", F.unix_millis(window_column(time_col, seconds).end)))
+    names = [f.name for f in mid.fields]
+
+    def step(key, batches, state):
+        group = dict(zip(group_cols, key))
+        if state.hasTimedOut:
+            parts = [dict(zip(names, p)) for p in state.get[0]]
+            state.remove()
+            rows = _rows_of(fn(group, pd.DataFrame(parts, columns=names)), out_schema)
+            if len(rows):
+                yield rows
+            return
+        parts = [tuple(p) for p in state.get[0]] if state.exists else []
+        for pdf in batches:
+            result = partial(group, pdf)
+            if result is not None:
+                parts.append(tuple(result.get(n) for n in names))
+        state.update((parts,))
+        state.setTimeoutTimestamp(int(group["window_end"]))
+
+    return staged.groupBy(*group_cols).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)

@@ -184,3 +184,28 @@ def test_versioned_table_compaction(spark, scratch):
     versioned.write_version(spark.createDataFrame([("b", 3), ("c", 3)], schema), path, 2)  # a replayed batch
     got = {tuple(r) for r in versioned.read_latest(spark, path, ["k"]).collect()}
     assert got == {("a", 2), ("b", 3), ("c", 3)}
+
+
+def test_stream_window_function_matches_batch(spark, scratch):
+    from rollstat.operators.custom import stream_window_apply
+    wh, out = f"{scratch}/wh", f"{scratch}/out"
+    batches = golden_batches()
+    # A record far in the future moves the watermark past every real window at the end.
+    batches.append([(500, T0 + 10_000, record("cpu", 1, T0 + 10_000))])
+    for i, b in enumerate(batches):
+        write_batch(wh, i, b)
+    raw = tables.stream_table(spark, wh, "stream_records", max_files_per_trigger=1)
+    accepted = live.records.decode_stream(raw).where("reason IS NULL").select(
+        "shard_id", "seq", "arrival_time", "name", "usage_average")
+    result = stream_window_apply(accepted, live.window_summary, live.WINDOW_SUMMARY, "arrival_time", 5,
+                                 partial=live.window_summary_partial, partial_schema=live.WINDOW_SUMMARY_PARTIAL)
+    q = (result.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{out}_cp")
+         .outputMode("append").trigger(availableNow=True).start())
+    jobs.run_until_idle(q)
+    got = {(r.timestamp, r.name, r.records, r.maxCPU, r.minCPU, r.avgCPU, r.first_value)
+           for r in spark.read.parquet(out).collect()}
+    assert got == {
+        (1704067205000, "cpu", 3, 45.0, 10.0, 25.0, 10.0),
+        (1704067210000, "mem", 2, 2.0, 1.0, 1.5, 1.0),
+        (1704067215000, "cpu", 2, 50.0, 0.0, 25.0, 50.0),
+    }
