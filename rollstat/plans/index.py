@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rollstat.operators import documents
 from rollstat.plans import live
 from rollstat.session import checkpoint_root, work_path
-from rollstat.sinks.index import write_actions
+from rollstat.schemas import INDEX_MAPPING
+from rollstat.sinks.index import create_index, write_actions
 from rollstat.sources import tables
 
 FOLDER_ACTION_SCHEMA = "op string, index string, doc_id string, doc_type string, source string, seq string"
@@ -44,6 +45,11 @@ def index_replay_dedup(spark: SparkSession, warehouse: str) -> DataFrame:
     return documents.replay_sets(index_readback(spark, warehouse))
 
 
+def clean_replays(spark: SparkSession, warehouse: str, options: dict[str, str]) -> None:
+    """Delete every replay copy but one from the index described by ``options``."""
+    write_actions(replay_cleanup_actions(spark, warehouse), options)
+
+
 def replay_cleanup_actions(spark: SparkSession, warehouse: str) -> DataFrame:
     """Delete actions removing every replay copy but the kept one of each set."""
     stored = index_readback(spark, warehouse)
@@ -68,6 +74,11 @@ def index_upsert_actions(spark: SparkSession, warehouse: str) -> DataFrame:
     return deletes.unionByName(documents.index_actions(new, WINDOW_FIELDS))
 
 
+def apply_upsert(spark: SparkSession, warehouse: str, options: dict[str, str]) -> None:
+    """Remove superseded stored documents and write the new ones (ids from window size, name and end)."""
+    write_actions(index_upsert_actions(spark, warehouse), options)
+
+
 def index_upsert(spark: SparkSession, warehouse: str) -> DataFrame:
     """The index after writing the live 5-second documents: one row per document, with its origin.
 
@@ -97,9 +108,11 @@ def window_index_contents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_sink_write(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Write the 5 s and 10 s documents to a folder-backed index and return its contents."""
+    """Create the index, write the 5 s and 10 s documents to it and return its contents."""
     root = work_path(spark, "index", fresh=True)
-    write_window_documents(spark, warehouse, folder_index_options(root))
+    options = folder_index_options(root)
+    create_index(options, INDEX_MAPPING)
+    write_window_documents(spark, warehouse, options)
     return window_index_contents(spark, root)
 
 
@@ -136,3 +149,19 @@ def index_bulk_batches(spark: SparkSession, warehouse: str, max_actions: int = 2
                                    flush_seconds=flush_seconds, report_path=f"{root}/report")
     write_actions(documents.index_actions(live_documents_with_ids(spark, warehouse), WINDOW_FIELDS), options)
     return bulk_report(spark, f"{root}/report")
+
+
+def backfill_index(spark: SparkSession, warehouse: str, options: dict[str, str], seconds: int = 5) -> None:
+    """Write the history backfill documents with ids from window size, name and window end."""
+    from rollstat.plans.history import backfill_documents
+    docs = documents.window_document_ids(backfill_documents(tables.history(spark, warehouse), seconds), seconds)
+    write_actions(documents.index_actions(docs, WINDOW_FIELDS), options)
+
+
+def history_window_backfill(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Backfill a fresh index from the history table and return the documents it holds."""
+    root = work_path(spark, "backfill_index", fresh=True)
+    options = folder_index_options(root)
+    create_index(options, INDEX_MAPPING)
+    backfill_index(spark, warehouse, options)
+    return window_index_contents(spark, root).select("timestamp", "name", *documents.STAT_FIELDS)

@@ -139,3 +139,16 @@ def test_upsert_keeps_unmatched_and_null_times(spark):
                  if r.timestamp is not None)
     assert got == [("cpu", 5000, 9.0, "new"), ("mem", 5000, 4.0, "stored")]
     assert documents.upsert(stored, new).where("timestamp IS NULL").count() == 1
+
+
+def test_mapping_from_schema_and_create_index(spark, scratch):
+    import json
+    import os
+
+    from rollstat.schemas import INDEX_MAPPING, WINDOW_DOCUMENT
+    from rollstat.sinks.index import create_index, mapping_for
+    assert mapping_for(WINDOW_DOCUMENT) == INDEX_MAPPING
+    options = index.folder_index_options(f"{scratch}/idx")
+    create_index(options, INDEX_MAPPING)
+    with open(os.path.join(scratch, "idx", "metrics", "_mapping.json")) as f:
+        assert json.load(f) == INDEX_MAPPING

@@ -22,7 +22,7 @@ QUERIES = {
     "hourly_rollup_by_host": history.hourly_rollup_by_host,
     "hourly_rollup_numeric": history.hourly_rollup_numeric,
     "landing_lag": history.landing_lag,
-    "history_window_backfill": history.history_window_backfill,
+    "history_window_backfill": index.history_window_backfill,
     "history_parquet_archive": history.history_parquet_archive,
     "index_readback": index.index_readback,
     "index_replay_dedup": index.index_replay_dedup,
