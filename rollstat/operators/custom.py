@@ -30,6 +30,57 @@ def _rows_of(result, schema: StructType) -> pd.DataFrame:
     return pd.DataFrame([{n: result.get(n) for n in names}])
 
 
+def _complete_groups(batches, group_cols: list[str]):
+    """(key dict, frame) for every group of batches sorted by ``group_cols``.
+
+    A group can span two Arrow batches; its rows are carried into the next
+    batch, so every group reaches the caller whole.
+    """
+    carry = None
+    for pdf in batches:
+        if carry is not None and len(carry):
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        keys = pdf[group_cols].astype(object).where(pdf[group_cols].notna(), "\u0000")
+        last = (keys == keys.iloc[-1]).all(axis=1)
+        done, carry = pdf[~last], pdf[last]
+        yield from _groups_of(done, group_cols)
+    if carry is not None and len(carry):
+        yield from _groups_of(carry, group_cols)
+
+
+def _groups_of(pdf: pd.DataFrame, group_cols: list[str]):
+    if pdf.empty:
+        return
+    for key, g in pdf.groupby(group_cols, sort=False, dropna=False):
+        key = key if isinstance(key, tuple) else (key,)
+        yield {c: (None if pd.isna(v) else v) for c, v in zip(group_cols, key)}, g
+
+
+def _apply_sorted(df: DataFrame, group_cols: list[str], fn, out: StructType, keep_keys: bool) -> DataFrame:
+    """Cluster and sort ``df`` by ``group_cols``; call ``fn`` once per group inside batched pandas calls."""
+    names = [f.name for f in out.fields]
+
+    def run(batches):
+        rows = []
+        for group, frame in _complete_groups(batches, group_cols):
+            visible = {k: v for k, v in group.items() if k != "_salt"}
+            result = fn(visible, frame.drop(columns=[c for c in ("_salt",) if c in frame.columns]))
+            if result is not None:
+                rows.append({**(group if keep_keys else {}), **result})
+            if len(rows) >= 10_000:
+                yield pd.DataFrame(rows, columns=names)
+                rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=names)
+
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    clustered = df.repartition(max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))),
+                               *group_cols).sortWithinPartitions(*group_cols)
+    return clustered.mapInPandas(run, out)
+
+
 def window_apply(records: DataFrame, fn: WindowFn, schema: StructType | str, time_col: str, seconds: int,
                  keys: Sequence[str] = ("name",), partial: WindowFn | None = None,
                  partial_schema: StructType | str | None = None, salt: int = 16,
@@ -39,37 +90,24 @@ def window_apply(records: DataFrame, fn: WindowFn, schema: StructType | str, tim
     ``group`` holds the key values and ``window_end`` (epoch ms); ``records``
     is a pandas DataFrame of the group's rows (or of its partial rows when
     ``partial`` is given).  ``fn`` returns a dict of output columns, or None to
-    emit nothing.  ``salt_col`` names a column whose hash spreads the partial
-    step; by default all columns are hashed.
+    emit nothing.  Rows are clustered and sorted by group, and each Python call
+    handles a whole Arrow batch of groups, so the cost per group is a pandas
+    slice rather than a round trip.  ``salt_col`` names a column whose hash
+    spreads the partial step; by default all columns are hashed.
     """
     ship_package(records.sparkSession)
     out_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     group_cols = [*keys, "window_end"]
     staged = records.withColumn("window_end", F.unix_millis(window_column(time_col, seconds).end))
-
-    def run(fn_, out: StructType):
-        def apply(key, pdf):
-            group = dict(zip(group_cols + (["_salt"] if len(key) > len(group_cols) else []), key))
-            group.pop("_salt", None)
-            return _rows_of(fn_(group, pdf), out)
-        return apply
-
     if partial is None:
-        return staged.groupBy(*group_cols).applyInPandas(run(fn, out_schema), out_schema)
+        return _apply_sorted(staged, group_cols, fn, out_schema, keep_keys=False)
     mid = StructType.fromDDL(partial_schema) if isinstance(partial_schema, str) else partial_schema
-    mid_full = StructType([f for f in staged.select(*group_cols).schema.fields] + list(mid.fields))
+    mid_full = StructType(list(staged.select(*group_cols).schema.fields) + list(mid.fields))
     hashed = F.xxhash64(F.col(salt_col)) if salt_col else F.xxhash64(*staged.columns)
     salted = staged.withColumn("_salt", F.pmod(hashed, F.lit(int(salt))))
-
-    def partial_step(key, pdf):
-        group = dict(zip(group_cols, key[:len(group_cols)]))
-        rows = _rows_of(partial(group, pdf.drop(columns=["_salt"])), mid)
-        for i, c in enumerate(group_cols):
-            rows.insert(i, c, [key[i]] * len(rows))
-        return rows
-
-    partials = salted.groupBy(*group_cols, "_salt").applyInPandas(partial_step, mid_full)
-    return partials.groupBy(*group_cols).applyInPandas(run(fn, out_schema), out_schema)
+    mid_with_salt = StructType(list(mid_full.fields) + [salted.schema["_salt"]])
+    partials = _apply_sorted(salted, [*group_cols, "_salt"], partial, mid_with_salt, keep_keys=True).drop("_salt")
+    return _apply_sorted(partials, group_cols, fn, out_schema, keep_keys=False)
 
 
 def stream_window_apply(records: DataFrame, fn: WindowFn, schema: StructType | str, time_col: str, seconds: int,

@@ -129,11 +129,12 @@ def window_summary_partial(group: dict, rows: pd.DataFrame) -> dict | None:
     if rows.empty:
         return None
     v = rows["usage_average"].to_numpy(dtype="float64")
-    first = rows.sort_values(list(ARRIVAL_ORDER), kind="mergesort").iloc[0]
+    at = rows["arrival_time"].to_numpy()
+    i = int(np.lexsort((rows["seq"].to_numpy(), rows["shard_id"].to_numpy(), at))[0])
     return {"n": int(v.size), "total": float(v.sum()), "squares": float((v * v).sum()),
-            "low": float(v.min()), "high": float(v.max()), "first_at": first["arrival_time"],
-            "first_shard": first["shard_id"], "first_seq": int(first["seq"]),
-            "first_value": float(first["usage_average"])}
+            "low": float(v.min()), "high": float(v.max()), "first_at": rows["arrival_time"].iloc[i],
+            "first_shard": rows["shard_id"].iloc[i], "first_seq": int(rows["seq"].iloc[i]),
+            "first_value": float(v[i])}
 
 
 def window_summary(group: dict, parts: pd.DataFrame) -> dict | None:
@@ -143,10 +144,11 @@ def window_summary(group: dict, parts: pd.DataFrame) -> dict | None:
         return None
     mean = float(parts["total"].sum()) / n
     variance = max(float(parts["squares"].sum()) / n - mean * mean, 0.0) * n / (n - 1)
-    first = parts.sort_values(["first_at", "first_shard", "first_seq"], kind="mergesort").iloc[0]
+    i = int(np.lexsort((parts["first_seq"].to_numpy(), parts["first_shard"].to_numpy(),
+                        parts["first_at"].to_numpy()))[0])
     return {"timestamp": int(group["window_end"]), "name": group["name"], "records": n,
             "maxCPU": float(parts["high"].max()), "minCPU": float(parts["low"].min()), "avgCPU": mean,
-            "stddevCPU": float(np.sqrt(variance)), "first_value": float(first["first_value"])}
+            "stddevCPU": float(np.sqrt(variance)), "first_value": float(parts["first_value"].iloc[i])}
 
 
 def window_custom_agg(spark: SparkSession, warehouse: str) -> DataFrame:

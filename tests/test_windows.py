@@ -83,3 +83,13 @@ def test_custom_window_function(spark):
         (1704067210000, "mem", 2, 2.0, 1.0, 1.5, 1.0),
         (1704067215000, "cpu", 2, 50.0, 0.0, 25.0, 50.0),
     }
+
+
+def test_groups_spanning_batches_reach_the_function_whole():
+    import pandas as pd
+
+    from rollstat.operators.custom import _complete_groups
+    frame = pd.DataFrame({"k": ["a", "a", "b", "b", "b", None, None, "c"], "v": range(8)})
+    batches = [frame.iloc[0:3], frame.iloc[3:4], frame.iloc[4:6], frame.iloc[6:8]]
+    got = [(g["k"], list(f["v"])) for g, f in _complete_groups(iter(batches), ["k"])]
+    assert got == [("a", [0, 1]), ("b", [2, 3, 4]), (None, [5, 6]), ("c", [7])]
