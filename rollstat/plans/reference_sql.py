@@ -221,9 +221,13 @@ UNION ALL
 SELECT name, "timestamp", "maxCPU", "minCPU", "avgCPU", 'stored' AS origin FROM stored s
 WHERE NOT EXISTS (SELECT 1 FROM new_docs n WHERE n.name = s.name AND n."timestamp" = s."timestamp")"""
 
-INDEX_SINK_WRITE_SQL = f"""SELECT 5 AS window_seconds, * FROM ({STREAM_WINDOW_STATS_5S_SQL})
-UNION ALL
-SELECT 10 AS window_seconds, * FROM ({SOCKET_WINDOW_STATS_10S_SQL})"""
+INDEX_SINK_WRITE_SQL = f"""WITH docs AS (
+    SELECT 5 AS window_seconds, * FROM ({STREAM_WINDOW_STATS_5S_SQL})
+    UNION ALL
+    SELECT 10 AS window_seconds, * FROM ({SOCKET_WINDOW_STATS_10S_SQL})
+)
+SELECT substr(sha256(to_json([window_seconds::VARCHAR, name, "timestamp"::VARCHAR])), 1, 40) AS doc_id, *
+FROM docs"""
 
 STREAM_HOURLY_ROLLUP_SQL = STREAM_DECODE + """
 SELECT name, date_trunc('hour', event_time) AS hour_start, min(v) AS min_value, max(v) AS max_value,

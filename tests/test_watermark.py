@@ -10,7 +10,7 @@ from tests.helpers import T0, record, stream_rows
 
 
 def brute_force(items, size=5):
-    """Sequential reference: items are (arrival, shard, seq, name, event seconds, value) in log order."""
+    """Plain sequential implementation: items are (arrival, shard, seq, name, event seconds, value) in log order."""
     late, best = set(), None
     for arrival, shard, seq, name, ev, value in sorted(items):
         end = (ev // size + 1) * size
