@@ -58,10 +58,34 @@ def _groups_of(pdf: pd.DataFrame, group_cols: list[str]):
         yield {c: (None if pd.isna(v) else v) for c, v in zip(group_cols, key)}, g
 
 
-def _apply_sorted(df: DataFrame, group_cols: list[str], fn, out: StructType, keep_keys: bool) -> DataFrame:
-    """Cluster and sort ``df`` by ``group_cols``; call ``fn`` once per group inside batched pandas calls."""
+def _complete_frames(batches, group_cols: list[str]):
+    """Frames holding only whole groups, from batches sorted by ``group_cols``."""
+    carry = None
+    for pdf in batches:
+        if carry is not None and len(carry):
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        keys = pdf[group_cols].astype(object).where(pdf[group_cols].notna(), "\u0000")
+        last = (keys == keys.iloc[-1]).all(axis=1)
+        done, carry = pdf[~last], pdf[last]
+        if len(done):
+            yield done
+    if carry is not None and len(carry):
+        yield carry
+
+
+def _apply_sorted(df: DataFrame, group_cols: list[str], fn, out: StructType, keep_keys: bool,
+                  vectorized: bool = False) -> DataFrame:
+    """Cluster and sort ``df`` by ``group_cols``; call ``fn`` per group, or per frame of whole groups."""
     names = [f.name for f in out.fields]
 
+    def run_frames(batches):
+        for frame in _complete_frames(batches, group_cols):
+            result = fn(frame)
+            if result is not None and len(result):
+                yield result[names]
+
     def run(batches):
         rows = []
         for group, frame in _complete_groups(batches, group_cols):
@@ -78,13 +102,13 @@ def _apply_sorted(df: DataFrame, group_cols: list[str], fn, out: StructType, kee
     tasks = df.sparkSession.sparkContext.defaultParallelism
     clustered = df.repartition(max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))),
                                *group_cols).sortWithinPartitions(*group_cols)
-    return clustered.mapInPandas(run, out)
+    return clustered.mapInPandas(run_frames if vectorized else run, out)
 
 
 def window_apply(records: DataFrame, fn: WindowFn, schema: StructType | str, time_col: str, seconds: int,
                  keys: Sequence[str] = ("name",), partial: WindowFn | None = None,
                  partial_schema: StructType | str | None = None, salt: int = 16,
-                 salt_col: str | None = None) -> DataFrame:
+                 salt_col: str | None = None, salt_span: int = 4096, vectorized: bool = False) -> DataFrame:
     """Apply ``fn(group, records)`` to every key and tumbling window.
 
     ``group`` holds the key values and ``window_end`` (epoch ms); ``records``
@@ -92,22 +116,37 @@ def window_apply(records: DataFrame, fn: WindowFn, schema: StructType | str, tim
     ``partial`` is given).  ``fn`` returns a dict of output columns, or None to
     emit nothing.  Rows are clustered and sorted by group, and each Python call
     handles a whole Arrow batch of groups, so the cost per group is a pandas
-    slice rather than a round trip.  ``salt_col`` names a column whose hash
-    spreads the partial step; by default all columns are hashed.
+    slice rather than a round trip.
+
+    ``salt_col`` names an increasing numeric column (such as a sequence
+    number): records are salted by ``salt_span``-wide ranges of it, so a small
+    window's records (close together) stay in one partial group while a hot
+    window, spanning a wide range, spreads over all ``salt`` groups.  Without
+    it, a hash of all columns spreads every window.
+
+    With ``vectorized=True`` the functions take and return pandas frames
+    instead: each call gets a frame of whole groups (group columns included,
+    plus ``_salt`` in the partial step, which the partial frame must keep) and
+    returns one row per group it emits, with the group columns.  That lets the
+    caller use pandas group-by operations over thousands of windows at once.
     """
     ship_package(records.sparkSession)
     out_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     group_cols = [*keys, "window_end"]
     staged = records.withColumn("window_end", F.unix_millis(window_column(time_col, seconds).end))
     if partial is None:
-        return _apply_sorted(staged, group_cols, fn, out_schema, keep_keys=False)
+        return _apply_sorted(staged, group_cols, fn, out_schema, keep_keys=False, vectorized=vectorized)
     mid = StructType.fromDDL(partial_schema) if isinstance(partial_schema, str) else partial_schema
     mid_full = StructType(list(staged.select(*group_cols).schema.fields) + list(mid.fields))
-    hashed = F.xxhash64(F.col(salt_col)) if salt_col else F.xxhash64(*staged.columns)
-    salted = staged.withColumn("_salt", F.pmod(hashed, F.lit(int(salt))))
+    if salt_col:
+        spread = F.xxhash64(F.floor(F.col(salt_col) / F.lit(int(salt_span))))
+    else:
+        spread = F.xxhash64(*staged.columns)
+    salted = staged.withColumn("_salt", F.pmod(spread, F.lit(int(salt))))
     mid_with_salt = StructType(list(mid_full.fields) + [salted.schema["_salt"]])
-    partials = _apply_sorted(salted, [*group_cols, "_salt"], partial, mid_with_salt, keep_keys=True).drop("_salt")
-    return _apply_sorted(partials, group_cols, fn, out_schema, keep_keys=False)
+    partials = _apply_sorted(salted, [*group_cols, "_salt"], partial, mid_with_salt, keep_keys=True,
+                             vectorized=vectorized).drop("_salt")
+    return _apply_sorted(partials, group_cols, fn, out_schema, keep_keys=False, vectorized=vectorized)
 
 
 def stream_window_apply(records: DataFrame, fn: WindowFn, schema: StructType | str, time_col: str, seconds: int,

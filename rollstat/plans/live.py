@@ -151,9 +151,48 @@ def window_summary(group: dict, parts: pd.DataFrame) -> dict | None:
             "stddevCPU": float(np.sqrt(variance)), "first_value": float(parts["first_value"].iloc[i])}
 
 
+def window_summary_partial_frames(frame: pd.DataFrame) -> pd.DataFrame:
+    """``window_summary_partial`` over a frame of many whole (window, salt) groups at once."""
+    keys = ["name", "window_end", "_salt"]
+    v = frame["usage_average"]
+    stats = frame.assign(_sq=v * v).groupby(keys, sort=False, dropna=False).agg(
+        n=("usage_average", "size"), total=("usage_average", "sum"), squares=("_sq", "sum"),
+        low=("usage_average", "min"), high=("usage_average", "max"))
+    first = (frame.sort_values(["arrival_time", "shard_id", "seq"], kind="mergesort")
+             .groupby(keys, sort=False, dropna=False).head(1).set_index(keys))
+    stats["first_at"] = first["arrival_time"]
+    stats["first_shard"] = first["shard_id"]
+    stats["first_seq"] = first["seq"]
+    stats["first_value"] = first["usage_average"]
+    return stats.reset_index()
+
+
+def window_summary_frames(parts: pd.DataFrame) -> pd.DataFrame:
+    """``window_summary`` over a frame of many windows' partial rows at once."""
+    keys = ["name", "window_end"]
+    sums = parts.groupby(keys, sort=False, dropna=False).agg(
+        records=("n", "sum"), total=("total", "sum"), squares=("squares", "sum"),
+        minCPU=("low", "min"), maxCPU=("high", "max"))
+    first = (parts.sort_values(["first_at", "first_shard", "first_seq"], kind="mergesort")
+             .groupby(keys, sort=False, dropna=False).head(1).set_index(keys))
+    sums["first_value"] = first["first_value"]
+    sums = sums[sums["records"] >= 2].reset_index()
+    n = sums["records"].astype("float64")
+    mean = sums["total"] / n
+    variance = ((sums["squares"] / n - mean * mean).clip(lower=0.0) * n / (n - 1))
+    return pd.DataFrame({"timestamp": sums["window_end"].astype("int64"), "name": sums["name"],
+                         "records": sums["records"].astype("int64"), "maxCPU": sums["maxCPU"],
+                         "minCPU": sums["minCPU"], "avgCPU": mean, "stddevCPU": np.sqrt(variance),
+                         "first_value": sums["first_value"]})
+
+
 def window_custom_agg(spark: SparkSession, warehouse: str) -> DataFrame:
-    """A whole-window function per name and 5-second window: statistics, spread and first value."""
+    """A whole-window function per name and 5-second window: statistics, spread and first value.
+
+    The function runs vectorized over frames of whole windows, in two salted
+    steps, so a hot window is reduced in parts before its parts meet.
+    """
     accepted = records.accepted_stream_records(tables.stream_records(spark, warehouse), ("name", "usage_average"))
-    return custom.window_apply(accepted, window_summary, WINDOW_SUMMARY, "arrival_time", LIVE_WINDOW_SECONDS,
-                               partial=window_summary_partial, partial_schema=WINDOW_SUMMARY_PARTIAL,
-                               salt_col="seq")
+    return custom.window_apply(accepted, window_summary_frames, WINDOW_SUMMARY, "arrival_time", LIVE_WINDOW_SECONDS,
+                               partial=window_summary_partial_frames, partial_schema=WINDOW_SUMMARY_PARTIAL,
+                               salt_col="seq", vectorized=True)

@@ -2,7 +2,7 @@
 
 from rollstat.operators import records, windows
 from rollstat.plans import live
-from tests.helpers import T0, record, stream_rows
+from tests.helpers import T0, record, stream_rows, utc
 
 GOLDEN_INPUT = [
     ("cpu", 0, 10), ("cpu", 1, 20), ("cpu", 4, 45), ("cpu", 5, 7), ("cpu", 10, 50), ("cpu", 14, 0),
@@ -93,3 +93,21 @@ def test_groups_spanning_batches_reach_the_function_whole():
     batches = [frame.iloc[0:3], frame.iloc[3:4], frame.iloc[4:6], frame.iloc[6:8]]
     got = [(g["k"], list(f["v"])) for g, f in _complete_groups(iter(batches), ["k"])]
     assert got == [("a", [0, 1]), ("b", [2, 3, 4]), (None, [5, 6]), ("c", [7])]
+
+
+def test_hot_window_is_reduced_in_parts(spark):
+    from pyspark.sql import functions as F
+
+    from rollstat.operators.custom import window_apply
+    # One made-up window holding 50,000 records from one shard, plus a small window.
+    hot = spark.range(50_000).select(
+        F.lit("shardId-0").alias("shard_id"), F.col("id").alias("seq"),
+        F.timestamp_seconds(F.lit(T0) + F.col("id") % 5).alias("arrival_time"),
+        F.lit("cpu").alias("name"), (F.col("id") % 100).cast("double").alias("usage_average"))
+    small = spark.createDataFrame([("shardId-1", 1, utc(T0 + 7), "mem", 1.0), ("shardId-1", 2, utc(T0 + 8), "mem", 3.0)],
+                                  hot.schema)
+    rows = window_apply(hot.unionByName(small), live.window_summary_frames, live.WINDOW_SUMMARY, "arrival_time", 5,
+                        partial=live.window_summary_partial_frames, partial_schema=live.WINDOW_SUMMARY_PARTIAL,
+                        salt=8, salt_col="seq", salt_span=1000, vectorized=True).collect()
+    got = {(r.name, r.records, r.maxCPU, r.minCPU, r.avgCPU, r.first_value) for r in rows}
+    assert got == {("cpu", 50_000, 99.0, 0.0, 49.5, 0.0), ("mem", 2, 3.0, 1.0, 2.0, 1.0)}
