@@ -43,14 +43,6 @@ def window_stats(records: DataFrame, time_col: str | Column, seconds: int,
                     "maxCPU", "minCPU", "avgCPU", *extra.keys()))
 
 
-def window_counts(records: DataFrame, time_col: str | Column, seconds: int,
-                  keys: Sequence[str] = ("name",)) -> DataFrame:
-    """Record count per key and window, for counters and the minimum-count filter."""
-    return (records.groupBy(*keys, window_column(time_col, seconds).alias("window"))
-            .agg(F.count(F.lit(1)).alias("records"))
-            .select(F.unix_millis(F.col("window.end")).alias("timestamp"), *keys, "records"))
-
-
 def first_value_stats(records: DataFrame, time_col: str, seconds: int, order: Sequence[str],
                       keys: Sequence[str] = ("name",), value: str = "usage_average",
                       min_count: int = 2) -> DataFrame:

@@ -63,10 +63,3 @@ def append_partitioned_parquet(df: DataFrame, path: str, partition_cols: Sequenc
         salt = F.pmod(F.xxhash64(*df.columns), F.col("_files"))
         shuffled = sized.repartition(max(tasks, int(files)), *cols, salt).drop("_files")
     shuffled.write.mode("append").partitionBy(*cols).parquet(path)
-
-
-
-def overwrite_partitions_parquet(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Replace the given partitions of a Parquet table with ``df`` (dynamic overwrite)."""
-    (_one_task_per_partition(df, partition_cols, 1).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))

@@ -19,7 +19,6 @@ The reader is a Spark Python streaming data source (``rollstat_sharded_log``):
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -164,7 +163,3 @@ def stream(spark, root: str, starting_position: str = "latest") -> DataFrame:
     spark.dataSource.register(ShardedLogSource)
     return (spark.readStream.format(FORMAT).option("path", root)
             .option("startingPosition", starting_position).load())
-
-
-def offsets_json(offsets: dict) -> str:
-    return json.dumps(offsets, sort_keys=True)

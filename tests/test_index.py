@@ -152,3 +152,21 @@ def test_mapping_from_schema_and_create_index(spark, scratch):
     create_index(options, INDEX_MAPPING)
     with open(os.path.join(scratch, "idx", "metrics", "_mapping.json")) as f:
         assert json.load(f) == INDEX_MAPPING
+
+
+def test_upsert_and_replay_jobs_send_actions(spark, scratch, data_root):
+    warehouse = f"{data_root}/sf0.001"
+    options = index.folder_index_options(f"{scratch}/idx")
+    index.apply_upsert(spark, warehouse, options)
+    written = index.window_index_contents(spark, f"{scratch}/idx")
+    assert written.count() == live_docs_count(spark, warehouse)
+    index.clean_replays(spark, warehouse, options)
+    actions = spark.read.schema(index.FOLDER_ACTION_SCHEMA).json(f"{scratch}/idx/metrics")
+    stored = index.index_readback(spark, warehouse)
+    copies = stored.count() - index.index_replay_dedup(spark, warehouse).count()
+    assert actions.where("op = 'delete'").select("doc_id").distinct().count() >= copies
+
+
+def live_docs_count(spark, warehouse):
+    from rollstat.plans import live
+    return live.stream_window_stats_5s(spark, warehouse).count()
