@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollstat.functions.encode import conform_to_mapping, encode_documents
@@ -196,3 +196,42 @@ def window_custom_agg(spark: SparkSession, warehouse: str) -> DataFrame:
     return custom.window_apply(accepted, window_summary_frames, WINDOW_SUMMARY, "arrival_time", LIVE_WINDOW_SECONDS,
                                partial=window_summary_partial_frames, partial_schema=WINDOW_SUMMARY_PARTIAL,
                                salt_col="seq", vectorized=True)
+
+
+# Upper bounds (seconds, exclusive) of the arrival-lag buckets, in increasing order:
+# early arrivals, then 1 s, 2 s, 4 s, 5 s, 10 s, 30 s, 1 min, 5 min, 1 h, 6 h; the last bucket is open.
+LAG_BUCKET_BOUNDS = (0, 1, 2, 4, 5, 10, 30, 60, 300, 3600, 21600)
+
+
+def lag_bucket(lag_seconds) -> "F.Column":
+    """Index of the bucket holding ``lag_seconds`` (0 = before arrival, len(bounds) = open-ended)."""
+    expr = F.lit(len(LAG_BUCKET_BOUNDS))
+    for i, bound in reversed(list(enumerate(LAG_BUCKET_BOUNDS))):
+        expr = F.when(lag_seconds < F.lit(bound), F.lit(i)).otherwise(expr)
+    return expr
+
+
+def arrival_lag_histogram(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How far event time trails arrival, per metric name, in fixed buckets.
+
+    One row per name and non-empty bucket of ``arrival_time - event_time``
+    (accepted records with an event time): the bucket's bounds in seconds,
+    its record count, and the share of the name's records at or below the
+    bucket's upper bound.  The cumulative share at a bound is the fraction of
+    records an event-time watermark with that delay would keep.
+    """
+    timed = records.accepted_stream_records(tables.stream_records(spark, warehouse), ("name", "event_time")) \
+        .where(F.col("event_time").isNotNull())
+    lag = (F.unix_micros("arrival_time") - F.unix_micros("event_time")) / 1_000_000
+    counts = timed.groupBy("name", lag_bucket(lag).alias("bucket")).agg(F.count(F.lit(1)).alias("records"))
+    bounds = F.array(*[F.lit(float(b)) for b in LAG_BUCKET_BOUNDS])
+    per_name = Window.partitionBy("name")
+    running = per_name.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    return counts.select(
+        "name",
+        F.when(F.col("bucket") > 0, F.element_at(bounds, F.col("bucket"))).alias("lag_from_seconds"),
+        F.when(F.col("bucket") < len(LAG_BUCKET_BOUNDS), F.element_at(bounds, F.col("bucket") + 1))
+         .alias("lag_below_seconds"),
+        "records",
+        (F.sum("records").over(running) / F.sum("records").over(per_name)).alias("cumulative_share"),
+    )

@@ -244,6 +244,28 @@ SELECT shard_id, seq, name, floor(epoch_us(event_time) / 1000000)::INT AS "times
        strftime(arrival_time, '%d') AS day, strftime(arrival_time, '%H') AS hour
 FROM decoded WHERE reason IS NULL"""
 
+ARRIVAL_LAG_HISTOGRAM_SQL = STREAM_DECODE + """,
+lags AS (
+    SELECT name, (epoch_us(arrival_time) - epoch_us(event_time)) / 1e6 AS lag
+    FROM decoded WHERE reason IS NULL AND event_time IS NOT NULL
+),
+bucketed AS (
+    SELECT name, CASE WHEN lag < 0 THEN 0 WHEN lag < 1 THEN 1 WHEN lag < 2 THEN 2 WHEN lag < 4 THEN 3
+                      WHEN lag < 5 THEN 4 WHEN lag < 10 THEN 5 WHEN lag < 30 THEN 6 WHEN lag < 60 THEN 7
+                      WHEN lag < 300 THEN 8 WHEN lag < 3600 THEN 9 WHEN lag < 21600 THEN 10 ELSE 11 END AS bucket
+    FROM lags
+),
+counts AS (SELECT name, bucket, count(*) AS records FROM bucketed GROUP BY ALL)
+SELECT name,
+       CASE WHEN bucket > 0 THEN ([0, 1, 2, 4, 5, 10, 30, 60, 300, 3600, 21600])[bucket]::DOUBLE END
+           AS lag_from_seconds,
+       CASE WHEN bucket < 11 THEN ([0, 1, 2, 4, 5, 10, 30, 60, 300, 3600, 21600])[bucket + 1]::DOUBLE END
+           AS lag_below_seconds,
+       records,
+       sum(records) OVER (PARTITION BY name ORDER BY bucket) / sum(records) OVER (PARTITION BY name)
+           AS cumulative_share
+FROM counts"""
+
 # Query name -> statement.
 REFERENCE_SQL = {
     "json_decode_typed": JSON_DECODE_TYPED_SQL,
@@ -271,4 +293,5 @@ REFERENCE_SQL = {
     "hourly_rollup_incremental": HOURLY_ROLLUP_SQL,
     "stream_hourly_rollup": STREAM_HOURLY_ROLLUP_SQL,
     "stream_archive_parquet": STREAM_ARCHIVE_PARQUET_SQL,
+    "arrival_lag_histogram": ARRIVAL_LAG_HISTOGRAM_SQL,
 }

@@ -31,6 +31,7 @@ QUERIES = {
     "hourly_rollup_incremental": history.hourly_rollup_incremental,
     "stream_hourly_rollup": streams.stream_hourly_rollup,
     "stream_archive_parquet": streams.stream_archive_parquet,
+    "arrival_lag_histogram": live.arrival_lag_histogram,
 }
 
 # Formatted means may differ where the exact mean sits on a rounding boundary.
