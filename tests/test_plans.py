@@ -41,3 +41,11 @@ def test_decoded_filter_stays_above_the_decoder(spark, data_root):
     text = optimized_text(decoded.where("reason IS NULL"))
     filter_line = [line for line in text.split("\n") if "Filter" in line][0]
     assert "parse_json" not in filter_line and "variant" not in filter_line.lower()
+
+
+def test_work_paths_live_under_the_checkpoint_folder(spark):
+    from rollstat.session import checkpoint_root, work_path
+    root = checkpoint_root(spark)
+    first, second = work_path(spark, "job", fresh=True), work_path(spark, "job", fresh=True)
+    assert first != second
+    assert first.replace("file:", "").startswith(root.replace("file:", ""))
