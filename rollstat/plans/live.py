@@ -12,11 +12,22 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rollstat.functions.encode import conform_to_mapping, encode_documents
 from rollstat.operators import counters, custom, records, watermark, windows
+from rollstat.session import work_path
+from rollstat.sinks.files import append_quarantine
 from rollstat.sources import tables
 
+STREAM_REJECT_SCHEMA = T.StructType([
+    T.StructField("shard_id", T.StringType()), T.StructField("seq", T.LongType()),
+    T.StructField("arrival_time", T.TimestampType()), T.StructField("data", T.StringType()),
+    T.StructField("reason", T.StringType())])
+LINE_REJECT_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()), T.StructField("arrival_time", T.TimestampType()),
+    T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())])
+
 LIVE_WINDOW_SECONDS = 5
 SOCKET_WINDOW_SECONDS = 10
 DOCUMENT_FIELDS = ("timestamp", "name", "maxCPU", "minCPU", "avgCPU")
@@ -44,13 +55,17 @@ def json_decode_typed(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def stream_rejects(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Distinct rejected stream records with the first reason that applies."""
-    return records.rejected_stream_records(tables.stream_records(spark, warehouse))
+    """Distinct rejected stream records with the first reason, written to a quarantine table and read back."""
+    path = work_path(spark, "stream_quarantine", fresh=True)
+    append_quarantine(records.rejected_stream_records(tables.stream_records(spark, warehouse)), path)
+    return spark.read.schema(STREAM_REJECT_SCHEMA).parquet(path).select(*STREAM_REJECT_SCHEMA.fieldNames())
 
 
 def socket_rejects(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Rejected feed lines with the first reason that applies."""
-    return records.rejected_lines(tables.socket_lines(spark, warehouse))
+    """Rejected feed lines with the first reason, written to a quarantine table and read back."""
+    path = work_path(spark, "socket_quarantine", fresh=True)
+    append_quarantine(records.rejected_lines(tables.socket_lines(spark, warehouse)), path)
+    return spark.read.schema(LINE_REJECT_SCHEMA).parquet(path).select(*LINE_REJECT_SCHEMA.fieldNames())
 
 
 def stream_window_stats_5s(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -63,3 +63,14 @@ def append_partitioned_parquet(df: DataFrame, path: str, partition_cols: Sequenc
         salt = F.pmod(F.xxhash64(*df.columns), F.col("_files"))
         shuffled = sized.repartition(max(tasks, int(files)), *cols, salt).drop("_files")
     shuffled.write.mode("append").partitionBy(*cols).parquet(path)
+
+
+def append_quarantine(rejects: DataFrame, path: str, time_col: str = "arrival_time") -> None:
+    """Append rejected records with their reason to a quarantine table partitioned by UTC arrival date.
+
+    The date partition lets old rejects expire by folder; each run appends.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(time_col) / 86400).cast("int")).cast("string")
+    staged = rejects.withColumn("arrival_date", day)
+    tasks = rejects.sparkSession.sparkContext.defaultParallelism
+    staged.repartition(tasks, "arrival_date").write.mode("append").partitionBy("arrival_date").parquet(path)
