@@ -40,9 +40,31 @@ def index_readback(spark: SparkSession, warehouse: str) -> DataFrame:
     return documents.stored_documents(tables.metric_docs(spark, warehouse))
 
 
+def load_stored_index(spark: SparkSession, warehouse: str, options: dict[str, str]) -> None:
+    """Copy the stored documents, with their ids and sources, into the index described by ``options``."""
+    stored = tables.metric_docs(spark, warehouse)
+    write_actions(stored.select("doc_id", F.lit("index").alias("op"), "source"), options)
+
+
+def stored_contents(spark: SparkSession, root: str) -> DataFrame:
+    """A folder index read back like the stored table: doc_id plus typed document columns."""
+    return documents.stored_documents(read_folder_index(spark, root))
+
+
 def index_replay_dedup(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Stored documents equal in name, end and statistics collapsed to one, with their copy count."""
-    return documents.replay_sets(index_readback(spark, warehouse))
+    """Collapse replay copies in the index and return the documents left, with their copy counts.
+
+    The stored documents are copied into a fresh folder index, every copy but
+    one of each set is deleted through the bulk writer, and the documents
+    left are read back and matched with the size of their set.
+    """
+    root = work_path(spark, "replay_dedup", fresh=True)
+    options = folder_index_options(root)
+    load_stored_index(spark, warehouse, options)
+    clean_replays(spark, warehouse, options)
+    sets = documents.replay_sets(index_readback(spark, warehouse)).select("doc_id", "copies")
+    left = stored_contents(spark, root).select("doc_id", "name", "timestamp", *documents.STAT_FIELDS)
+    return left.join(sets, "doc_id")
 
 
 def clean_replays(spark: SparkSession, warehouse: str, options: dict[str, str]) -> None:
@@ -79,8 +101,8 @@ def apply_upsert(spark: SparkSession, warehouse: str, options: dict[str, str]) -
     write_actions(index_upsert_actions(spark, warehouse), options)
 
 
-def index_upsert(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The index after writing the live 5-second documents: one row per document, with its origin.
+def upsert_result(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The index an upsert would leave, computed without writing: new documents plus unmatched stored ones.
 
     The new documents are used twice (as rows and as identities to replace),
     so they are computed once and kept with a reliable checkpoint: one row per
@@ -92,6 +114,27 @@ def index_upsert(spark: SparkSession, warehouse: str) -> DataFrame:
     return documents.upsert(stored, new)
 
 
+def index_upsert(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Upsert the live 5-second documents into a copy of the stored index; return what it then holds.
+
+    Stored documents go into a fresh folder index under their own ids; the
+    upsert deletes every stored document whose (name, window end) a new one
+    has and writes the new ones with ids from window size, name and end.
+    The contents are read back; ``origin`` tells the new documents (by id)
+    from the stored ones that were kept.
+    """
+    root = work_path(spark, "upsert", fresh=True)
+    options = folder_index_options(root)
+    load_stored_index(spark, warehouse, options)
+    checkpoint_root(spark)
+    actions = index_upsert_actions(spark, warehouse).checkpoint(eager=True)
+    write_actions(actions, options)
+    new_ids = actions.where(F.col("op") == "index").select("doc_id", F.lit("new").alias("origin"))
+    contents = stored_contents(spark, root).join(new_ids, "doc_id", "left")
+    return contents.select("name", "timestamp", *documents.STAT_FIELDS,
+                           F.coalesce("origin", F.lit("stored")).alias("origin"))
+
+
 def write_window_documents(spark: SparkSession, warehouse: str, options: dict[str, str]) -> None:
     """Send both window jobs' documents to the index with deterministic ids."""
     actions = documents.index_actions(live_documents_with_ids(spark, warehouse), WINDOW_FIELDS).unionByName(
