@@ -94,8 +94,16 @@ def window_first_value(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def index_conform(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Live documents as the index mapping stores them: whole-number statistics, date-typed end."""
-    return conform_to_mapping(stream_window_stats_5s(spark, warehouse))
+    """Live documents as the index mapping stores them: whole-number statistics, date-typed end.
+
+    The index is created with the mapping derived from these columns (name a
+    keyword, the statistics ``long``, the end a ``date``) before use.
+    """
+    from rollstat.sinks.index import create_index, mapping_for
+    conformed = conform_to_mapping(stream_window_stats_5s(spark, warehouse))
+    root = work_path(spark, "conformed_index", fresh=True)
+    create_index({"transport": "folder", "path": root, "index": "metrics"}, mapping_for(conformed.schema))
+    return conformed
 
 
 def json_encode(spark: SparkSession, warehouse: str) -> DataFrame:

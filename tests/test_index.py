@@ -170,3 +170,11 @@ def test_upsert_and_replay_jobs_send_actions(spark, scratch, data_root):
 def live_docs_count(spark, warehouse):
     from rollstat.plans import live
     return live.stream_window_stats_5s(spark, warehouse).count()
+
+
+def test_conformed_schema_gives_the_declared_mapping(spark, data_root):
+    from rollstat.plans import live
+    from rollstat.schemas import INDEX_MAPPING
+    from rollstat.sinks.index import mapping_for
+    conformed = live.index_conform(spark, f"{data_root}/sf0.001")
+    assert mapping_for(conformed.schema) == INDEX_MAPPING
