@@ -153,14 +153,12 @@ def run_incremental_day(spark: SparkSession, warehouse: str, state: str, output:
     h = tables.history(spark, warehouse).where(
         (F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day_))
     stats = rollup.hourly_stats(rollup.flatten_history(h))
-    partials = stats.select(
-        "name", "hour_epoch", "min_value", "max_value",
-        F.col("sum_value").alias("total"), "samples", "row_count",
-        F.lit(f"{int(year):04d}-{int(month):02d}-{int(day_):02d}").alias("landing_day"))
-    (partials.repartition("landing_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("landing_day").parquet(f"{state}/partials"))
-    touched = spark.read.parquet(f"{state}/partials").where(
-        F.col("landing_day") == f"{int(year):04d}-{int(month):02d}-{int(day_):02d}").select("hour_epoch").distinct()
+    label = f"{int(year):04d}-{int(month):02d}-{int(day_):02d}"
+    partials = stats.select("name", "hour_epoch", "min_value", "max_value",
+                            F.col("sum_value").alias("total"), "samples", "row_count")
+    # The day's partials replace its own folder only, so a rerun of the day overwrites its earlier run.
+    partials.coalesce(1).write.mode("overwrite").parquet(f"{state}/partials/landing_day={label}")
+    touched = spark.read.parquet(f"{state}/partials/landing_day={label}").select("hour_epoch").distinct()
     merged = (spark.read.parquet(f"{state}/partials").join(touched, "hour_epoch", "left_semi")
               .groupBy("name", "hour_epoch").agg(
                   F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
