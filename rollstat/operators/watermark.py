@@ -9,8 +9,9 @@ A running maximum over a global order would put every record in one task.
 Instead the records are range-partitioned on the order key into balanced
 slices (the key is unique per record, so even a hot second of arrivals is
 split), each slice's maximum is computed, and an exclusive prefix maximum over
-the few slice maxima is joined back.  Inside a slice a windowed running
-maximum finishes the job.  The slice table has one row per slice, so its
+the few slice maxima is joined back.  Inside a slice, whose rows are sorted
+in place after the range shuffle, a vectorized running maximum finishes the
+job without a second shuffle.  The slice table has one row per slice, so its
 broadcast size is bounded by the slice count chosen here.
 
 Range bounds come from a sample, and a sample of shuffled input can differ
@@ -39,23 +40,53 @@ def _slice_count(df: DataFrame, slices: int | None) -> int:
     return max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES))
 
 
+def _earlier_max_in_partition(batches):
+    """Per row of a sorted partition: the largest ``_t`` of the rows before it (null for the first)."""
+    import numpy as np
+    import pandas as pd
+    from pyspark import TaskContext
+
+    slice_id = TaskContext.get().partitionId()
+    best = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        t = pdf["_t"].to_numpy(dtype="int64")
+        running = np.maximum.accumulate(t if best is None else np.maximum(t, best))
+        before = pd.array(np.empty(len(t), dtype="int64"), dtype="Int64")
+        before[1:] = running[:-1]
+        before[0] = pd.NA if best is None else best
+        best = int(running[-1])
+        yield pdf.assign(_within=before, _slice=slice_id)
+
+
 def with_watermark(records: DataFrame, time_col: str = "event_time",
                    order: Sequence[str] = DEFAULT_ORDER, slices: int | None = None) -> DataFrame:
-    """Add ``watermark_us``: largest ``time_col`` (epoch micros) of all records earlier in ``order``."""
+    """Add ``watermark_us``: largest ``time_col`` (epoch micros) of all records earlier in ``order``.
+
+    The range partitions are the slices: each is sorted and scanned once with
+    a vectorized running maximum (carried across Arrow batches), so the
+    records cross a single shuffle, the range partitioning itself.
+    """
+    from pyspark.sql import types as T
+
+    from rollstat.session import ship_package
+    spark = records.sparkSession
     n = _slice_count(records, slices)
-    checkpoint_root(records.sparkSession)
-    ranged = (records.withColumn("_t", F.unix_micros(time_col))
-              .repartitionByRange(n, *order)
-              .withColumn("_slice", F.spark_partition_id())
+    checkpoint_root(spark)
+    ship_package(spark)
+    timed = records.withColumn("_t", F.unix_micros(time_col))
+    out = T.StructType(list(timed.schema.fields) + [T.StructField("_within", T.LongType()),
+                                                    T.StructField("_slice", T.IntegerType())])
+    ranged = (timed.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .mapInPandas(_earlier_max_in_partition, out)
               .checkpoint(eager=True))
     slice_max = ranged.groupBy("_slice").agg(F.max("_t").alias("_slice_max"))
     earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     prefix = slice_max.select("_slice", F.max("_slice_max").over(earlier_slices).alias("_before"))
-    earlier_rows = (Window.partitionBy("_slice").orderBy(*order)
-                    .rowsBetween(Window.unboundedPreceding, -1))
     joined = ranged.join(F.broadcast(prefix), "_slice")
-    return (joined.withColumn("watermark_us", F.greatest(F.col("_before"), F.max("_t").over(earlier_rows)))
-            .drop("_slice", "_before", "_t"))
+    return (joined.withColumn("watermark_us", F.greatest(F.col("_before"), F.col("_within")))
+            .drop("_slice", "_before", "_t", "_within"))
 
 
 def mark_late(records: DataFrame, seconds: int, time_col: str = "event_time",
