@@ -49,3 +49,13 @@ def test_work_paths_live_under_the_checkpoint_folder(spark):
     first, second = work_path(spark, "job", fresh=True), work_path(spark, "job", fresh=True)
     assert first != second
     assert first.replace("file:", "").startswith(root.replace("file:", ""))
+
+
+def test_spread_only_narrow_scans(spark):
+    from rollstat.sources.tables import spread
+    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread_out = spread(narrow)
+    assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread_out.count() == 1000
