@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollstat.llm import byte_bpe
+from rollstat.llm import byte_bpe, language_id, packing, token_counts
 from rollstat.llm.common import read_named
 
 
@@ -30,3 +30,26 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens and words of every document under a unigram vocabulary, to budget training runs."""
+    return token_counts.count_tokens(read_named(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document piece in training sequences of 1024 tokens; each document ends with id 2."""
+    pieces = packing.token_pieces(read_named(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled documents.
+
+    ``held_out`` marks the quarter that taught nothing, on which accuracy can be measured.
+    """
+    documents = read_named(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    profiles = language_id.fit_profiles(documents.where(~held_out))
+    return language_id.identify_languages(documents, profiles).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
