@@ -88,8 +88,8 @@ class SequencePlan:
     lengths, not the number of pieces.
     """
 
-    def __init__(self, histogram: dict[int, int], capacity: int, groups: int = GROUPS) -> None:
-        self.capacity = capacity
+    def __init__(self, histogram: dict[int, int], capacity: int, groups: int = GROUPS, fullest: bool = True) -> None:
+        self.capacity, self.fullest = capacity, fullest
         self.by_space: dict[int, list] = defaultdict(list)  # free tokens -> [(fill, copies)]
         large = {size: n for size, n in histogram.items() if size > capacity // LARGE_SHARE}
         self._place_large(large, groups)
@@ -128,9 +128,21 @@ class SequencePlan:
             self._substitute([members[size] for size in pattern.elements()], copies)
 
     def _configuration(self, counts: dict[int, int]) -> list[int]:
-        """The longest length left, and the fewest others that fill the sequence best."""
+        """The longest length left, and others to go with it.
+
+        These are either the fewest that fill the sequence best, or again and
+        again the longest that fits.
+        """
         longest = max(counts)
         space = self.capacity - longest
+        if not self.fullest:
+            chosen, left = [], Counter(counts)
+            space = self.capacity
+            while fitting := [size for size, n in left.items() if n and size <= space]:
+                chosen.append(max(fitting))
+                left[chosen[-1]] -= 1
+                space -= chosen[-1]
+            return chosen
         sizes = np.array([size for size in counts if size <= space], dtype=np.int64)
         sums = [np.zeros(space + 1, dtype=bool)]
         sums[0][0] = True
@@ -187,6 +199,9 @@ class SequencePlan:
             if fill:
                 self._add(fill, copies - full)
 
+    def n_sequences(self) -> int:
+        return sum(copies for bins in self.by_space.values() for _, copies in bins)
+
     def places(self) -> pd.DataFrame:
         """Where the pieces of each length go, by their rank among pieces of that length.
 
@@ -206,6 +221,13 @@ class SequencePlan:
             .sort_values(["length", "first"], ignore_index=True)
 
 
+def best_plan(histogram: dict[int, int], capacity: int) -> SequencePlan:
+    """The plan with the fewest sequences, over both ways to build configurations and several numbers of groups."""
+    plans = (SequencePlan(histogram, capacity, groups, fullest)
+             for groups in (GROUPS, 8 * GROUPS, 64 * GROUPS) for fullest in (True, False))
+    return min(plans, key=SequencePlan.n_sequences)
+
+
 def pack(pieces: DataFrame, capacity: int = 1024, length_column: str = "length") -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every piece, in as few sequences as the plan finds.
 
@@ -223,7 +245,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, length_column: str = "length")
     fits = F.col("length").between(1, capacity)
     counts = rows.where(fits).groupBy("slice", "length").agg(F.count("*").alias("n"))
     histogram = {row.length: row.n for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    places = SequencePlan(histogram, capacity).places()
+    places = best_plan(histogram, capacity).places()
     length, first, times, sequence, offset = (places[name].to_numpy(np.int64) for name in places.columns)
     keys = length << 48 | first
 
