@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollstat.llm import byte_bpe, language_id, packing, token_counts
+from rollstat.llm import byte_bpe, language_id, neighbours, packing, token_counts
 from rollstat.llm.common import read_named
 
 
@@ -53,3 +53,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     profiles = language_id.fit_profiles(documents.where(~held_out))
     return language_id.identify_languages(documents, profiles).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, to judge how well the embedding space groups."""
+    return neighbours.nearest_vectors(read_named(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
