@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollstat.llm import byte_bpe, language_id, neighbours, packing, token_counts
+from rollstat.llm import byte_bpe, language_id, near_duplicates, neighbours, packing, token_counts
 from rollstat.llm.common import read_named
 
 
@@ -58,3 +58,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, to judge how well the embedding space groups."""
     return neighbours.nearest_vectors(read_named(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles, and which one of each to keep."""
+    return near_duplicates.near_duplicates(read_named(spark, folder, "documents"), width=4)
