@@ -20,18 +20,22 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(32)
 
 
+def _powers_of(base: int, size: int) -> np.ndarray:
+    factors = np.full(size, base, dtype=np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors)
+
+
 class _Powers:
     """Powers of the hash base and of its inverse, modulo 2**64, as far as needed so far."""
 
     def __init__(self) -> None:
-        self.up = self.down = np.ones(1, dtype=np.uint64)
+        self.up = self.down = _powers_of(1, 1)
 
     def reach(self, n: int) -> None:
         if len(self.up) < n:
             size = max(n, 2 * len(self.up))
-            self.up = np.cumprod(np.concatenate(([1], np.full(size - 1, BASE, dtype=np.uint64))), dtype=np.uint64)
-            self.down = np.cumprod(np.concatenate(([1], np.full(size - 1, BASE_INVERSE, dtype=np.uint64))),
-                                   dtype=np.uint64)
+            self.up, self.down = _powers_of(BASE, size), _powers_of(BASE_INVERSE, size)
 
 
 _powers = _Powers()
