@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollstat.llm import byte_bpe, language_id, near_duplicates, neighbours, packing, token_counts
+from rollstat.llm import byte_bpe, language_id, near_duplicates, neighbours, packing, repeats, token_counts
 from rollstat.llm.common import read_named
 
 
@@ -63,3 +63,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles, and which one of each to keep."""
     return near_duplicates.near_duplicates(read_named(spark, folder, "documents"), width=4)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that came earlier in the corpus."""
+    cut = repeats.without_repeats(read_named(spark, folder, "documents"), length=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -1,4 +1,4 @@
-"""Sets of word shingles as 64-bit hashes."""
+"""64-bit hashes of ranges of text, and sets of word shingles."""
 
 from __future__ import annotations
 
@@ -41,12 +41,21 @@ class _Powers:
 _powers = _Powers()
 
 
+class RangeHashes:
+    """Hashes of any ranges of a sequence of 64-bit symbols, from running sums of a polynomial modulo 2**64."""
+
+    def __init__(self, symbols: np.ndarray) -> None:
+        _powers.reach(len(symbols) + 1)
+        self.sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(symbols * _powers.up[:len(symbols)])))
+
+    def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        """Equal ranges have equal hashes, wherever they start."""
+        return mixed((self.sums[ends] - self.sums[starts]) * _powers.down[:len(self.sums)][starts])
+
+
 def _block_words(data: np.ndarray) -> np.ndarray:
     edges = np.flatnonzero(np.diff(np.concatenate(([True], IS_SPACE[data], [True]))))
-    starts, ends = edges[::2], edges[1::2]
-    _powers.reach(len(data) + 1)
-    sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(LOWER[data] * _powers.up[:len(data)])))
-    return mixed((sums[ends] - sums[starts]) * _powers.down[starts])
+    return RangeHashes(LOWER[data]).of(edges[::2], edges[1::2])
 
 
 def word_hashes(text: str) -> np.ndarray:
