@@ -37,12 +37,17 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.count_tokens(read_named(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+def pack_texts(documents: DataFrame) -> DataFrame:
     """The place of every document piece in training sequences of 1024 tokens; each document ends with id 2."""
-    pieces = packing.token_pieces(read_named(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    pieces = packing.token_pieces(documents, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")))
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in as few training sequences as the packing finds."""
+    return pack_texts(read_named(spark, folder, "documents"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from three quarters of the labelled documents.
 
