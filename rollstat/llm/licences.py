@@ -20,7 +20,7 @@ NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, version 2.0."),
 ]
-LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)(\.[a-z]+)?$"
+LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)([.-][^/]*)?$"
 NOT_A_TERM = "[^a-z0-9]+"
 LEAST_COSINE = 0.7
 
