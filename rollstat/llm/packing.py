@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 from collections import Counter, defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -14,27 +14,65 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rollstat.llm.common import python_ready, stored
-from rollstat.llm.words import WordCache, spaced_words
+from rollstat.llm.words import spaced_words
 
 LARGE_SHARE = 8   # lengths over 1/8 of a sequence are planned, shorter ones fill the gaps
+KNOWN_WORDS = 1_000_000
+TOGETHER_CHARS = 1_000_000
 GROUPS = 512      # groups of equally many large pieces; a group counts as its longest length
 
 
 class ByteBpe:
-    """Token ids of texts by the tokenizers library, remembered by word."""
+    """Token ids of texts by the tokenizers library, remembered by word.
+
+    Words that are new are encoded together, one per line of a text whose lines
+    end in BREAK.  BREAK is white space before a space, so it is always a token
+    of its own.
+    """
+
+    BREAK = "\x0b"
 
     def __init__(self, vocabulary_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(vocabulary_file)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.later_words = WordCache(lambda word: self.encode(" " + word))
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def ids(self, text: str | None) -> bytes:
-        """Ids of the whole text, little-endian unsigned 32-bit."""
-        first, *rest = spaced_words(text or "")
-        return self.encode(first) + b"".join(map(self.later_words.__getitem__, rest))
+        self.known: dict[str, bytes] = {}
+        self.break_id = int(self.encode(self.BREAK)[0])
+
+    def encode(self, text: str) -> np.ndarray:
+        encoded, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, dtype="<u4")
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of words that follow a space; forget all others when there are too many."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = words.difference(self.known)
+        odd = {word for word in new if self.BREAK in word or word[-1:].isspace()}
+        for word in odd:
+            self.known[word] = self.encode(" " + word).tobytes()
+        if plain := list(new - odd):
+            ids = self.encode("".join(f" {word}{self.BREAK}" for word in plain))
+            ends, packed, start = np.flatnonzero(ids == self.break_id).tolist(), ids.tobytes(), 0
+            for word, end in zip(plain, ends, strict=True):
+                self.known[word] = packed[4 * start:4 * end]
+                start = end + 1
+
+    def ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each whole text, little-endian unsigned 32-bit."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(spaced_words(text or ""))
+            size += len(text or "")
+            if size > TOGETHER_CHARS:
+                yield from self._joined(waiting)
+                waiting, size = [], 0
+        yield from self._joined(waiting)
+
+    def _joined(self, texts: list[list[str]]) -> Iterator[bytes]:
+        firsts = [words.pop(0) for words in texts]
+        self._learn(set().union(*texts))
+        for first, later in zip(firsts, texts, strict=True):
+            yield self.encode(first).tobytes() + b"".join(map(self.known.__getitem__, later))
 
 
 @functools.lru_cache(maxsize=2)
@@ -62,8 +100,8 @@ def token_pieces(documents: DataFrame, vocabulary_file: str, end_id: int, capaci
         tokenizer = load_tokenizer(vocabulary_file)
         for batch in batches:
             source, piece, start, length, ids = [], [], [], [], []
-            for row, text in enumerate(batch.column(1)):
-                packed = tokenizer.ids(text.as_py()) + end
+            for row, packed in enumerate(tokenizer.ids(text.as_py() for text in batch.column(1))):
+                packed += end
                 for number, (begin, size) in enumerate(piece_bounds(len(packed) // 4, capacity)):
                     source.append(row)
                     piece.append(number)

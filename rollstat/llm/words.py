@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
+import sys
 from collections.abc import Callable
 
 from rollstat.llm.byte_bpe import SAFE_CUT
 
-WIDE_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
+OTHER_SPACES = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace() and c not in " \n"]
 
 
 def spaced_words(text: str) -> list[str]:
@@ -16,7 +16,9 @@ def spaced_words(text: str) -> list[str]:
     Runs of white space stay inside the words, so a tokenizer that starts a new
     token at such a space gives the same tokens for the parts as for the whole.
     """
-    return SAFE_CUT.split(text) if WIDE_SPACE.search(text) else text.split(" ")
+    plain = text.strip(" \n") == text and not any(
+        spaces in text for spaces in ("  ", " \n", "\n ", *OTHER_SPACES))
+    return text.split(" ") if plain else SAFE_CUT.split(text)
 
 
 class WordCache(dict):
