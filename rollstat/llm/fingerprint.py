@@ -37,7 +37,7 @@ def fingerprint_text(text: str | None) -> str:
 
 def unpack(fingerprints: pd.Series) -> np.ndarray:
     """One row per fingerprint: the length digit, then the bucket codes."""
-    packed = np.frombuffer(bytes.fromhex("".join(fingerprints)), dtype=np.uint8).reshape(len(fingerprints), -1)
+    packed = np.frombuffer(bytes.fromhex("".join(fingerprints)), dtype=np.uint8).reshape(-1, 1 + BUCKETS // 4)
     codes = packed[:, 1:, None] >> np.array([6, 4, 2, 0], dtype=np.uint8) & 3
     return np.hstack([packed[:, :1], codes.reshape(len(packed), BUCKETS)]).astype(np.int16)
 
