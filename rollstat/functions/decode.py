@@ -30,6 +30,11 @@ NON_FINITE_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)$"
 # Epoch numbers below this are seconds; larger ones are milliseconds.
 SECONDS_LIMIT = 100_000_000_000
 
+# A full ISO-8601 date and time, and how one ends that names its offset; others are UTC.
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?([Zz]|[+-]\d{2}(:?\d{2})?)?$"
+NO_SECONDS = r"([Tt ]\d{2}:\d{2})(?!:)"
+OFFSET_PATTERN = r"([Zz]|:\d{2}.*[+-]\d{2}(:?\d{2})?)$"
+
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 def _is_numeric(kind: Column) -> Column:
@@ -43,6 +48,11 @@ def _epoch_to_timestamp(number: Column) -> Column:
     return F.timestamp_micros(F.floor(micros).try_cast("bigint"))
 
 
+def _as_value(text: Column) -> Column:
+    """The object ``{"v": text}``, null when the text is not fit to be a value."""
+    return F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+
+
 def decode_metrics(df: DataFrame, text_col: str) -> DataFrame:
     """Add decoded metric columns to ``df``.
 
@@ -62,14 +72,16 @@ def decode_metrics(df: DataFrame, text_col: str) -> DataFrame:
     # The text is parsed once, wrapped in an array: the parser stops after the
     # first complete value, so "{...} x" or "{...}{...}" make the array invalid
     # and "{...},{...}" gives it a second element.  One object means exactly one
-    # element that is an object.
+    # element that is an object.  Only a text with a brace before a bracket could
+    # close the array itself; it must also be complete as the value of a key.
     wrapped = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
     staged = df.withColumn("_arr", wrapped)
     staged = staged.withColumns({
         "_obj": F.try_variant_get("_arr", "$[0]", "map<string,variant>"),
         "_extra": F.try_variant_get("_arr", "$[1]", "variant").isNotNull(),
     })
-    complete = obj.isNotNull() & ~F.col("_extra")
+    closes_array = trimmed.rlike(r"\}\s*\]")
+    complete = obj.isNotNull() & ~F.col("_extra") & (~closes_array | _as_value(trimmed).isNotNull())
     unknown = F.size(F.array_except(F.map_keys(obj), F.array(*[F.lit(k) for k in RECORD_KEYS]))) > 0
     staged = staged.withColumns({
         "_complete": F.coalesce(complete, F.lit(False)),
@@ -97,8 +109,8 @@ def decode_metrics(df: DataFrame, text_col: str) -> DataFrame:
         "_ts_exact": F.when(_is_numeric(F.col("_ts_kind")), F.try_variant_get("_ts_v", "$", "decimal(38,6)"))
                       .when(ts_is_str & F.col("_ts_text").rlike(NUMBER_PATTERN),
                             F.col("_ts_text").try_cast("decimal(38,6)")),
-        "_ts_iso": F.when(ts_is_str & ~F.col("_ts_text").rlike(NUMBER_PATTERN),
-                          F.col("_ts_text").try_cast("timestamp")),
+        "_ts_iso": F.when(ts_is_str & F.col("_ts_text").rlike(INSTANT_PATTERN), F.concat(
+            F.regexp_replace("_ts_text", NO_SECONDS, "$1:00"), F.when(F.col("_ts_text").rlike(OFFSET_PATTERN), "").otherwise("Z")).try_cast("timestamp")),
     })
     value = F.col("usage_average")
     finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
@@ -125,8 +137,14 @@ def decode_metrics(df: DataFrame, text_col: str) -> DataFrame:
 
 
 def parse_generic(text: Column) -> Column:
-    """Schemaless decode: the text as a variant value, null when it is not valid JSON."""
-    return F.try_parse_json(F.trim(text, F.lit(JSON_SPACE)))
+    """Schemaless decode: the text as a variant value, null when it is not one complete JSON value.
+
+    The parser stops after the first value, so the text must fit both in an
+    array and in an object: nothing can follow a value in both.
+    """
+    trimmed = F.trim(text, F.lit(JSON_SPACE))
+    in_array = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
+    return F.when(in_array.isNotNull() & _as_value(trimmed).isNotNull(), F.try_parse_json(trimmed))
 
 
 def measurement(fields: Column, key: str = "usage_average") -> Column:

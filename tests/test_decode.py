@@ -117,9 +117,10 @@ def test_generic_decode_and_measurement_lookup(spark):
     from pyspark.sql import functions as F
 
     from rollstat.functions.decode import measurement, parse_generic
-    df = spark.createDataFrame([(' {"a": 1} ',), ("{cut",)], "data string")
+    texts = [' {"a": 1} ', "{cut", '{"a":1} x', '{"a":1}] x', '{"a":1},[1', '1,"b":2', '1} x', '[{"a":[{}]}]']
+    df = spark.createDataFrame([(text,) for text in texts], "data string")
     got = [r[0] for r in df.select(F.to_json(parse_generic(F.col("data")))).collect()]
-    assert got == ['{"a":1}', None]
+    assert got == ['{"a":1}', *[None] * 6, '[{"a":[{}]}]']
     m = spark.createDataFrame([({"usage_average": 2.5},), ({},)], "fields map<string,double>")
     assert [r[0] for r in m.select(measurement(F.col("fields"))).collect()] == [2.5, None]
 
@@ -135,3 +136,26 @@ def test_catalog_table_reads_declared_columns(spark, data_root):
 def F_lit():
     from pyspark.sql import functions as F
     return F.lit(1)
+
+
+def test_text_after_the_object_is_malformed(spark):
+    good = '{"name":"a}]","fields":{"usage_average":1}}'
+    texts = [good, good + "] x", good + "],[1", good + "]", good + "} x", good + "," + good, f"[{good}]"]
+    raw = spark.createDataFrame([(i, "s", None, text) for i, text in enumerate(texts)],
+                                "seq long, shard_id string, arrival_time timestamp, data string")
+    assert [r.seq for r in records.accepted_stream_records(raw, ("name",)).collect()] == [0]
+
+
+def test_only_full_date_times_are_event_times(spark):
+    texts = {"2024-05-06T01:02:03Z": 1714957323, "2024-05-06 01:02:03": 1714957323, "2024-05-06T03:02:03.5+02:00": 1714957323,
+             "2024-05-06T01:02": 1714957320, "12:30": None, "2024-05": None, "2024-05-06": None, "soon": None}
+    raw = spark.createDataFrame(
+        [(i, "s", None, '{"name":"a","fields":{"usage_average":1},"timestamp":"%s"}' % text) for i, text in enumerate(texts)],
+        "seq long, shard_id string, arrival_time timestamp, data string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        rows = records.accepted_stream_records(raw, ("event_time",)).selectExpr("seq", "unix_seconds(event_time) AS at").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r["at"] for r in sorted(rows)] == list(texts.values())
