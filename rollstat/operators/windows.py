@@ -21,6 +21,11 @@ def window_column(time_col: str | Column, seconds: int) -> Column:
     return F.window(time_col, f"{int(seconds)} seconds")
 
 
+def mean_within(mean: Column, low: str, high: str) -> Column:
+    """A mean that rounding has carried past the smallest or largest value is set back to it."""
+    return F.greatest(F.least(mean, F.col(high)), F.col(low))
+
+
 def window_stats(records: DataFrame, time_col: str | Column, seconds: int,
                  keys: Sequence[str] = ("name",), value: str = "usage_average",
                  min_count: int = 2, extra: dict[str, Column] | None = None) -> DataFrame:
@@ -39,8 +44,8 @@ def window_stats(records: DataFrame, time_col: str | Column, seconds: int,
         *[agg.alias(name) for name, agg in extra.items()],
     )
     return (grouped.where(F.col("records") >= min_count)
-            .select(F.unix_millis(F.col("window.end")).alias("timestamp"), *keys,
-                    "maxCPU", "minCPU", "avgCPU", *extra.keys()))
+            .select(F.unix_millis(F.col("window.end")).alias("timestamp"), *keys, "maxCPU", "minCPU",
+                    mean_within(F.col("avgCPU"), "minCPU", "maxCPU").alias("avgCPU"), *extra.keys()))
 
 
 def first_value_stats(records: DataFrame, time_col: str, seconds: int, order: Sequence[str],

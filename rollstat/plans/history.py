@@ -41,7 +41,7 @@ def run_hourly_rollup(spark: SparkSession, warehouse: str, output: str,
     """
     flat, obs = observed_history(spark, warehouse)
     result = rollup.formatted_rollup(rollup.hourly_stats(flat, keys), keys)
-    write_partitioned_json(result, output)
+    write_partitioned_json(result, output, spread_by=[key for key in keys if key != "name"])
     return dict(obs.get)
 
 
@@ -109,15 +109,10 @@ def backfill_documents(history: DataFrame, seconds: int = 5) -> DataFrame:
     return windows.window_stats(timed, "event_time", seconds)
 
 
-def history_window_backfill(spark: SparkSession, warehouse: str) -> DataFrame:
-    """5-second event-time window documents rebuilt from the history table."""
-    return backfill_documents(tables.history(spark, warehouse))
-
-
-def archive_history(spark: SparkSession, warehouse: str, archive: str, max_rows_per_file: int = 5_000_000) -> None:
+def archive_history(spark: SparkSession, warehouse: str, archive: str) -> None:
     """Append the flattened, unaggregated history rows to a Parquet archive by landing partition."""
     flat = rollup.flatten_history(tables.history(spark, warehouse))
-    append_partitioned_parquet(flat, archive, max_rows_per_file=max_rows_per_file)
+    append_partitioned_parquet(flat, archive)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
@@ -157,7 +152,7 @@ def run_incremental_day(spark: SparkSession, warehouse: str, state: str, output:
     partials = stats.select("name", "hour_epoch", "min_value", "max_value",
                             F.col("sum_value").alias("total"), "samples", "row_count")
     # The day's partials replace its own folder only, so a rerun of the day overwrites its earlier run.
-    partials.coalesce(1).write.mode("overwrite").parquet(f"{state}/partials/landing_day={label}")
+    partials.write.mode("overwrite").parquet(f"{state}/partials/landing_day={label}")
     touched = spark.read.parquet(f"{state}/partials/landing_day={label}").select("hour_epoch").distinct()
     merged = (spark.read.parquet(f"{state}/partials").join(touched, "hour_epoch", "left_semi")
               .groupBy("name", "hour_epoch").agg(

@@ -89,10 +89,16 @@ def socket_documents_with_ids(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def index_upsert_actions(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Delete actions for superseded stored documents, then index actions for the new ones."""
+    """Delete actions for superseded stored documents and index actions for the new ones.
+
+    A stored document whose id is written anew is overwritten, not deleted:
+    actions on one id have no order.  The new documents are computed once.
+    """
+    checkpoint_root(spark)
     stored = index_readback(spark, warehouse)
-    new = live_documents_with_ids(spark, warehouse)
-    deletes = documents.delete_actions(documents.superseded(stored, new))
+    new = live_documents_with_ids(spark, warehouse).checkpoint(eager=True)
+    replaced = documents.superseded(stored, new).join(new.select("doc_id"), "doc_id", "left_anti")
+    deletes = documents.delete_actions(replaced)
     return deletes.unionByName(documents.index_actions(new, WINDOW_FIELDS))
 
 
@@ -101,19 +107,6 @@ def apply_upsert(spark: SparkSession, warehouse: str, options: dict[str, str]) -
     write_actions(index_upsert_actions(spark, warehouse), options)
 
 
-def upsert_result(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The index an upsert would leave, computed without writing: new documents plus unmatched stored ones.
-
-    The new documents are used twice (as rows and as identities to replace),
-    so they are computed once and kept with a reliable checkpoint: one row per
-    name and window, far fewer than the records they come from.
-    """
-    checkpoint_root(spark)
-    stored = index_readback(spark, warehouse)
-    new = live.live_documents(tables.stream_records(spark, warehouse)).checkpoint(eager=True)
-    return documents.upsert(stored, new)
-
-
 def index_upsert(spark: SparkSession, warehouse: str) -> DataFrame:
     """Upsert the live 5-second documents into a copy of the stored index; return what it then holds.
 
@@ -126,7 +119,6 @@ def index_upsert(spark: SparkSession, warehouse: str) -> DataFrame:
     root = work_path(spark, "upsert", fresh=True)
     options = folder_index_options(root)
     load_stored_index(spark, warehouse, options)
-    checkpoint_root(spark)
     actions = index_upsert_actions(spark, warehouse).checkpoint(eager=True)
     write_actions(actions, options)
     new_ids = actions.where(F.col("op") == "index").select("doc_id", F.lit("new").alias("origin"))

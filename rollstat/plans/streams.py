@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from rollstat.operators.rollup import PARTITION_COLUMNS
+from rollstat.plans.index import folder_index_options
 from rollstat.schemas import TAG_NAMES
 from rollstat.session import work_path
 from rollstat.sinks import versioned
@@ -32,8 +33,34 @@ def stream_hourly_rollup(spark: SparkSession, warehouse: str) -> DataFrame:
     root = work_path(spark, "stream_hourly_rollup", fresh=True)
     jobs.run_until_idle(jobs.hourly_rollup_job(tables.stream_table(spark, warehouse, "stream_records"), root,
                                                available_now=True))
-    latest = versioned.read_latest(spark, f"{root}/hourly", jobs.HOURLY_KEYS)
-    return latest.select("name", "hour_start", "min_value", "max_value", "avg_value", "records")
+    return jobs.read_hourly(spark, f"{root}/hourly")
+
+
+def stream_window_stats_5s(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Run the live job over the stream, with quarantine, counters and index, and read its documents."""
+    return _run_live(spark, warehouse, ("name",))
+
+
+def stream_window_stats_by_cluster(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Run the live job with the cluster tag in the key and read its documents."""
+    return _run_live(spark, warehouse, ("name", "clustername"))
+
+
+def _run_live(spark: SparkSession, warehouse: str, keys: tuple[str, ...]) -> DataFrame:
+    root = work_path(spark, "live_windows", fresh=True)
+    raw = tables.stream_table(spark, warehouse, "stream_records")
+    jobs.run_until_idle(jobs.live_window_job(raw, root, keys=keys, index_options=folder_index_options(f"{root}/index"),
+                                             available_now=True))
+    return versioned.read_latest(spark, f"{root}/documents", ("timestamp", *keys))
+
+
+def socket_window_stats_10s(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Run the socket job over the line feed, with quarantine, counters and index, and read its documents."""
+    root = work_path(spark, "socket_windows", fresh=True)
+    lines = tables.stream_table(spark, warehouse, "socket_lines")
+    jobs.run_until_idle(jobs.socket_window_job(lines, root, index_options=folder_index_options(f"{root}/index"),
+                                               available_now=True))
+    return versioned.read_latest(spark, f"{root}/documents", ("timestamp", "name"))
 
 
 def stream_archive_parquet(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -44,8 +71,7 @@ def stream_archive_parquet(spark: SparkSession, warehouse: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{root}/archive").select(*ARCHIVE_SCHEMA.fieldNames())
 
 
-def processing_time_live_windows(spark: SparkSession, warehouse: str, window_seconds: int = 5,
-                                 timeout: float = 120.0) -> DataFrame:
+def processing_time_live_windows(spark: SparkSession, warehouse: str, window_seconds: int = 5) -> DataFrame:
     """Run the wall-clock job over the stream until its windows have closed; read what it emitted.
 
     Records are stamped with the time they are processed, so the rows depend
@@ -57,7 +83,7 @@ def processing_time_live_windows(spark: SparkSession, warehouse: str, window_sec
     raw = tables.stream_table(spark, warehouse, "stream_records")
     query = jobs.wall_clock_window_job(raw, f"{root}/documents", f"{root}/_checkpoint", window_seconds)
     try:
-        _wait_for_closed_windows(query, window_seconds, timeout)
+        _wait_for_closed_windows(query, window_seconds)
     finally:
         query.stop()
     schema = "timestamp long, name string, maxCPU double, minCPU double, avgCPU double, records long"
@@ -69,7 +95,7 @@ def _file_rows(progress: dict) -> int:
                if str(s.get("description", "")).startswith("FileStreamSource"))
 
 
-def _wait_for_closed_windows(query, window_seconds: int, timeout: float) -> None:
+def _wait_for_closed_windows(query, window_seconds: int) -> None:
     """Poll progress until the stored input is processed and the windows it fell into are emitted.
 
     The stream never ends (the heartbeat keeps ticking), so completion is
@@ -77,9 +103,8 @@ def _wait_for_closed_windows(query, window_seconds: int, timeout: float) -> None
     latest processing time of any record; once the watermark is a window past
     it and one more batch has committed, every such window has been written.
     """
-    deadline = time.monotonic() + timeout
     last_data_at, seen_idle_after_data, closing_batch = None, False, None
-    while time.monotonic() < deadline:
+    while True:
         if query.exception():
             raise query.exception()
         for p in query.recentProgress:
@@ -96,7 +121,6 @@ def _wait_for_closed_windows(query, window_seconds: int, timeout: float) -> None
             elif progress.get("batchId", 0) > closing_batch:
                 return
         time.sleep(0.5)
-    raise TimeoutError(f"windows did not close within {timeout} s")
 
 
 def _epoch(iso: str) -> float:

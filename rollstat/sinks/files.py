@@ -1,7 +1,7 @@
 """Partitioned file outputs.
 
-Rollups are small (names x hours), so they are shuffled once by the partition
-columns and each output partition is written by one task as one file.  Reruns
+Rows are shuffled once by the partition columns, so each output partition is
+one file; large partitions can be spread over more.  Reruns
 use dynamic partition overwrite: only the partitions present in the new
 result are replaced, so a rerun never adds copies.
 """
@@ -10,29 +10,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PARTITION_COLUMNS = ("year", "month", "day", "hour")
-BROADCAST_PARTITION_LIMIT = 100_000
 
 
-def _one_task_per_partition(df: DataFrame, partition_cols: Sequence[str], files_per_partition: int) -> DataFrame:
-    """Shuffle so each output partition is written by ``files_per_partition`` tasks."""
-    # An explicit task count keeps adaptive execution from coalescing a small
-    # result into one task that would then write every partition alone.
-    tasks = df.sparkSession.sparkContext.defaultParallelism
-    if files_per_partition <= 1:
-        return df.repartition(tasks, *partition_cols)
-    # A salt spreads a large partition over several writer tasks (and files).
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
-    return df.repartition(tasks * files_per_partition, *partition_cols, salt)
+def _by_partition(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
+    """Shuffle rows with equal ``columns`` to one task.
+
+    The explicit task count keeps adaptive execution from coalescing a small
+    result into one task that would then write every partition alone.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *columns)
 
 
 def write_partitioned_json(df: DataFrame, path: str, partition_cols: Sequence[str] = PARTITION_COLUMNS,
-                           replace_partitions: bool = True) -> None:
-    """Write JSON partitioned by ``partition_cols``; replace only the partitions written."""
-    writer = _one_task_per_partition(df, partition_cols, 1).write.partitionBy(*partition_cols)
+                           replace_partitions: bool = True, spread_by: Sequence[str] = ()) -> None:
+    """Write JSON partitioned by ``partition_cols``; replace only the partitions written.
+
+    Each partition is one file, or, with ``spread_by``, as many as tasks share its rows by those columns.
+    """
+    writer = _by_partition(df, [*partition_cols, *spread_by]).write.partitionBy(*partition_cols)
     if replace_partitions:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -41,36 +40,18 @@ def write_partitioned_json(df: DataFrame, path: str, partition_cols: Sequence[st
 
 
 def append_partitioned_parquet(df: DataFrame, path: str, partition_cols: Sequence[str] = PARTITION_COLUMNS,
-                               max_rows_per_file: int = 5_000_000) -> None:
-    """Append Parquet partitioned by ``partition_cols``: one file per partition and write, split when large.
-
-    A cheap count over the partition columns (one row per output partition,
-    so its size is bounded by the number of partitions) gives each partition
-    ``ceil(rows / max_rows_per_file)`` files.  Ordinary partitions get one
-    file from one task; a hot partition holding a large share of all rows is
-    salted over several tasks instead of being written by one.
-    """
-    cols = list(partition_cols)
-    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows")).select(
-        *cols, F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(int(max_rows_per_file)))).alias("_files"))
-    parts, widest, files = counts.agg(F.count(F.lit(1)), F.max("_files"), F.sum("_files")).first()
-    tasks = df.sparkSession.sparkContext.defaultParallelism
-    if not widest or widest <= 1:
-        shuffled = df.repartition(tasks, *cols)
-    else:
-        # The count table has one row per output partition; broadcast it only when that is checked small.
-        sized = df.join(F.broadcast(counts), cols) if parts <= BROADCAST_PARTITION_LIMIT else df.join(counts, cols)
-        salt = F.pmod(F.xxhash64(*df.columns), F.col("_files"))
-        shuffled = sized.repartition(max(tasks, int(files)), *cols, salt).drop("_files")
-    shuffled.write.mode("append").partitionBy(*cols).parquet(path)
+                               files_per_partition: int = 1) -> None:
+    """Append Parquet partitioned by ``partition_cols``, at most ``files_per_partition`` files per partition and write."""
+    salt = [F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))] if files_per_partition > 1 else []
+    _by_partition(df, [*partition_cols, *salt]).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
 def append_quarantine(rejects: DataFrame, path: str, time_col: str = "arrival_time") -> None:
     """Append rejected records with their reason to a quarantine table partitioned by UTC arrival date.
 
-    The date partition lets old rejects expire by folder; each run appends.
+    The date partition lets old rejects expire by folder; each run appends.  A
+    day's rejects are written by several tasks, split by a hash of the row.
     """
     day = F.date_from_unix_date(F.floor(F.unix_seconds(time_col) / 86400).cast("int")).cast("string")
-    staged = rejects.withColumn("arrival_date", day)
-    tasks = rejects.sparkSession.sparkContext.defaultParallelism
-    staged.repartition(tasks, "arrival_date").write.mode("append").partitionBy("arrival_date").parquet(path)
+    files = rejects.sparkSession.sparkContext.defaultParallelism
+    append_partitioned_parquet(rejects.withColumn("arrival_date", day), path, ["arrival_date"], files)

@@ -4,24 +4,21 @@ All jobs read a stream with a declared schema, decode it with the same
 expressions as the batch plans and keep their progress in a checkpoint, so a
 stop and restart resumes where it left off.
 
-Window jobs run in ``update`` mode and upsert each micro-batch's changed
-windows into a versioned table and into the index (deterministic ids).  A
-window therefore shows up as soon as it has two records and is final when
-the input ends, without waiting for a watermark that an idle stream would
-never move.  The wall-clock job instead runs in ``append`` mode and closes its
-windows with a heartbeat.
+The jobs on arrival time land each micro-batch (see ``landing``), recompute
+the windows that its new records fall in and upsert them into a versioned
+table and into the index (deterministic ids).  A window therefore shows up as
+soon as it has two records, no record is dropped for lateness, and the last
+window is there when the input ends.  The wall-clock job instead runs in
+``append`` mode and closes its windows with a heartbeat.
 """
 
 from __future__ import annotations
 
-import json
-import threading
-import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 from rollstat.functions.decode import REJECT_REASONS
 from rollstat.functions.timefmt import hour_floor
@@ -30,10 +27,7 @@ from rollstat.operators.rollup import PARTITION_COLUMNS
 from rollstat.schemas import TAG_NAMES
 from rollstat.sinks import versioned
 from rollstat.sinks.index import write_actions
-
-# How far behind the newest arrival a record may arrive and still be de-duplicated
-# and counted; copies replayed later than this are dropped as late.
-DEFAULT_DELAY = "10 minutes"
+from rollstat.streaming.landing import BATCH, hours_of, land, read_landed
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -42,76 +36,14 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 second")
 
 
-# ---------------------------------------------------------------- decoding
-
-def decoded_records(raw: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Decoded stream rows, one per (shard_id, seq), with a watermark on arrival time."""
-    decoded = records.decode_stream(raw).withWatermark("arrival_time", delay)
-    return decoded.dropDuplicatesWithinWatermark(list(records.RECORD_KEY))
-
-
-def with_ingest_metrics(decoded: DataFrame, name: str = "ingest") -> DataFrame:
-    """Attach per-micro-batch counters (rows and rejects by reason) to a decoded stream."""
-    return decoded.observe(
-        name,
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("reason").isNull()).alias("accepted"),
-        *[F.count_if(F.col("reason") == r).alias(f"rejected_{r}") for r in REJECT_REASONS],
-    )
-
-
-class CounterLog(StreamingQueryListener):
-    """Collects the observed counters of every micro-batch and optionally appends them to a JSON-lines file.
-
-    Register with ``spark.streams.addListener(log)``.  One line per micro-batch
-    is written on the Spark driver, so the log grows with batches, not rows.
-    """
-
-    def __init__(self, path: str | None = None):
-        self.path = path
-        self.batches: list[dict] = []
-        self._lock = threading.Lock()
-
-    def onQueryStarted(self, event) -> None:
-        pass
-
-    def onQueryProgress(self, event) -> None:
-        p = event.progress
-        metrics = {name: row.asDict() for name, row in (p.observedMetrics or {}).items()}
-        if not metrics:
-            return
-        entry = {"query": p.name, "batch_id": p.batchId, "rows": p.numInputRows, **metrics}
-        with self._lock:
-            self.batches.append(entry)
-            if self.path:
-                with open(self.path, "a", encoding="utf-8") as out:
-                    out.write(json.dumps(entry, default=str) + "\n")
-
-    def onQueryIdle(self, event) -> None:
-        pass
-
-    def onQueryTerminated(self, event) -> None:
-        pass
-
-    def totals(self, name: str = "ingest") -> dict[str, int]:
-        out: dict[str, int] = {}
-        with self._lock:
-            for b in self.batches:
-                for k, v in (b.get(name) or {}).items():
-                    out[k] = out.get(k, 0) + int(v or 0)
-        return out
-
-
 # ---------------------------------------------------------------- sinks
 
-def start_quarantine(rejects: DataFrame, path: str, checkpoint: str, available_now: bool = False,
-                     interval: str | None = None, name: str | None = None) -> StreamingQuery:
-    """Append rejected records with their reason to a Parquet quarantine table (exactly once)."""
-    writer = (rejects.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", path))
-    if name:
-        writer = writer.queryName(name)
-    return _trigger(writer, available_now, interval).start()
+def write_counters(landed: DataFrame, rows_read: int, path: str, batch_id: int) -> None:
+    """Publish one row of counters for a micro-batch: rows read, distinct new records, accepted, rejects by reason."""
+    versioned.write_version(landed.agg(
+        F.lit(rows_read).cast("bigint").alias("rows_read"), F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
+        *[F.count_if(F.col("reason") == r).alias(f"rejected_{r}") for r in REJECT_REASONS]), path, batch_id)
 
 
 def upsert_batches(output: str, keys: Sequence[str], index_options: dict[str, str] | None = None,
@@ -125,61 +57,57 @@ def upsert_batches(output: str, keys: Sequence[str], index_options: dict[str, st
     return handle
 
 
-def start_window_documents(docs: DataFrame, output: str, checkpoint: str, window_seconds: int,
-                           keys: Sequence[str] = ("name",), index_options: dict[str, str] | None = None,
-                           available_now: bool = False, interval: str | None = None,
-                           name: str | None = None) -> StreamingQuery:
-    """Run a window-statistics stream in update mode, upserting every changed window."""
+# ---------------------------------------------------------------- jobs
+
+def _window_job(raw: DataFrame, decode: Callable[[DataFrame], DataFrame], record: Sequence[str], text: str,
+                out_root: str, seconds: int, keys: Sequence[str], index_options: dict[str, str] | None,
+                available_now: bool, interval: str | None) -> dict[str, StreamingQuery]:
     fields = ("timestamp", *keys, "maxCPU", "minCPU", "avgCPU", "window_seconds")
-    writer = (docs.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert_batches(output, ("timestamp", *keys), index_options, window_seconds, fields)))
-    if name:
-        writer = writer.queryName(name)
-    return _trigger(writer, available_now, interval).start()
+    upsert = upsert_batches(f"{out_root}/documents", ("timestamp", *keys), index_options, seconds, fields)
 
+    def accepted(landed: DataFrame) -> DataFrame:
+        rows = landed.where(F.col("reason").isNull())
+        return rows.withColumn("clustername", records.tag("clustername")) if "clustername" in keys else rows
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        hours = hours_of(batch)
+        landed = land(decode(batch), batch_id, f"{out_root}/landed", record, hours)
+        write_counters(landed, batch.count(), f"{out_root}/counters", batch_id)
+        rejects = landed.where(F.col("reason").isNotNull()).select(*record, "arrival_time", text, "reason")
+        versioned.write_version(rejects, f"{out_root}/rejects", batch_id)
+        # Windows never cross an hour, so the landed hours hold all records of the windows touched.
+        window = windows.window_column("arrival_time", seconds)
+        touched = accepted(landed).select(*(F.col(k).alias(f"_{k}") for k in keys), window.alias("_window")).distinct()
+        known = accepted(read_landed(batch.sparkSession, f"{out_root}/landed", decode(batch), hours)
+                         .where(F.col(BATCH) <= batch_id)).withColumn("_at", window)
+        same = F.col("_at") == F.col("_window")
+        for k in keys:
+            same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
+        upsert(windows.window_stats(known.join(touched, same, "left_semi"), "arrival_time", seconds, keys), batch_id)
+
+    writer = raw.writeStream.option("checkpointLocation", f"{out_root}/_checkpoints/documents").foreachBatch(handle)
+    return {"documents": _trigger(writer, available_now, interval).start()}
 
-# ---------------------------------------------------------------- jobs
 
 def live_window_job(raw: DataFrame, out_root: str, window_seconds: int = 5, keys: Sequence[str] = ("name",),
-                    index_options: dict[str, str] | None = None, delay: str = DEFAULT_DELAY,
-                    available_now: bool = False, interval: str | None = None) -> dict[str, StreamingQuery]:
+                    index_options: dict[str, str] | None = None, available_now: bool = False,
+                    interval: str | None = None) -> dict[str, StreamingQuery]:
     """The live job: decode, quarantine rejects, window statistics per key on arrival time, upsert.
 
     ``raw`` is a stream of ``shard_id, seq, arrival_time, data``.  Outputs land
-    under ``out_root``: ``documents`` (versioned), ``rejects`` (Parquet) and
-    the checkpoints of both queries.
+    under ``out_root``: ``documents``, ``rejects`` and ``counters`` (one folder
+    per micro-batch), ``landed`` and the checkpoint.
     """
-    # Counters ride on the documents query only, so each micro-batch is counted once:
-    # "read" before de-duplication, "ingest" after it.
-    counted = with_ingest_metrics(decoded_records(raw.observe("read", F.count(F.lit(1)).alias("rows")), delay))
-    decoded = decoded_records(raw, delay)
-    accepted = counted.where(F.col("reason").isNull())
-    if "clustername" in keys:
-        accepted = accepted.withColumn("clustername", records.tag("clustername"))
-    docs = windows.window_stats(accepted, "arrival_time", window_seconds, keys)
-    rejects = decoded.where(F.col("reason").isNotNull()).select("shard_id", "seq", "arrival_time", "data", "reason")
-    return {
-        "documents": start_window_documents(docs, f"{out_root}/documents", f"{out_root}/_checkpoints/documents",
-                                            window_seconds, keys, index_options, available_now, interval),
-        "rejects": start_quarantine(rejects, f"{out_root}/rejects", f"{out_root}/_checkpoints/rejects",
-                                    available_now, interval),
-    }
+    return _window_job(raw, records.decode_stream, records.RECORD_KEY, "data", out_root, window_seconds, keys,
+                       index_options, available_now, interval)
 
 
 def socket_window_job(lines: DataFrame, out_root: str, window_seconds: int = 10,
-                      index_options: dict[str, str] | None = None, delay: str = DEFAULT_DELAY,
-                      available_now: bool = False, interval: str | None = None) -> dict[str, StreamingQuery]:
+                      index_options: dict[str, str] | None = None, available_now: bool = False,
+                      interval: str | None = None) -> dict[str, StreamingQuery]:
     """The socket job on a stream of ``line_id, arrival_time, line``: every line is its own record."""
-    decoded = records.decode_lines(lines).withWatermark("arrival_time", delay)
-    accepted = decoded.where(F.col("reason").isNull())
-    docs = windows.window_stats(accepted, "arrival_time", window_seconds)
-    rejects = decoded.where(F.col("reason").isNotNull()).select("line_id", "arrival_time", "line", "reason")
-    return {
-        "documents": start_window_documents(docs, f"{out_root}/documents", f"{out_root}/_checkpoints/documents",
-                                            window_seconds, ("name",), index_options, available_now, interval),
-        "rejects": start_quarantine(rejects, f"{out_root}/rejects", f"{out_root}/_checkpoints/rejects",
-                                    available_now, interval),
-    }
+    return _window_job(lines, records.decode_lines, ("line_id",), "line", out_root, window_seconds, ("name",),
+                       index_options, available_now, interval)
 
 
 def line_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,46 +149,56 @@ def event_time_window_job(raw: DataFrame, out_root: str, window_seconds: int = 5
     reported in each progress as ``numRowsDroppedByWatermark``.  Records
     without an event time go to the quarantine as ``missing_time``.
     """
-    # One watermark per query: the windows de-duplicate under the event-time
-    # watermark, the quarantine under the arrival-time one.
     timed = (records.with_time_reason(records.decode_stream(raw)).where(F.col("reason").isNull())
              .withWatermark("event_time", delay).dropDuplicatesWithinWatermark(list(records.RECORD_KEY)))
     docs = windows.window_stats(timed, "event_time", window_seconds)
-    decoded = records.with_time_reason(decoded_records(raw))
-    rejects = decoded.where(F.col("reason").isNotNull()).select("shard_id", "seq", "arrival_time", "data", "reason")
     fields = ("timestamp", "name", "maxCPU", "minCPU", "avgCPU", "window_seconds")
     writer = (docs.writeStream.outputMode("append").option("checkpointLocation", f"{out_root}/_checkpoints/documents")
               .foreachBatch(upsert_batches(f"{out_root}/documents", ("timestamp", "name"), index_options,
                                            window_seconds, fields)))
-    return {
-        "documents": _trigger(writer, available_now, interval).start(),
-        "rejects": start_quarantine(rejects, f"{out_root}/rejects", f"{out_root}/_checkpoints/rejects",
-                                    available_now, interval),
-    }
+
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
+        decoded = records.with_time_reason(records.decode_stream(batch)).where(F.col("reason").isNotNull())
+        rejects = land(decoded, batch_id, f"{out_root}/landed", records.RECORD_KEY, hours_of(batch))
+        versioned.write_version(rejects.select(*records.RECORD_KEY, "arrival_time", "data", "reason"),
+                                f"{out_root}/rejects", batch_id)
+
+    rejected = raw.writeStream.option("checkpointLocation", f"{out_root}/_checkpoints/rejects").foreachBatch(quarantine)
+    return {"documents": _trigger(writer, available_now, interval).start(),
+            "rejects": _trigger(rejected, available_now, interval).start()}
 
 
 HOURLY_KEYS = ("name", "hour_start")
 
 
-def hourly_stream(decoded: DataFrame) -> DataFrame:
-    """Running per name and UTC hour of event time: min, max, mean and count (no record dropped as late)."""
+def hourly_partials(decoded: DataFrame) -> DataFrame:
+    """Per name and UTC hour of event time: what is needed to merge statistics of several micro-batches."""
     timed = decoded.where(F.col("reason").isNull() & F.col("event_time").isNotNull())
     hour = F.timestamp_seconds(hour_floor(F.unix_seconds("event_time")))
     return timed.groupBy("name", hour.alias("hour_start")).agg(
-        F.min("usage_average").alias("min_value"),
-        F.max("usage_average").alias("max_value"),
-        F.avg("usage_average").alias("avg_value"),
-        F.count(F.lit(1)).alias("records"),
-    )
+        F.min("usage_average").alias("min_value"), F.max("usage_average").alias("max_value"),
+        F.sum("usage_average").alias("total"), F.count(F.lit(1)).alias("records"))
+
 
+def read_hourly(spark: SparkSession, path: str) -> DataFrame:
+    """The hourly rollup as of the last micro-batch: minimum, maximum, mean and count."""
+    merged = spark.read.parquet(path).groupBy(*HOURLY_KEYS).agg(
+        F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
+        F.sum("total").alias("total"), F.sum("records").alias("records"))
+    return merged.select(*HOURLY_KEYS, "min_value", "max_value",
+                         windows.mean_within(F.col("total") / F.col("records"), "min_value", "max_value").alias("avg_value"),
+                         "records")
 
-def hourly_rollup_job(raw: DataFrame, out_root: str, delay: str = DEFAULT_DELAY, available_now: bool = False,
+
+def hourly_rollup_job(raw: DataFrame, out_root: str, available_now: bool = False,
                       interval: str | None = None) -> StreamingQuery:
-    """Keep an hourly rollup of the stream up to date: each micro-batch upserts the hours it changed."""
-    rollup = hourly_stream(decoded_records(raw, delay))
-    writer = (rollup.writeStream.outputMode("update")
-              .option("checkpointLocation", f"{out_root}/_checkpoints/hourly")
-              .foreachBatch(upsert_batches(f"{out_root}/hourly", HOURLY_KEYS)))
+    """Keep an hourly rollup of the stream up to date: each micro-batch adds its partial statistics."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        decoded = records.decode_stream(batch).drop("tags", "data")
+        landed = land(decoded, batch_id, f"{out_root}/landed", records.RECORD_KEY, hours_of(batch))
+        versioned.write_version(hourly_partials(landed), f"{out_root}/hourly", batch_id)
+
+    writer = raw.writeStream.option("checkpointLocation", f"{out_root}/_checkpoints/hourly").foreachBatch(handle)
     return _trigger(writer, available_now, interval).start()
 
 
@@ -270,7 +208,7 @@ def archive_layout(accepted: DataFrame) -> DataFrame:
     date = F.date_from_unix_date(F.floor(arrival / 86400).cast("int"))
     return accepted.select(
         "shard_id", "seq", "name",
-        F.floor(F.unix_micros("event_time") / 1_000_000).cast("int").alias("timestamp"),
+        F.floor(F.unix_micros("event_time") / 1_000_000).try_cast("int").alias("timestamp"),
         "usage_average",
         *[records.tag(t).alias(t) for t in TAG_NAMES],
         F.date_format(date, "yyyy").alias("year"),
@@ -280,23 +218,24 @@ def archive_layout(accepted: DataFrame) -> DataFrame:
     )
 
 
-def archive_job(raw: DataFrame, out_root: str, delay: str = DEFAULT_DELAY, available_now: bool = False,
+def archive_job(raw: DataFrame, out_root: str, available_now: bool = False,
                 interval: str | None = None) -> dict[str, StreamingQuery]:
     """Land accepted records as Parquet partitioned by arrival hour; quarantine the rest.
 
-    The file sink commits each micro-batch to its log once, so a restart from
-    the checkpoint writes no record twice.
+    Below each hour, every micro-batch has a folder of its own, which a replay
+    replaces, so a restart writes no record twice.  Event times that the
+    table's integer seconds can't hold are null.
     """
-    decoded = decoded_records(raw, delay)
-    accepted = archive_layout(decoded.where(F.col("reason").isNull()))
-    rejects = decoded.where(F.col("reason").isNotNull()).select("shard_id", "seq", "arrival_time", "data", "reason")
-    writer = (accepted.writeStream.format("parquet").outputMode("append").partitionBy(*PARTITION_COLUMNS)
-              .option("checkpointLocation", f"{out_root}/_checkpoints/archive").option("path", f"{out_root}/archive"))
-    return {
-        "archive": _trigger(writer, available_now, interval).start(),
-        "rejects": start_quarantine(rejects, f"{out_root}/rejects", f"{out_root}/_checkpoints/rejects",
-                                    available_now, interval),
-    }
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        landed = land(records.decode_stream(batch), batch_id, f"{out_root}/landed", records.RECORD_KEY, hours_of(batch))
+        rejects = landed.where(F.col("reason").isNotNull()).select(*records.RECORD_KEY, "arrival_time", "data", "reason")
+        versioned.write_version(rejects, f"{out_root}/rejects", batch_id)
+        archived = archive_layout(landed.where(F.col("reason").isNull())).withColumn(BATCH, F.lit(batch_id))
+        archived.repartition(*PARTITION_COLUMNS, "shard_id").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS, BATCH).parquet(f"{out_root}/archive")
+
+    writer = raw.writeStream.option("checkpointLocation", f"{out_root}/_checkpoints/archive").foreachBatch(handle)
+    return {"archive": _trigger(writer, available_now, interval).start()}
 
 
 def heartbeat(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
@@ -332,14 +271,7 @@ def wall_clock_window_job(raw: DataFrame, output: str, checkpoint: str, window_s
             .option("checkpointLocation", checkpoint).trigger(processingTime=interval).start())
 
 
-def run_until_idle(queries: dict[str, StreamingQuery] | StreamingQuery, timeout: float = 600.0) -> None:
-    """Wait for ``availableNow`` queries to finish (or raise their error)."""
-    qs = queries.values() if isinstance(queries, dict) else [queries]
-    deadline = time.monotonic() + timeout
-    for q in qs:
-        q.awaitTermination(max(1.0, deadline - time.monotonic()))
-        if q.exception():
-            raise q.exception()
-        if q.isActive:
-            q.stop()
-            raise TimeoutError(f"stream {q.name or q.id} did not finish in {timeout} s")
+def run_until_idle(queries: dict[str, StreamingQuery] | StreamingQuery) -> None:
+    """Wait for ``availableNow`` queries to finish, however long their backlog is; raise their error if they fail."""
+    for query in queries.values() if isinstance(queries, dict) else [queries]:
+        query.awaitTermination()

@@ -178,3 +178,17 @@ def test_conformed_schema_gives_the_declared_mapping(spark, data_root):
     from rollstat.sinks.index import mapping_for
     conformed = live.index_conform(spark, f"{data_root}/sf0.001")
     assert mapping_for(conformed.schema) == INDEX_MAPPING
+
+
+def test_upsert_into_an_index_that_has_the_new_ids_loses_nothing(spark, scratch, data_root):
+    import os
+    source, warehouse = f"{data_root}/sf0.001", f"{scratch}/wh"
+    os.makedirs(warehouse)
+    os.symlink(f"{source}/stream_records.parquet", f"{warehouse}/stream_records.parquet")
+    first = index.index_upsert(spark, source)
+    new = index.live_documents_with_ids(spark, source)
+    index.documents.index_actions(new, index.WINDOW_FIELDS).selectExpr(
+        "doc_id", "'metrics' AS index_name", "'_doc' AS doc_type", "source").write.parquet(f"{warehouse}/metric_docs.parquet")
+    again = index.index_upsert(spark, warehouse)
+    assert again.count() == first.where("origin = 'new'").count() == new.count()
+    assert again.where("origin != 'new'").count() == 0

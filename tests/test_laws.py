@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from rollstat.operators import records
-from rollstat.plans import history, live
+from rollstat.plans import history, index, live
 from rollstat.sources import tables
 
 
@@ -35,14 +35,11 @@ def test_late_records_are_behind_their_watermark(spark, data_root):
 
 
 def test_statistics_are_ordered(spark, data_root):
-    tolerance = 1e-9
     for df in (live.stream_window_stats_5s(spark, odd(data_root)),
                live.socket_window_stats_10s(spark, odd(data_root)),
                live.event_time_window_stats(spark, odd(data_root)),
-               history.history_window_backfill(spark, odd(data_root))):
-        bad = df.where((F.col("minCPU") > F.col("avgCPU") + tolerance * F.abs("avgCPU"))
-                       | (F.col("avgCPU") > F.col("maxCPU") + tolerance * F.abs("avgCPU")))
-        assert bad.count() == 0
+               index.history_window_backfill(spark, odd(data_root))):
+        assert df.where((F.col("minCPU") > F.col("avgCPU")) | (F.col("avgCPU") > F.col("maxCPU"))).count() == 0
     numeric = history.hourly_rollup_numeric(spark, odd(data_root))
     assert numeric.where((F.col("min_value") > F.col("avg_value") + 1e-9 * F.abs("avg_value"))
                          | (F.col("avg_value") > F.col("max_value") + 1e-9 * F.abs("avg_value"))

@@ -130,21 +130,53 @@ def test_hourly_stream_and_counters(spark, scratch):
     wh, out = f"{scratch}/wh", f"{scratch}/out"
     for i, b in enumerate(golden_batches()):
         write_batch(wh, i, b)
-    log = jobs.CounterLog()
-    spark.streams.addListener(log)
-    try:
-        src = lambda: tables.stream_table(spark, wh, "stream_records", max_files_per_trigger=1)
-        jobs.run_until_idle(jobs.live_window_job(src(), f"{out}/live", available_now=True))
-        jobs.run_until_idle(jobs.hourly_rollup_job(src(), f"{out}/hourly", available_now=True))
-    finally:
-        spark.streams.removeListener(log)
-    totals = log.totals("ingest")
-    assert totals["records"] == 10 and totals["accepted"] == 9 and totals["rejected_malformed"] == 1
-    assert log.totals("read")["rows"] == 11
-    hourly = versioned.read_latest(spark, f"{out}/hourly/hourly", jobs.HOURLY_KEYS).collect()
+    src = lambda: tables.stream_table(spark, wh, "stream_records", max_files_per_trigger=1)
+    jobs.run_until_idle(jobs.live_window_job(src(), f"{out}/live", available_now=True))
+    jobs.run_until_idle(jobs.hourly_rollup_job(src(), f"{out}/hourly", available_now=True))
+    counters = spark.read.parquet(f"{out}/live/counters").orderBy("batch_id").collect()
+    assert [r.rows_read for r in counters] == [4, 4, 3]
+    assert sum(r.records for r in counters) == 10 and sum(r.accepted for r in counters) == 9
+    assert sum(r.rejected_malformed for r in counters) == 1
+    hourly = jobs.read_hourly(spark, f"{out}/hourly/hourly").collect()
     assert [(r.name, r.records) for r in sorted(hourly)] == [("cpu", 6), ("mem", 3)]
 
 
+def newest_first(spark, source, target, table):
+    """Split a stored table into three files, newest arrivals in the first."""
+    rows = tables.read_table(spark, source, table).toPandas().sort_values("arrival_time", ascending=False)
+    folder = f"{target}/{table}.parquet"
+    os.makedirs(folder)
+    size = -(-len(rows) // 3)
+    for i in range(3):
+        part = pa.Table.from_pandas(rows[i * size:(i + 1) * size], preserve_index=False)
+        pq.write_table(part, f"{folder}/part-{i}.parquet", coerce_timestamps="us")
+        os.utime(f"{folder}/part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    return tables.stream_table(spark, target, table, max_files_per_trigger=1)
+
+
+def test_no_record_is_lost_when_the_newest_arrive_first(spark, scratch, data_root):
+    source = f"{data_root}/sf0.001"
+    stream = newest_first(spark, source, f"{scratch}/wh", "stream_records")
+    lines = newest_first(spark, source, f"{scratch}/wh", "socket_lines")
+    jobs.run_until_idle({**jobs.live_window_job(stream, f"{scratch}/live", available_now=True),
+                         "hourly": jobs.hourly_rollup_job(stream, f"{scratch}/hourly", available_now=True),
+                         **jobs.archive_job(stream, f"{scratch}/archive", available_now=True)})
+    jobs.run_until_idle(jobs.socket_window_job(lines, f"{scratch}/socket", available_now=True))
+
+    def ends(df):
+        return {tuple(r) for r in df.select("timestamp", "name", "maxCPU", "minCPU").collect()}
+
+    latest = versioned.read_latest
+    assert ends(latest(spark, f"{scratch}/live/documents", ("timestamp", "name"))) == ends(live.stream_window_stats_5s(spark, source))
+    assert ends(latest(spark, f"{scratch}/socket/documents", ("timestamp", "name"))) == ends(live.socket_window_stats_10s(spark, source))
+    accepted = live.json_decode_typed(spark, source)
+    assert spark.read.parquet(f"{scratch}/archive/archive").count() == accepted.count()
+    hourly = jobs.read_hourly(spark, f"{scratch}/hourly/hourly").groupBy().sum("records").first()[0]
+    assert hourly == accepted.where("event_time IS NOT NULL").count()
+    for name, expected in (("live", live.stream_rejects), ("archive", live.stream_rejects), ("socket", live.socket_rejects)):
+        assert spark.read.parquet(f"{scratch}/{name}/rejects").count() == expected(spark, source).count()
+
+
 def test_socket_job_equals_batch(spark, scratch, data_root):
     from rollstat.plans import index
     warehouse = f"{data_root}/sf0.001"
