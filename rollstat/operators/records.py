@@ -71,3 +71,17 @@ def with_time_reason(decoded: DataFrame) -> DataFrame:
 def tag(name: str):
     """The value of one tag from the ``tags`` map, null when the map or the key is absent."""
     return F.col("tags").getItem(name)
+
+
+def without_retries(raw: DataFrame, seconds: int = 30) -> DataFrame:
+    """Distinct stream records without producer retries, with the number of ``retries`` that followed each.
+
+    A record with the producer and text of another that came at most
+    ``seconds`` before is a retry of it, and so on along the chain.  A chain is
+    a session whose gap is a microsecond longer, as sessions end before their gap does.
+    """
+    distinct = raw.dropDuplicates(list(RECORD_KEY))
+    chain = F.session_window("arrival_time", f"{seconds} seconds 1 microsecond")
+    first = F.min(F.struct("arrival_time", "shard_id", "seq")).alias("first")
+    return distinct.groupBy("partition_key", "data", chain).agg(first, F.count("*").alias("records")).select(
+        "first.seq", "first.shard_id", "partition_key", "first.arrival_time", "data", (F.col("records") - 1).alias("retries"))

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from rollstat import schemas
 from rollstat.functions.timefmt import hour_floor, landing_hour
-from rollstat.operators import rollup, windows
+from rollstat.operators import rollup, samples, windows
 from rollstat.session import work_path
 from rollstat.sinks.files import append_partitioned_parquet, write_partitioned_json
 from rollstat.sources import tables
@@ -174,3 +174,28 @@ def hourly_rollup_incremental(spark: SparkSession, warehouse: str) -> DataFrame:
     root = work_path(spark, "hourly_rollup_incremental", fresh=True)
     run_incremental_rollup(spark, warehouse, f"{root}/state", f"{root}/output")
     return read_rollup(spark, f"{root}/output")
+
+
+def clean_history(spark: SparkSession, warehouse: str, cleaned: str) -> None:
+    """Write the history without repeated samples to the folder ``cleaned``, as a table the rollups can read instead."""
+    append_partitioned_parquet(samples.distinct_samples(tables.history(spark, warehouse)), tables.table_path(cleaned, "metric_history"))
+
+
+def history_dedup(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Clean the history of samples that landed more than once; each sample with its number of copies."""
+    cleaned = work_path(spark, "clean_history", fresh=True)
+    clean_history(spark, warehouse, cleaned)
+    schema = T.StructType([*schemas.HISTORY.fields, T.StructField("copies", T.LongType())])
+    rows = spark.read.schema(schema).parquet(tables.table_path(cleaned, "metric_history"))
+    return rows.select("name", "timestamp", "fields.usage_average", *(f"tags.{tag}" for tag in schemas.TAG_NAMES),
+                       landing_hour(*(F.col(p) for p in rollup.PARTITION_COLUMNS)).alias("landing_hour"), "copies")
+
+
+def host_reporting_gaps(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every stretch of more than 15 minutes in which a host sent no sample."""
+    return samples.reporting_gaps(tables.history(spark, warehouse))
+
+
+def host_usage_percentiles(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Median, 95th and 99th percentile of usage per metric name, host and day."""
+    return samples.usage_percentiles(tables.history(spark, warehouse))

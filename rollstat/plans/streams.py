@@ -12,6 +12,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rollstat.operators import records
 from rollstat.operators.rollup import PARTITION_COLUMNS
 from rollstat.plans.index import folder_index_options
 from rollstat.schemas import TAG_NAMES
@@ -71,6 +72,17 @@ def stream_archive_parquet(spark: SparkSession, warehouse: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{root}/archive").select(*ARCHIVE_SCHEMA.fieldNames())
 
 
+def stream_retry_dedup(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Land the stream, write it without producer retries as a table the live jobs can read, and return that."""
+    root = work_path(spark, "retry_free_stream", fresh=True)
+    jobs.run_until_idle(jobs.landing_job(tables.stream_table(spark, warehouse, "stream_records"), root, available_now=True))
+    landed = spark.read.schema(tables.TABLE_SCHEMAS["stream_records"]).parquet(f"{root}/landed")
+    clean = records.without_retries(landed)
+    clean.write.parquet(tables.table_path(root, "stream_records"))
+    return spark.read.schema(clean.schema).parquet(tables.table_path(root, "stream_records")).select(
+        "shard_id", "seq", "partition_key", "arrival_time", "data", "retries")
+
+
 def processing_time_live_windows(spark: SparkSession, warehouse: str, window_seconds: int = 5) -> DataFrame:
     """Run the wall-clock job over the stream until its windows have closed; read what it emitted.
 

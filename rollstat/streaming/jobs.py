@@ -238,6 +238,15 @@ def archive_job(raw: DataFrame, out_root: str, available_now: bool = False,
     return {"archive": _trigger(writer, available_now, interval).start()}
 
 
+def landing_job(raw: DataFrame, out_root: str, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Land the raw records of the stream, each once, under ``out_root/landed``."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        land(batch, batch_id, f"{out_root}/landed", records.RECORD_KEY, hours_of(batch))
+
+    writer = raw.writeStream.option("checkpointLocation", f"{out_root}/_checkpoints/landing").foreachBatch(handle)
+    return _trigger(writer, available_now, interval).start()
+
+
 def heartbeat(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
     """One row per tick with no shard, no name and no value; it keeps the wall-clock watermark moving."""
     return spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load().select(
