@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rollstat.llm import language_id, near_duplicates, queries, repeats
 from rollstat.llm.common import read_named, stored
 
-# Texts in a script or notation unlike any labelled language score near 0.
-LEAST_LIKENESS = 0.1
+# Texts in a script unlike any labelled language score about 0; clean texts of a few words can score below 0.1.
+LEAST_LIKENESS = 0.03
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     text = F.coalesce("_kept", "text")
     changed = F.col("_kept").isNotNull()
     return docs.join(cut, "doc_id", "left").where(~changed | (F.length("_kept") > 0)) \
-        .withColumn("n_chars", F.when(changed, F.length("_kept")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)) \
+        .withColumn("n_chars", F.when(changed, F.length("_kept").cast("bigint")).otherwise(F.col("n_chars"))) \
         .withColumn("text", text).select(docs.columns)
 
 
