@@ -30,7 +30,7 @@ NON_FINITE_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)$"
 # Epoch numbers below this are seconds; larger ones are milliseconds.
 SECONDS_LIMIT = 100_000_000_000
 
-# A full ISO-8601 date and time, and how one ends that names its offset; others are UTC.
+# A full ISO-8601 date and time; a time without seconds; the end of one that names its offset from UTC.
 INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?([Zz]|[+-]\d{2}(:?\d{2})?)?$"
 NO_SECONDS = r"([Tt ]\d{2}:\d{2})(?!:)"
 OFFSET_PATTERN = r"([Zz]|:\d{2}.*[+-]\d{2}(:?\d{2})?)$"
@@ -48,6 +48,13 @@ def _epoch_to_timestamp(number: Column) -> Column:
     return F.timestamp_micros(F.floor(micros).try_cast("bigint"))
 
 
+def _instant(text: Column) -> Column:
+    """A full ISO-8601 date and time as a timestamp, in UTC unless it names an offset; null for any other text."""
+    zone = F.when(text.rlike(OFFSET_PATTERN), "").otherwise("Z")
+    whole = F.concat(F.regexp_replace(text, NO_SECONDS, "$1:00"), zone)
+    return F.when(text.rlike(INSTANT_PATTERN), whole.try_cast("timestamp"))
+
+
 def _as_value(text: Column) -> Column:
     """The object ``{"v": text}``, null when the text is not fit to be a value."""
     return F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
@@ -109,8 +116,7 @@ def decode_metrics(df: DataFrame, text_col: str) -> DataFrame:
         "_ts_exact": F.when(_is_numeric(F.col("_ts_kind")), F.try_variant_get("_ts_v", "$", "decimal(38,6)"))
                       .when(ts_is_str & F.col("_ts_text").rlike(NUMBER_PATTERN),
                             F.col("_ts_text").try_cast("decimal(38,6)")),
-        "_ts_iso": F.when(ts_is_str & F.col("_ts_text").rlike(INSTANT_PATTERN), F.concat(
-            F.regexp_replace("_ts_text", NO_SECONDS, "$1:00"), F.when(F.col("_ts_text").rlike(OFFSET_PATTERN), "").otherwise("Z")).try_cast("timestamp")),
+        "_ts_iso": F.when(ts_is_str, _instant(F.col("_ts_text"))),
     })
     value = F.col("usage_average")
     finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))

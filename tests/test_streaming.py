@@ -40,6 +40,11 @@ def golden_batches():
     return [rows[:4], rows[4:8], rows[8:]]
 
 
+def source(spark, warehouse):
+    """The stream, one file per micro-batch."""
+    return tables.stream_table(spark, warehouse, "stream_records", max_files_per_trigger=1)
+
+
 def docs_of(spark, path, keys=("timestamp", "name")):
     return {tuple(r) for r in versioned.read_latest(spark, path, keys)
             .select("timestamp", "name", "maxCPU", "minCPU", "avgCPU").collect()}
@@ -50,10 +55,9 @@ def test_live_job_restart_equals_batch(spark, scratch):
     batches = golden_batches()
     write_batch(wh, 0, batches[0])
     write_batch(wh, 1, batches[1])
-    src = lambda: tables.stream_table(spark, wh, "stream_records", max_files_per_trigger=1)
-    jobs.run_until_idle(jobs.live_window_job(src(), out, available_now=True))
+    jobs.run_until_idle(jobs.live_window_job(source(spark, wh), out, available_now=True))
     write_batch(wh, 2, batches[2])
-    jobs.run_until_idle(jobs.live_window_job(src(), out, available_now=True))
+    jobs.run_until_idle(jobs.live_window_job(source(spark, wh), out, available_now=True))
     expected = {tuple(r) for r in live.live_documents(tables.read_table(spark, wh, "stream_records")).collect()}
     assert docs_of(spark, f"{out}/documents") == expected == {
         (1704067205000, "cpu", 45.0, 10.0, 25.0),
@@ -69,8 +73,7 @@ def test_live_job_writes_index_with_stable_ids(spark, scratch):
     for i, b in enumerate(golden_batches()):
         write_batch(wh, i, b)
     options = index.folder_index_options(f"{scratch}/idx")
-    src = lambda: tables.stream_table(spark, wh, "stream_records", max_files_per_trigger=1)
-    jobs.run_until_idle(jobs.live_window_job(src(), out, index_options=options, available_now=True))
+    jobs.run_until_idle(jobs.live_window_job(source(spark, wh), out, index_options=options, available_now=True))
     stored = index.window_index_contents(spark, f"{scratch}/idx").collect()
     assert {(r.name, r.timestamp, r.maxCPU) for r in stored} == {
         ("cpu", 1704067205000, 45.0), ("mem", 1704067210000, 2.0), ("cpu", 1704067215000, 50.0)}
@@ -114,12 +117,11 @@ def test_archive_restart_writes_no_record_twice(spark, scratch):
     wh, out = f"{scratch}/wh", f"{scratch}/out"
     batches = golden_batches()
     write_batch(wh, 0, batches[0])
-    src = lambda: tables.stream_table(spark, wh, "stream_records", max_files_per_trigger=1)
-    jobs.run_until_idle(jobs.archive_job(src(), out, available_now=True))
+    jobs.run_until_idle(jobs.archive_job(source(spark, wh), out, available_now=True))
     write_batch(wh, 1, batches[1])
     write_batch(wh, 2, batches[2])
-    jobs.run_until_idle(jobs.archive_job(src(), out, available_now=True))
-    jobs.run_until_idle(jobs.archive_job(src(), out, available_now=True))
+    jobs.run_until_idle(jobs.archive_job(source(spark, wh), out, available_now=True))
+    jobs.run_until_idle(jobs.archive_job(source(spark, wh), out, available_now=True))
     archive = spark.read.parquet(f"{out}/archive")
     assert archive.count() == 9
     assert archive.select("shard_id", "seq").distinct().count() == 9
@@ -130,9 +132,8 @@ def test_hourly_stream_and_counters(spark, scratch):
     wh, out = f"{scratch}/wh", f"{scratch}/out"
     for i, b in enumerate(golden_batches()):
         write_batch(wh, i, b)
-    src = lambda: tables.stream_table(spark, wh, "stream_records", max_files_per_trigger=1)
-    jobs.run_until_idle(jobs.live_window_job(src(), f"{out}/live", available_now=True))
-    jobs.run_until_idle(jobs.hourly_rollup_job(src(), f"{out}/hourly", available_now=True))
+    jobs.run_until_idle(jobs.live_window_job(source(spark, wh), f"{out}/live", available_now=True))
+    jobs.run_until_idle(jobs.hourly_rollup_job(source(spark, wh), f"{out}/hourly", available_now=True))
     counters = spark.read.parquet(f"{out}/live/counters").orderBy("batch_id").collect()
     assert [r.rows_read for r in counters] == [4, 4, 3]
     assert sum(r.records for r in counters) == 10 and sum(r.accepted for r in counters) == 9
@@ -141,9 +142,9 @@ def test_hourly_stream_and_counters(spark, scratch):
     assert [(r.name, r.records) for r in sorted(hourly)] == [("cpu", 6), ("mem", 3)]
 
 
-def newest_first(spark, source, target, table):
+def newest_first(spark, stored, target, table):
     """Split a stored table into three files, newest arrivals in the first."""
-    rows = tables.read_table(spark, source, table).toPandas().sort_values("arrival_time", ascending=False)
+    rows = tables.read_table(spark, stored, table).toPandas().sort_values("arrival_time", ascending=False)
     folder = f"{target}/{table}.parquet"
     os.makedirs(folder)
     size = -(-len(rows) // 3)
@@ -155,9 +156,9 @@ def newest_first(spark, source, target, table):
 
 
 def test_no_record_is_lost_when_the_newest_arrive_first(spark, scratch, data_root):
-    source = f"{data_root}/sf0.001"
-    stream = newest_first(spark, source, f"{scratch}/wh", "stream_records")
-    lines = newest_first(spark, source, f"{scratch}/wh", "socket_lines")
+    stored = f"{data_root}/sf0.001"
+    stream = newest_first(spark, stored, f"{scratch}/wh", "stream_records")
+    lines = newest_first(spark, stored, f"{scratch}/wh", "socket_lines")
     jobs.run_until_idle({**jobs.live_window_job(stream, f"{scratch}/live", available_now=True),
                          "hourly": jobs.hourly_rollup_job(stream, f"{scratch}/hourly", available_now=True),
                          **jobs.archive_job(stream, f"{scratch}/archive", available_now=True)})
@@ -166,15 +167,15 @@ def test_no_record_is_lost_when_the_newest_arrive_first(spark, scratch, data_roo
     def ends(df):
         return {tuple(r) for r in df.select("timestamp", "name", "maxCPU", "minCPU").collect()}
 
-    latest = versioned.read_latest
-    assert ends(latest(spark, f"{scratch}/live/documents", ("timestamp", "name"))) == ends(live.stream_window_stats_5s(spark, source))
-    assert ends(latest(spark, f"{scratch}/socket/documents", ("timestamp", "name"))) == ends(live.socket_window_stats_10s(spark, source))
-    accepted = live.json_decode_typed(spark, source)
+    for name, expected in (("live", live.stream_window_stats_5s), ("socket", live.socket_window_stats_10s)):
+        latest = versioned.read_latest(spark, f"{scratch}/{name}/documents", ("timestamp", "name"))
+        assert ends(latest) == ends(expected(spark, stored))
+    accepted = live.json_decode_typed(spark, stored)
     assert spark.read.parquet(f"{scratch}/archive/archive").count() == accepted.count()
     hourly = jobs.read_hourly(spark, f"{scratch}/hourly/hourly").groupBy().sum("records").first()[0]
     assert hourly == accepted.where("event_time IS NOT NULL").count()
     for name, expected in (("live", live.stream_rejects), ("archive", live.stream_rejects), ("socket", live.socket_rejects)):
-        assert spark.read.parquet(f"{scratch}/{name}/rejects").count() == expected(spark, source).count()
+        assert spark.read.parquet(f"{scratch}/{name}/rejects").count() == expected(spark, stored).count()
 
 
 def test_socket_job_equals_batch(spark, scratch, data_root):
