@@ -110,35 +110,113 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame
     return sides.select("a", "b", "one", "other").mapInArrow(confirm, f"a {kind}, b {kind}")
 
 
-def _pairs_between(postings: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of one bucket that are near by signature and not yet in one component.
-
-    A bucket with more than CELL sets is cut into blocks, and each pair of
-    blocks is a task of its own.
+def _whole_groups(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[pa.Table]:
+    """Regroup the batches of a sorted partition so that no group of the first ``n_keys`` columns is cut."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(k).to_numpy() for k in range(n_keys)])
+        ends = np.flatnonzero((keys[:, -1:] != keys).any(axis=0))
+        cut = int(ends[-1]) + 1 if len(ends) else 0
+        last = np.stack([waiting[-1].column(k).to_numpy()[-1:] for k in range(n_keys)]) if waiting else keys[:, :1]
+        if waiting and (last != keys[:, :1]).any():
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+        if cut:
+            yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
+            waiting = []
+        waiting.append(batch.slice(cut))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _near_pairs(signatures: np.ndarray, sizes: np.ndarray, component: np.ndarray, apart: np.ndarray,
+                percent: int) -> np.ndarray:
+    """Rows of a cell that may be linked, nearest first: near by signature, of like size, in different components.
+
+    ``apart`` is the block of each row where only pairs of two blocks count.
+    """
+    found = []
+    for row in range(len(sizes) - 1):
+        rest = np.arange(row + 1, len(sizes))
+        rest = rest[(component[rest] != component[row]) & (apart[rest] != apart[row])
+                    & (100 * np.minimum(sizes[rest], sizes[row]) >= percent * np.maximum(sizes[rest], sizes[row]))]
+        if len(rest):
+            distances = (signatures[rest] != signatures[row]).sum(axis=1)
+            near = distances <= FARTHEST
+            found.append(np.stack([distances[near], np.full(near.sum(), row), rest[near]]))
+    pairs = np.concatenate(found, axis=1) if found else np.empty((3, 0), dtype=np.int64)
+    return pairs[1:, np.argsort(pairs[0], kind="stable")].T
+
+
+def _links_in_cell(pairs: np.ndarray, shingles: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Pairs that are linked by their sets, without those that earlier links of the cell have joined."""
+    parent = list(range(len(shingles)))
+
+    def root(row: int) -> int:
+        while parent[row] != row:
+            parent[row] = row = parent[parent[row]]
+        return row
+
+    links = []
+    for one, other in pairs.tolist():
+        if (a := root(one)) != (b := root(other)):
+            common = len(np.intersect1d(shingles[one], shingles[other], assume_unique=True))
+            if 100 * common >= percent * (len(shingles[one]) + len(shingles[other]) - common):
+                parent[max(a, b)] = min(a, b)
+                links.append((one, other))
+    return links
+
+
+def _links_between(postings: DataFrame, sets: DataFrame, shingles: DataFrame, components: DataFrame,
+                   percent: int) -> DataFrame:
+    """Links ``(a, b)`` between sets of one bucket that are not yet in one component.
+
+    The sets are compared where the bucket lies, the nearest signatures first,
+    and a cell returns fewer links than it has sets.  A bucket with more than
+    CELL sets is cut into blocks, and each pair of blocks is a cell of its own.
+    Here the upper half of each shingle hash stands for the shingle, which can
+    only add links; they are confirmed afterwards.
     """
     bucket = Window.partitionBy("key")
     labelled = postings.select("key", "id").join(components, "id", "left") \
         .withColumn("component", F.coalesce("component", "id"))
-    mixed_buckets = labelled.withColumn("low", F.min("component").over(bucket)) \
+    unsettled = labelled.withColumn("low", F.min("component").over(bucket)) \
         .withColumn("high", F.max("component").over(bucket)).withColumn("n", F.count("*").over(bucket)) \
         .where("low != high")
     blocks = F.ceil(F.col("n") / CELL).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    cells = mixed_buckets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))) \
-        .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "component") \
-        .join(sets.select("id", "signature"), "id")
-
-    def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        signatures, component = unpacked(cell["signature"]), cell["component"].to_numpy()
-        ids, found = cell["id"].to_numpy(), []
-        for row in range(len(cell) - 1):
-            rest = np.flatnonzero(component[row + 1:] != component[row]) + row + 1
-            near = rest[(signatures[rest] != signatures[row]).sum(axis=1) <= FARTHEST]
-            found.append(pd.DataFrame({"a": np.maximum(ids[near], ids[row]), "b": np.minimum(ids[near], ids[row])}))
-        return pd.concat(found) if found else pd.DataFrame({"a": ids[:0], "b": ids[:0]})
+    cells = unsettled.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))) \
+        .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "component")
+
+    def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            halves = [(np.frombuffer(full.as_py(), "<u8") >> np.uint64(32)).astype("<u4").tobytes() for full in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(halves, pa.binary())], ["id", "signature", "halves"])
 
     kind = sets.schema["id"].dataType.simpleString()
-    return cells.groupBy("key", "i", "j").applyInPandas(compare, f"a {kind}, b {kind}").distinct()
+    halves = sets.select("id", "signature").join(shingles, "id").mapInArrow(halve, f"id {kind}, signature binary, halves binary")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches, 3):
+            key, i, j, own, ids, component = (table.column(k).to_numpy() for k in range(6))
+            signatures = unpacked(table.column(6).to_pylist())
+            sets_ = [np.frombuffer(half, "<u4") for half in table.column(7).to_pylist()]
+            sizes = np.array([len(half) for half in sets_])
+            starts = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1]))))
+            links = []
+            for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(key)], strict=True):
+                cell = slice(start, end)
+                apart = own[cell] if i[start] != j[start] else np.arange(end - start)
+                pairs = _near_pairs(signatures[cell], sizes[cell], component[cell], apart, percent)
+                links += [(start + a, start + b) for a, b in _links_in_cell(pairs, sets_[cell], percent)]
+            ends = ids[np.array(links, dtype=np.int64).reshape(-1, 2)]
+            yield pa.RecordBatch.from_arrays([pa.array(ends.max(axis=1)), pa.array(ends.min(axis=1))], ["a", "b"])
+
+    return cells.join(halves, "id").select("key", "i", "j", "own", "id", "component", "signature", "halves") \
+        .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j") \
+        .mapInArrow(compare, f"a {kind}, b {kind}").distinct()
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -150,9 +228,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_
     links lead to, and ``kept`` marks that document.
 
     Equal sets count as one set.  Then each set is confirmed against the nearest
-    pivot of its buckets, which joins large groups of copies with one comparison
-    per copy.  Last, the pairs of a bucket that are still in different
-    components are confirmed, so no link is lost.
+    pivot of its buckets, which joins most groups of copies with one comparison
+    per copy.  Last, sets of a bucket that are still in different components are
+    compared with each other, so no link is lost.
 
     Null, empty and blank texts have no shingles and are linked with nothing.
     Rows with a null id take no part: they are kept and have no component.  Rows
@@ -182,7 +260,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_
     links = stored(_confirmed(to_pivot.select(F.col("id").alias("a"), F.col("nearest.pivot").alias("b")),
                               shingles, percent), "pivot_links")
     components = connected_components(links)
-    more = stored(_confirmed(_pairs_between(postings, sets, components), shingles, percent), "more_links")
+    more = stored(_confirmed(_links_between(postings, sets, shingles, components, percent), shingles, percent), "more_links")
     if not more.isEmpty():
         components = connected_components(links.union(more))
 
