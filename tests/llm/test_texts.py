@@ -69,3 +69,50 @@ def test_licences_are_matched_and_inherited(spark):
         8: (None, None), 9: mit}
     assert {found[20 + i] for i in range(20)} == {(None, None)}
     assert licences.scan_licences(files.where("false")).count() == 0
+
+
+def test_licence_texts_and_headers_tell_versions_apart(spark):
+    # Made-up files around real licence texts.
+    bsd = """Copyright (c) 2020, A. Nyone\n\nRedistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING,
+BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT
+SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT."""
+    mit = """Copyright 2021 A. Nyone\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this
+software and associated documentation files (the "Software"), to deal in the Software without restriction, including without
+limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to
+permit persons to whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED."""
+
+    def gnu(name, version, ending):
+        return f"""/* stack.c - a stack
+ * This program is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {name} General Public License
+ * as published by the Free Software Foundation; either version {version}
+ * of the License, or (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  {ending}
+ */\n""" + " ".join(prose(5, 3000))
+
+    see = "See <http://www.gnu.org/licenses/>."
+    files = {
+        "b/LICENSE": (bsd, "BSD-2-Clause"), "b/x.c": ("int x;", "BSD-2-Clause"), "m/LICENSE": (mit, "MIT"), "m/x.c": ("int x;", "MIT"),
+        "g/2.c": (gnu("", "2", see), "GPL-2.0"), "g/3.c": (gnu("", "3", see), "GPL-3.0"), "g/l.c": (gnu("Lesser", "2.1", see), "LGPL-2.1"),
+        "g/line.txt": (" ".join(prose(6, 900)) + "\nLicensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        "g/any.txt": (" ".join(prose(7, 900)) + "\nLicensed under the GNU General Public License.", "GPL-1.0-or-later"),
+        "c/by.txt": (" ".join(prose(9, 900)) + "\nLicensed under CC BY 4.0.", "CC-BY-4.0"),
+        "c/LICENSE": ("Creative Commons Attribution-ShareAlike 4.0 International Public License\n\nBy exercising", "CC-BY-SA-4.0"),
+        "p/LICENSE": (" ".join(prose(8, 900)), None),
+        "p/talk.txt": ("The rights of the people to use the software of their choice are not in any doubt, and this is to be said.", None)}
+    files |= {f"full/{name}-{i}/COPYING": (text, name) for i, (name, text) in enumerate(licences.whole_texts())}
+    rows = [(i, path, text) for i, (path, (text, _)) in enumerate(files.items())]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()
+    assert {r.path: r.licence for r in found} == {path: licence for path, (_, licence) in files.items()}
