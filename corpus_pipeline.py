@@ -8,21 +8,18 @@ from pyspark.sql import functions as F
 from rollstat.llm import language_id, near_duplicates, queries, repeats
 from rollstat.llm.common import read_named, stored
 
-# Texts in a script unlike any labelled language score about 0; clean texts of a few words can score below 0.1.
-LEAST_LIKENESS = 0.03
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those unlike every labelled language.
+    """Drop documents without a letter and those in a script that no labelled language uses.
 
-    Documents without an id stay.  If no document has a language, only those
+    Texts of a few letters stay in any script, and so do documents without an id.  If no document has a language, only those
     without a letter would be told apart, so all stay.
     """
     profiles = language_id.fit_profiles(docs)
     if not profiles:
         return docs
-    judged = language_id.identify_languages(docs, profiles)
-    rejected = judged.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < LEAST_LIKENESS))
+    judged = language_id.identify_languages(docs, profiles, scripts=language_id.fit_scripts(docs))
+    rejected = judged.where(F.col("lang_pred") == language_id.UNKNOWN)
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

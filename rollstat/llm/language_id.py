@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+import unicodedata
+from collections import Counter
+from collections.abc import Iterator, Set
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +19,8 @@ UNKNOWN = "und"
 SPACE = ord(" ")
 UNIT = 1 << 20           # a document's profile is bundled as whole numbers, so sums don't depend on their order
 REMEMBERED = 32_768      # letter triples whose vectors a worker keeps
+SCRIPT_SHARE = 0.01      # of a language's letters; rarer scripts are foreign words in its texts
+FEWEST_LETTERS = 20      # a shorter text can be a name or a formula in letters of another script
 
 
 def letters(text: str) -> np.ndarray:
@@ -26,6 +31,22 @@ def letters(text: str) -> np.ndarray:
     return points[np.concatenate(([True], (points[1:] != SPACE) | (points[:-1] != SPACE)))]
 
 
+@functools.cache
+def script(point: int) -> str:
+    """Script of a letter, the first word of its Unicode name: LATIN, CYRILLIC, CJK and so on."""
+    return unicodedata.name(unicodedata.normalize("NFKC", chr(point))[0], "").split(" ")[0]
+
+
+def count_scripts(text: str | None) -> Counter:
+    """Number of letters of each script."""
+    points, counts = np.unique(letters(text or ""), return_counts=True)
+    found = Counter()
+    for point, count in zip(points.tolist(), counts.tolist(), strict=True):
+        if point != SPACE:
+            found[script(point)] += count
+    return found
+
+
 class Profiles:
     """Hypervectors of texts.
 
@@ -81,6 +102,38 @@ def _sampled(labelled: DataFrame, per_language: int) -> Column:
     return F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) < shares[F.col("lang")] * (1 << 30)
 
 
+def _labelled_texts(documents: DataFrame, id_column: str, text_column: str, language_column: str) -> DataFrame:
+    return python_ready(documents).select(
+        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang"),
+    ).where("lang is not null and text is not null")
+
+
+def fit_scripts(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                language_column: str = "lang", per_language: int = 5000) -> set[str]:
+    """Scripts with at least SCRIPT_SHARE of the letters of some language, in the texts ``fit_profiles`` learns from."""
+    labelled = _labelled_texts(labelled, id_column, text_column, language_column)
+    if labelled.isEmpty():
+        return set()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = Counter()
+        for batch in batches:
+            for text, language in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                for name, n in count_scripts(text).items():
+                    totals[language, name] += n
+        yield pa.RecordBatch.from_arrays([pa.array([language for language, _ in totals], pa.string()),
+                                          pa.array([name for _, name in totals], pa.string()),
+                                          pa.array(totals.values(), pa.int64())], ["lang", "script", "n"])
+
+    sample = labelled.where(_sampled(labelled, per_language)).select("text", "lang")
+    rows = sample.mapInArrow(count, "lang string, script string, n bigint") \
+        .groupBy("lang", "script").agg(F.sum("n").alias("n")).collect()
+    totals = Counter()
+    for row in rows:
+        totals[row.lang] += row.n
+    return {row.script for row in rows if row.n >= SCRIPT_SHARE * totals[row.lang]}
+
+
 def fit_profiles(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  language_column: str = "lang", per_language: int = 5000) -> dict[str, np.ndarray]:
     """One unit vector per language: the bundle of its texts' vectors.
@@ -89,9 +142,7 @@ def fit_profiles(labelled: DataFrame, id_column: str = "doc_id", text_column: st
     the cost of fitting on any corpus.  Rows without a language or without a
     letter teach nothing.  One vector per language comes to the driver.
     """
-    labelled = python_ready(labelled).select(
-        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang"),
-    ).where("lang is not null and text is not null")
+    labelled = _labelled_texts(labelled, id_column, text_column, language_column)
     if labelled.isEmpty():
         return {}
 
@@ -116,23 +167,30 @@ def fit_profiles(labelled: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def identify_languages(documents: DataFrame, profiles: dict[str, np.ndarray], id_column: str = "doc_id",
-                       text_column: str = "text") -> DataFrame:
+                       text_column: str = "text", scripts: Set[str] | None = None) -> DataFrame:
     """Rows ``(id_column, lang_pred, score)``, one per input row, judged by the whole text alone.
 
     ``score`` is the cosine between the text's vector and that of the language,
     negative values as 0.  Null text, text without a letter and an empty set of
-    profiles give ``und`` and 0.  Ties go to the language first in the alphabet.
+    profiles give ``und`` and 0.  So do, if ``scripts`` are given, texts of
+    FEWEST_LETTERS and more of which most letters belong to other scripts: their
+    cosines are chance.  Ties go to the language first in the alphabet.
     Null ids stay null and repeated rows repeat.  Other columns are not read.
     """
     languages = sorted(profiles)
     known = np.array([profiles[language] for language in languages])
 
+    def foreign(text: str | None) -> bool:
+        found = count_scripts(text)
+        return found.total() >= FEWEST_LETTERS and 2 * sum(found[name] for name in scripts) < found.total()
+
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = Profiles()
         for batch in batches:
             found, scores = [], []
-            for text in batch.column(1):
-                vector = texts.of_text(text.as_py()) if languages else None
+            for value in batch.column(1):
+                text = value.as_py()
+                vector = texts.of_text(text) if languages and not (scripts is not None and foreign(text)) else None
                 cosines = np.zeros(1) if vector is None else known @ vector
                 found.append(UNKNOWN if vector is None else languages[int(cosines.argmax())])
                 scores.append(min(1.0, max(0.0, float(cosines.max()))))

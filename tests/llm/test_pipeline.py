@@ -1,3 +1,5 @@
+import numpy as np
+
 import corpus_pipeline
 from tests.llm.made_up import ODD_ROWS, documents, prose
 
@@ -20,6 +22,19 @@ def test_stages_take_effect(spark, scratch):
     assert corpus_pipeline.pack_sequences(spark, docs, scratch).count() >= docs.count()
 
 
+def test_scripts_decide_which_languages_are_unknown(spark, scratch):
+    # Made-up words: random letters of scripts that no labelled document uses, and rare words of one that some do.
+    rng = np.random.default_rng(3)
+    starts = {"greek": 0x3B1, "cyrillic": 0x430, "armenian": 0x561, "hebrew": 0x5D0, "georgian": 0x10D0, "hangul": 0xAC00, "cjk": 0x4E00}
+    foreign = [(100 + i, " ".join("".join(map(chr, start + rng.integers(0, 17, 5))) for _ in range(n)))
+               for i, (start, n) in enumerate((start, n) for start in starts.values() for n in (5, 50, 500))]
+    short = [(200 + i, "".join(map(chr, 0x61 + rng.integers(0, 26, 6)))) for i in range(100)] + [(300, "\u03c0 = 3.14")]
+    labelled = documents(spark, [(i, " ".join(prose(i, 150)) + " \u03b1\u03b2") for i in range(20)], "xx")
+    docs = labelled.unionByName(documents(spark, foreign + short, None))
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, scratch).collect()}
+    assert kept == {*range(20), *(i for i, _ in short)}
+
+
 def test_run_on_an_empty_table(spark, scratch):
     documents(spark, []).write.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
