@@ -23,14 +23,17 @@ class PivotIndex:
     Each vector is represented by the order in which the pivots are near to it.
     The inverted file of a pivot holds its place in the order of every vector.
     Vectors are lifted to one common length by an extra coordinate, so that the
-    largest inner product and the nearest direction are the same vector.
+    largest inner product and the nearest direction are the same vector.  What
+    the lifts add alike for every pivot is left out, as beside a very long vector
+    it would swallow the inner products.
     """
 
     def __init__(self, vectors: np.ndarray, pivots: np.ndarray, longest: float) -> None:
         self.vectors, self.pivots = vectors, pivots
         lift = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(axis=1), 0))
-        pivot_lift = np.sqrt(np.maximum(longest ** 2 - (pivots ** 2).sum(axis=1), 0))
-        self.files = np.ascontiguousarray(self.places(vectors @ pivots.T + np.outer(lift, pivot_lift)).T)
+        squares = (pivots ** 2).sum(axis=1)
+        short_of_longest = squares / (longest + np.sqrt(np.maximum(longest ** 2 - squares, 0)))
+        self.files = np.ascontiguousarray(self.places(vectors @ pivots.T - np.outer(lift, short_of_longest)).T)
 
     @staticmethod
     def places(nearness: np.ndarray) -> np.ndarray:

@@ -27,6 +27,19 @@ def test_recall_order_and_ties(spark, monkeypatch):
     assert found[found["query_id"] == 600].sort_values("rank")["vec_id"].tolist() == list(range(601, 611))
 
 
+def test_one_huge_vector_does_not_hide_the_others(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(2000, 24))
+    vectors[1] *= 1e8
+    table = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(table, F.col("vec_id") % 40 == 0, 10).toPandas()
+    recall = []
+    for query, result in found.groupby("query_id"):
+        order = [i for i in np.argsort(-(vectors @ vectors[query])) if i != query][:10]
+        recall.append(np.isin(order, result["vec_id"]).mean())
+    assert len(recall) == 50 and np.mean(recall) >= 0.9
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.5, 0.5])], "vec_id long, embedding array<double>")
     found = neighbours.nearest_vectors(table, F.col("vec_id") == 0).orderBy("rank").collect()
