@@ -1,9 +1,9 @@
 """Exact removal of passages that repeat anywhere in the corpus.
 
-A suffix array would sort every position of every text.  Here only sampled
-positions are sorted, and the rest is induced from them.  A window of ``length``
-bytes picks the smallest of its grams as its anchor, so equal windows have equal
-anchors at the same place.  Neighbouring windows with one anchor form a block.
+Repeats are found by anchor hashing, without a suffix array.  A window of
+``length`` bytes picks the gram with the smallest hash as its anchor, so equal
+windows have equal anchors at the same place.  Neighbouring windows with one
+anchor form a block.  Equal 64-bit hashes count as equal content.
 
 1. All blocks are sorted by anchor, content and position (by Spark's external
    sort).  A block whose content came earlier is a repeat as a whole.
