@@ -86,7 +86,7 @@ def count_tokens(documents: DataFrame, model_file: str, id_column: str = "doc_id
                  text_column: str = "text") -> DataFrame:
     """Rows ``(id_column, n_tokens, n_words)``, one per input row, over whole texts.
 
-    ``n_words`` counts the stretches between single spaces.  Null and empty texts
+    ``n_words`` counts the stretches without white space.  Null and empty texts
     have none of either; null ids stay null and repeated rows repeat.  Other
     columns are not read.  ``model_file`` must exist on every worker.
     """
@@ -96,7 +96,7 @@ def count_tokens(documents: DataFrame, model_file: str, id_column: str = "doc_id
             texts = batch.column(1).to_pylist()
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(counter.count, texts), pa.int64()),
-                 pa.array((len(spaced_words(text)) if text else 0 for text in texts), pa.int64())],
+                 pa.array((len(text.split()) if text else 0 for text in texts), pa.int64())],
                 [id_column, "n_tokens", "n_words"])
 
     rows = python_ready(documents).select(id_column, text_column)

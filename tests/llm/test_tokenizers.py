@@ -55,6 +55,12 @@ def test_token_counts_match_the_unigram_tokenizer(spark, folder):
         assert row.n_tokens == expected, text
 
 
+def test_words_end_at_any_white_space(spark, folder):
+    texts = ["one\ntwo\tthree   four", " lead and trail \n", "\n \t", "", None]
+    found = token_counts.count_tokens(documents(spark, enumerate(texts)), os.path.join(folder, "piece_bpe_32k.model")).collect()
+    assert {row.doc_id: row.n_words for row in found} == {0: 4, 1: 3, 2: 0, 3: 0, 4: 0}
+
+
 def test_pieces_are_packed_without_gaps(spark, folder):
     rows = [(i, " ".join(prose(i, 3 * i % 700))) for i in range(60)] + ODD_ROWS
     pieces = packing.token_pieces(documents(spark, rows), os.path.join(folder, "byte_bpe_50k.json"), 2, capacity=256)
