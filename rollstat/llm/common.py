@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollstat.session import ship_package, work_path
 
@@ -17,6 +18,12 @@ def read_named(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def field(value: Column | str) -> Column:
+    """A value as text from which it can be told where it ends: ``-`` for null, else its bytes, a colon and itself."""
+    text = (F.col(value) if isinstance(value, str) else value).cast("string")
+    return F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-"))
+
+
 @contextmanager
 def shuffles_removed(spark: SparkSession) -> Iterator[None]:
     """Inside, Spark deletes a query's shuffle files as soon as that query has ended."""

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollstat.llm import byte_bpe, language_id, near_duplicates, neighbours, packing, repeats, token_counts
-from rollstat.llm.common import read_named
+from rollstat.llm import byte_bpe, language_id, mixing, near_duplicates, neighbours, packing, repeats, token_counts
+from rollstat.llm.common import read_named, stored
 
 
 def tokenizer_file(name: str) -> str:
@@ -74,3 +74,20 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that came earlier in the corpus."""
     cut = repeats.without_repeats(read_named(spark, folder, "documents"), length=100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a training mix of all sources takes.
+
+    Sources weigh 1, 2, 3 and so on again, in the order of their names.  Among
+    the documents of a source, those labelled good are twice as likely to be
+    taken as unlabelled ones, and those labelled poor half as likely.
+    """
+    sized = stored(read_named(spark, folder, "documents").select(
+        "doc_id", "source", mixing.count_words("text").alias("size")), "sizes")
+    labels = read_named(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("label"))
+    quality = F.when(F.col("label") == 1, 2.0).when(F.col("label") == 0, 0.5).otherwise(1.0)
+    order = Window.orderBy(F.col("source").asc_nulls_last())
+    weights = sized.select("source").distinct().select("source", (1 + (F.row_number().over(order) - 1) % 3).alias("weight"))
+    return mixing.mix_sources(sized.join(labels, "doc_id", "left").withColumn("quality", quality), weights).select(
+        "doc_id", "size", "source_size", "target", "taken")
