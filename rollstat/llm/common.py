@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollstat.session import ship_package, work_path
 
@@ -54,3 +57,20 @@ def python_ready(df: DataFrame) -> DataFrame:
     """Make this package importable in the Python workers that ``df`` will use."""
     ship_package(df.sparkSession)
     return df
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, as far as its C library can."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow``, after which a task leaves no memory behind in its worker, which later stages use again."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return python_ready(df).mapInArrow(run, schema)

@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollstat.llm.common import python_ready
+from rollstat.llm.common import map_batches
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
 SPACE = ord(" ")
 UNIT = 1 << 20           # a document's profile is bundled as whole numbers, so sums don't depend on their order
-REMEMBERED = 32_768      # letter triples whose vectors a worker keeps
+REMEMBERED = 16_384      # letter triples whose vectors a task keeps
+LETTERS = 4096           # letters whose vectors a task keeps
 SCRIPT_SHARE = 0.01      # of a language's letters; rarer scripts are foreign words in its texts
 FEWEST_LETTERS = 20      # a shorter text can be a name or a formula in letters of another script
 
@@ -58,15 +59,17 @@ class Profiles:
 
     def __init__(self, dimensions: int = DIMENSIONS) -> None:
         self.dimensions = dimensions
-        self.letter_vectors: dict[int, np.ndarray] = {}
         self._forget()
 
     def _forget(self) -> None:
+        self.letter_vectors: dict[int, np.ndarray] = {}
         self.rows: dict[int, int] = {}
         self.vectors = np.empty((REMEMBERED, self.dimensions), dtype=np.float32)
 
     def letter(self, point: int) -> np.ndarray:
         if point not in self.letter_vectors:
+            if len(self.letter_vectors) >= LETTERS:
+                self.letter_vectors.clear()
             bits = np.random.default_rng(point).integers(0, 2, self.dimensions, dtype=np.int8)
             self.letter_vectors[point] = (2 * bits - 1).astype(np.float32)
         return self.letter_vectors[point]
@@ -103,7 +106,7 @@ def _sampled(labelled: DataFrame, per_language: int) -> Column:
 
 
 def _labelled_texts(documents: DataFrame, id_column: str, text_column: str, language_column: str) -> DataFrame:
-    return python_ready(documents).select(
+    return documents.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang"),
     ).where("lang is not null and text is not null")
 
@@ -126,7 +129,7 @@ def fit_scripts(labelled: DataFrame, id_column: str = "doc_id", text_column: str
                                           pa.array(totals.values(), pa.int64())], ["lang", "script", "n"])
 
     sample = labelled.where(_sampled(labelled, per_language)).select("text", "lang")
-    rows = sample.mapInArrow(count, "lang string, script string, n bigint") \
+    rows = map_batches(sample, count, "lang string, script string, n bigint") \
         .groupBy("lang", "script").agg(F.sum("n").alias("n")).collect()
     totals = Counter()
     for row in rows:
@@ -158,7 +161,7 @@ def fit_profiles(labelled: DataFrame, id_column: str = "doc_id", text_column: st
                                                    pa.list_(pa.int64()))], ["lang", "total"])
 
     sample = labelled.where(_sampled(labelled, per_language)).select("text", "lang")
-    parts = sample.mapInArrow(bundle, "lang string, total array<bigint>")
+    parts = map_batches(sample, bundle, "lang string, total array<bigint>")
     sums = parts.select("lang", F.posexplode("total").alias("place", "part")) \
         .groupBy("lang", "place").agg(F.sum("part").alias("total"))
     vectors = sums.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "total"))).alias("total"))
@@ -198,6 +201,6 @@ def identify_languages(documents: DataFrame, profiles: dict[str, np.ndarray], id
                 [batch.column(0), pa.array(found, pa.string()), pa.array(scores, pa.float64())],
                 [id_column, "lang_pred", "score"])
 
-    rows = python_ready(documents).select(id_column, text_column)
-    return rows.mapInArrow(judge, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, "
+    rows = documents.select(id_column, text_column)
+    return map_batches(rows, judge, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, "
                                   "lang_pred string, score double")

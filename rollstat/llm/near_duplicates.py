@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from rollstat.llm.common import python_ready, stored
+from rollstat.llm.common import map_batches, python_ready, stored
 from rollstat.llm.components import connected_components
 from rollstat.llm.shingles import mixed, shingle_set
 
@@ -75,7 +75,7 @@ def _sign(documents: DataFrame, width: int) -> DataFrame:
                  pa.array(signatures, pa.binary())], ["id", "n_shingles", "digest", "signature"])
 
     kind = documents.schema["id"].dataType.simpleString()
-    return documents.mapInArrow(sign, f"id {kind}, n_shingles bigint, digest binary, signature binary")
+    return map_batches(documents, sign, f"id {kind}, n_shingles bigint, digest binary, signature binary")
 
 
 def _postings(sets: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def _postings(sets: DataFrame) -> DataFrame:
 
     kind = sets.schema["id"].dataType.simpleString()
     bucket = Window.partitionBy("key")
-    return sets.select("id", "signature").mapInArrow(post, f"key bigint, id {kind}") \
+    return map_batches(sets.select("id", "signature"), post, f"key bigint, id {kind}") \
         .withColumn("pivot", F.min("id").over(bucket)).withColumn("n", F.count("*").over(bucket)) \
         .where("n > 1").drop("n")
 
@@ -107,7 +107,7 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame
     kind = pairs.schema["a"].dataType.simpleString()
     sides = pairs.join(shingles.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a") \
         .join(shingles.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b")
-    return sides.select("a", "b", "one", "other").mapInArrow(confirm, f"a {kind}, b {kind}")
+    return map_batches(sides.select("a", "b", "one", "other"), confirm, f"a {kind}, b {kind}")
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[pa.Table]:
@@ -176,8 +176,6 @@ def _links_between(postings: DataFrame, sets: DataFrame, shingles: DataFrame, co
     The sets are compared where the bucket lies, the nearest signatures first,
     and a cell returns fewer links than it has sets.  A bucket with more than
     CELL sets is cut into blocks, and each pair of blocks is a cell of its own.
-    Here the upper half of each shingle hash stands for the shingle, which can
-    only add links; they are confirmed afterwards.
     """
     bucket = Window.partitionBy("key")
     labelled = postings.select("key", "id").join(components, "id", "left") \
@@ -190,20 +188,12 @@ def _links_between(postings: DataFrame, sets: DataFrame, shingles: DataFrame, co
     cells = unsettled.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))) \
         .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "component")
 
-    def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            halves = [(np.frombuffer(full.as_py(), "<u8") >> np.uint64(32)).astype("<u4").tobytes() for full in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(halves, pa.binary())], ["id", "signature", "halves"])
-
-    kind = sets.schema["id"].dataType.simpleString()
-    halves = sets.select("id", "signature").join(shingles, "id").mapInArrow(halve, f"id {kind}, signature binary, halves binary")
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, 3):
             key, i, j, own, ids, component = (table.column(k).to_numpy() for k in range(6))
             signatures = unpacked(table.column(6).to_pylist())
-            sets_ = [np.frombuffer(half, "<u4") for half in table.column(7).to_pylist()]
-            sizes = np.array([len(half) for half in sets_])
+            sets_ = [np.frombuffer(full, "<u8") for full in table.column(7).to_pylist()]
+            sizes = np.array([len(full) for full in sets_])
             starts = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1]))))
             links = []
             for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(key)], strict=True):
@@ -214,9 +204,11 @@ def _links_between(postings: DataFrame, sets: DataFrame, shingles: DataFrame, co
             ends = ids[np.array(links, dtype=np.int64).reshape(-1, 2)]
             yield pa.RecordBatch.from_arrays([pa.array(ends.max(axis=1)), pa.array(ends.min(axis=1))], ["a", "b"])
 
-    return cells.join(halves, "id").select("key", "i", "j", "own", "id", "component", "signature", "halves") \
-        .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j") \
-        .mapInArrow(compare, f"a {kind}, b {kind}").distinct()
+    kind = sets.schema["id"].dataType.simpleString()
+    full = cells.join(sets.select("id", "signature"), "id").join(shingles, "id") \
+        .select("key", "i", "j", "own", "id", "component", "signature", "shingles") \
+        .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    return map_batches(full, compare, f"a {kind}, b {kind}").distinct()
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -233,10 +225,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_
     compared with each other, so no link is lost.
 
     Null, empty and blank texts have no shingles and are linked with nothing.
-    Rows with a null id take no part: they are kept and have no component.  Rows
-    that repeat an id share its component.  Other columns are not read.
+    Rows with a null id take no part: they are kept and have no component.  Ids
+    should be unique; rows that repeat one are judged by their own texts.  Other columns are not read.
     """
-    rows = python_ready(documents).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     signed = stored(_sign(rows, width), "signatures")
     sets = stored(signed.where("id is not null and digest is not null").groupBy("digest").agg(
         F.min("id").alias("id"), F.first("signature").alias("signature")), "sets")
@@ -248,8 +240,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shingles, pa.binary())], ["id", "shingles"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    shingles = stored(rows.join(postings.select("id").distinct(), "id", "left_semi")
-                      .mapInArrow(full_sets, f"id {kind}, shingles binary"), "shingles")
+    shingles = stored(map_batches(rows.join(postings.select("id").distinct(), "id", "left_semi"), full_sets,
+                                  f"id {kind}, shingles binary"), "shingles")
 
     signatures = sets.select("id", "signature")
     to_pivot = postings.where("id != pivot").select("id", "pivot").distinct() \
@@ -260,7 +252,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_
     links = stored(_confirmed(to_pivot.select(F.col("id").alias("a"), F.col("nearest.pivot").alias("b")),
                               shingles, percent), "pivot_links")
     components = connected_components(links)
-    more = stored(_confirmed(_links_between(postings, sets, shingles, components, percent), shingles, percent), "more_links")
+    more = stored(_links_between(postings, sets, shingles, components, percent), "more_links")
     if not more.isEmpty():
         components = connected_components(links.union(more))
 

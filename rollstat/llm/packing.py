@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rollstat.llm.common import python_ready, stored
+from rollstat.llm.common import map_batches, python_ready, stored
 from rollstat.llm.words import spaced_words
 
 LARGE_SHARE = 8   # lengths over 1/8 of a sequence are planned, shorter ones fill the gaps
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
+KNOWN_CHARS = 30_000_000
 TOGETHER_CHARS = 1_000_000
 GROUPS = 512      # groups of equally many large pieces; a group counts as its longest length
 
@@ -35,18 +36,23 @@ class ByteBpe:
     def __init__(self, vocabulary_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(vocabulary_file)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
+        self.forget()
         self.break_id = int(self.encode(self.BREAK)[0])
 
     def encode(self, text: str) -> np.ndarray:
         encoded, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoded.ids, dtype="<u4")
 
+    def forget(self) -> None:
+        self.known: dict[str, bytes] = {}
+        self.chars = 0
+
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words that follow a space; forget all others when there are too many."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+        if len(self.known) > KNOWN_WORDS or self.chars > KNOWN_CHARS:
+            self.forget()
         new = words.difference(self.known)
+        self.chars += sum(map(len, new))
         odd = {word for word in new if self.BREAK in word or word[-1:].isspace()}
         for word in odd:
             self.known[word] = self.encode(" " + word).tobytes()
@@ -112,9 +118,10 @@ def token_pieces(documents: DataFrame, vocabulary_file: str, end_id: int, capaci
                 [batch.column(0).take(pa.array(source, pa.int64())), pa.array(piece, pa.int32()),
                  pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(ids, pa.binary())],
                 [id_column, "piece", "start", "length", "token_ids"])
+        tokenizer.forget()
 
-    rows = python_ready(documents).select(id_column, text_column)
-    return rows.mapInArrow(cut, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, "
+    rows = documents.select(id_column, text_column)
+    return map_batches(rows, cut, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, "
                                 "piece int, start bigint, length bigint, token_ids binary")
 
 

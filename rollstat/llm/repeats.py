@@ -6,7 +6,9 @@ windows have equal anchors at the same place.  Neighbouring windows with one
 anchor form a block.  Equal 64-bit hashes count as equal content.
 
 1. All blocks are sorted by anchor, content and position (by Spark's external
-   sort).  A block whose content came earlier is a repeat as a whole.
+   sort).  A block whose content came earlier is a repeat as a whole.  Repeats
+   inside one batch of documents are found before, so a passage that most
+   documents share sends one block per batch to the task of its anchor.
 2. Only where one anchor has blocks of different content, single windows are
    named and sorted in the same way.
 """
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollstat.llm.common import python_ready, stored
+from rollstat.llm.common import map_batches, stored
 from rollstat.llm.shingles import RangeHashes, mixed
 
 GRAM = 32
@@ -72,20 +74,34 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return np.stack([spans[opens, 0], ends[np.append(opens[1:], len(spans)) - 1] if len(spans) else ends], axis=1)
 
 
+def came_earlier(documents: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """True for blocks whose anchor and content another one has in an earlier document or further ahead."""
+    order = np.lexsort((columns[2], documents, columns[1], columns[0]))
+    later = np.zeros(len(order), dtype=bool)
+    later[order[1:]] = (columns[:2, order[1:]] == columns[:2, order[:-1]]).all(axis=0)
+    return later
+
+
 def _post_blocks(rows: DataFrame, length: int) -> DataFrame:
+    """Rows ``(id, anchor, content, first, windows, repeated)``; repeats found here get an anchor of their own."""
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [all_blocks(text.as_py() or "", length) for text in batch.column(1)]
             source = np.repeat(np.arange(len(found)), [part.shape[1] for part in found])
             columns = np.concatenate(found, axis=1) if found else np.empty((4, 0), dtype=np.int64)
+            order = np.unique(batch.column(0).to_numpy(zero_copy_only=False), return_inverse=True)[1][source]
+            repeated = came_earlier(order, columns)
+            place = (order[repeated] << 32 ^ columns[2, repeated]).astype(np.uint64)
+            columns[0, repeated] = mixed(columns[1, repeated].view(np.uint64) + mixed(place)).view(np.int64)
             for start in range(0, len(source), 1 << 20):
                 part = slice(start, start + (1 << 20))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(source[part])), *(pa.array(column[part]) for column in columns[:3]),
-                     pa.array(columns[3][part].astype(np.int32))], ["id", "anchor", "content", "first", "windows"])
+                     pa.array(columns[3][part].astype(np.int32)), pa.array(repeated[part])],
+                    ["id", "anchor", "content", "first", "windows", "repeated"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(post, f"id {kind}, anchor bigint, content bigint, first bigint, windows int")
+    return map_batches(rows, post, f"id {kind}, anchor bigint, content bigint, first bigint, windows int, repeated boolean")
 
 
 def _post_windows(rows: DataFrame, length: int) -> DataFrame:
@@ -107,7 +123,7 @@ def _post_windows(rows: DataFrame, length: int) -> DataFrame:
                                                          ["id", "name", "first"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(post, f"id {kind}, name bigint, first bigint")
+    return map_batches(rows, post, f"id {kind}, name bigint, first bigint")
 
 
 def repeated_spans(documents: DataFrame, length: int = 100, id_column: str = "doc_id",
@@ -116,16 +132,19 @@ def repeated_spans(documents: DataFrame, length: int = 100, id_column: str = "do
 
     A byte is in a span if a string of ``length`` bytes around it also starts
     earlier, in a document with a smaller id or further ahead in the same one.
-    Strings may overlap but never cross documents.  Rows with a null id take no
-    part.  Rows that repeat an id count as one document.  Spans may overlap.
+    Strings may overlap but never cross documents.  Rows with a null id, and
+    those with one id but different texts, take no part.  Equal rows count as
+    one document.  Spans may overlap.
     """
-    rows = python_ready(documents).select(F.col(id_column).alias("id"), F.col(text_column).alias("text")) \
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")) \
         .where("id is not null")
+    texts = rows.groupBy("id").agg(F.min(F.xxhash64("text")).alias("low"), F.max(F.xxhash64("text")).alias("high"))
+    rows = rows.join(texts.where("low != high"), "id", "left_anti")
     anchor = Window.partitionBy("anchor")
     earlier = Window.partitionBy("anchor", "content").orderBy("id", "first")
     sampled = stored(
         _post_blocks(rows, length).repartition("anchor")
-        .withColumn("repeated", F.rank().over(earlier) > 1)
+        .withColumn("repeated", F.col("repeated") | (F.rank().over(earlier) > 1))
         .withColumn("unlike", F.min("content").over(anchor) != F.max("content").over(anchor))
         .where("repeated or unlike").select("id", "first", "windows", "repeated"), "blocks")
     unsettled = sampled.where("not repeated").groupBy("id").agg(F.collect_list(F.struct("first", "windows")).alias("blocks"))
@@ -159,9 +178,10 @@ def without_repeats(documents: DataFrame, length: int = 100, id_column: str = "d
     ``repeated_spans``), joined without a gap; ``n_spans`` counts the removed
     runs.  As a span can start inside a character, ``kept`` is binary;
     ``whole_characters`` keeps characters that are only partly repeated.  Null
-    texts count as empty.  Rows with a null id keep all their text.
+    texts count as empty.  Rows with a null id, or one that stands for several texts,
+    keep all their text.
     """
-    rows = python_ready(documents).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,5 +200,6 @@ def without_repeats(documents: DataFrame, length: int = 100, id_column: str = "d
 
     kind = rows.schema["id"].dataType.simpleString()
     spans = stored(repeated_spans(documents, length, id_column, text_column), "spans")
-    return rows.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(
-        cut, f"`{id_column}` {kind}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
+    return map_batches(
+        rows.join(spans, "id", "left").select("id", "text", "spans"), cut,
+        f"`{id_column}` {kind}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")

@@ -88,3 +88,16 @@ def test_shingles_of_long_texts_do_not_depend_on_blocks(monkeypatch):
     monkeypatch.setattr("rollstat.llm.shingles.BLOCK_BYTES", 64)
     assert np.array_equal(shingle_set(text, 5), whole)
     assert len(whole) == 496
+
+
+def test_hashes_that_agree_in_half_their_bits_hide_no_link(spark):
+    same = bytearray(np.arange(nd.SYMBOLS, dtype="<u2").tobytes())
+    high = np.arange(10, dtype="<u8") << np.uint64(32)
+    # The sets 1 and 2 are alike; 0 shares only the upper half of each hash with both.
+    sets = {0: high, 1: high + np.uint64(1), 2: np.append(high[:9] + np.uint64(1), np.uint64(1) << np.uint64(60))}
+    links = nd._links_between(
+        spark.createDataFrame([(5, i) for i in sets], "key long, id long"),
+        spark.createDataFrame([(i, same) for i in sets], "id long, signature binary"),
+        spark.createDataFrame([(i, bytearray(full.tobytes())) for i, full in sets.items()], "id long, shingles binary"),
+        spark.createDataFrame([], "id long, component long"), 80)
+    assert [(r.a, r.b) for r in links.collect()] == [(2, 1)]

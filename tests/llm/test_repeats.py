@@ -50,3 +50,15 @@ def test_chunks_cover_every_window(monkeypatch):
     _, _, first, windows = repeats.all_blocks(text, 50)
     covered = np.concatenate([np.arange(a, a + n) for a, n in zip(first, windows)])
     assert covered.tolist() == list(range(len(text.encode()) - 49))
+
+
+def test_an_id_of_several_texts_loses_nothing(spark):
+    once, shared = " ".join(prose(70, 40)), " ".join(prose(71, 40))
+    found = repeats.without_repeats(documents(spark, [(1, shared), (5, once), (5, shared), (9, once + shared)]), 50).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in found) == [(1, 0), (5, 0), (5, 0), (9, len(shared.encode()))]
+
+
+def test_repeats_inside_a_batch_are_found_before_the_shuffle():
+    # Columns anchor, content, first; the same block at four places and others beside it.
+    columns = np.array([[7, 7, 7, 7, 7, 8], [1, 1, 1, 2, 1, 1], [30, 10, 20, 5, 10, 10]])
+    assert repeats.came_earlier(np.array([3, 3, 4, 0, 2, 0]), columns).tolist() == [True, True, True, False, False, False]
