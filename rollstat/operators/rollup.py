@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollstat.functions.timefmt import calendar_parts, hour_floor, hour_label, two_decimals
+from rollstat.operators.windows import mean_within
 from rollstat.schemas import TAG_NAMES
 
 PARTITION_COLUMNS = ("year", "month", "day", "hour")
@@ -59,7 +60,7 @@ def hourly_stats(flat: DataFrame, keys: Sequence[str] = ("name",)) -> DataFrame:
         F.sum("_value").alias("sum_value"),
         F.count("_value").alias("samples"),
         F.count(F.lit(1)).alias("row_count"),
-    )
+    ).withColumn("avg_value", mean_within(F.col("avg_value"), "min_value", "max_value"))
 
 
 def numeric_rollup(stats: DataFrame, keys: Sequence[str] = ("name",)) -> DataFrame:

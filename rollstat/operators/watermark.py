@@ -30,14 +30,12 @@ from pyspark.sql import functions as F
 from rollstat.session import checkpoint_root
 
 DEFAULT_ORDER = ("arrival_time", "shard_id", "seq")
-MAX_SLICES = 4096
 
 
 def _slice_count(df: DataFrame, slices: int | None) -> int:
     if slices:
-        return min(int(slices), MAX_SLICES)
-    spark = df.sparkSession
-    return max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES))
+        return int(slices)
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _earlier_max_in_partition(batches):
@@ -89,20 +87,25 @@ def with_watermark(records: DataFrame, time_col: str = "event_time",
             .drop("_slice", "_before", "_t", "_within"))
 
 
-def mark_late(records: DataFrame, seconds: int, time_col: str = "event_time",
-              order: Sequence[str] = DEFAULT_ORDER, slices: int | None = None) -> DataFrame:
-    """Add ``window_end_us``, ``watermark_us`` and ``late`` to records with an event time."""
+def flag_late(marked: DataFrame, seconds: int, time_col: str = "event_time") -> DataFrame:
+    """Add ``window_end_us`` and ``late`` to records with their ``watermark_us``."""
     size = int(seconds) * 1_000_000
-    marked = with_watermark(records, time_col, order, slices)
     window_end = (F.floor(F.unix_micros(time_col) / size) + 1) * size
     return (marked.withColumn("window_end_us", window_end.cast("bigint"))
             .withColumn("late", F.coalesce(F.col("window_end_us") <= F.col("watermark_us"), F.lit(False))))
 
 
-def late_report(marked: DataFrame) -> DataFrame:
-    """Late records with their window end and the watermark that closed it, both in epoch ms."""
+def mark_late(records: DataFrame, seconds: int, time_col: str = "event_time",
+              order: Sequence[str] = DEFAULT_ORDER, slices: int | None = None) -> DataFrame:
+    """Add ``window_end_us``, ``watermark_us`` and ``late`` to records with an event time."""
+    return flag_late(with_watermark(records, time_col, order, slices), seconds, time_col)
+
+
+def late_report(marked: DataFrame, others: Sequence[str] = ()) -> DataFrame:
+    """Late records with their window end and the watermark that closed it, both in epoch ms, and ``others``."""
     return marked.where("late").select(
         "shard_id", "seq", "name", "event_time", "arrival_time",
         F.floor(F.col("window_end_us") / 1000).cast("bigint").alias("window_end"),
         F.floor(F.col("watermark_us") / 1000).cast("bigint").alias("watermark"),
+        *others,
     )

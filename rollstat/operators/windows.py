@@ -48,6 +48,25 @@ def window_stats(records: DataFrame, time_col: str | Column, seconds: int,
                     mean_within(F.col("avgCPU"), "minCPU", "maxCPU").alias("avgCPU"), *extra.keys()))
 
 
+def window_partials(records: DataFrame, time_col: str, seconds: int, keys: Sequence[str] = ("name",),
+                    value: str = "usage_average") -> DataFrame:
+    """What is needed to merge the statistics of a window from several parts: its extremes, sum and count."""
+    end = F.unix_millis(window_column(time_col, seconds)["end"]).alias("timestamp")
+    return records.groupBy(*keys, end).agg(F.min(value).alias("low"), F.max(value).alias("high"),
+                                           F.sum(value).alias("total"), F.count(F.lit(1)).alias("records"))
+
+
+def merged_windows(partials: DataFrame, keys: Sequence[str] = ("name",), min_count: int = 2,
+                   extra: dict[str, Column] | None = None) -> DataFrame:
+    """``window_stats`` from the partials of all parts, with the number of ``records`` and any ``extra`` aggregates."""
+    merged = partials.groupBy("timestamp", *keys).agg(
+        F.max("high").alias("maxCPU"), F.min("low").alias("minCPU"), F.sum("total").alias("total"),
+        F.sum("records").alias("records"), *[agg.alias(name) for name, agg in (extra or {}).items()])
+    mean = mean_within(F.col("total") / F.col("records"), "minCPU", "maxCPU").alias("avgCPU")
+    return merged.where(F.col("records") >= min_count).select(
+        "timestamp", *keys, "maxCPU", "minCPU", mean, "records", *(extra or {}))
+
+
 def first_value_stats(records: DataFrame, time_col: str, seconds: int, order: Sequence[str],
                       keys: Sequence[str] = ("name",), value: str = "usage_average",
                       min_count: int = 2) -> DataFrame:

@@ -41,7 +41,7 @@ def run_hourly_rollup(spark: SparkSession, warehouse: str, output: str,
     """
     flat, obs = observed_history(spark, warehouse)
     result = rollup.formatted_rollup(rollup.hourly_stats(flat, keys), keys)
-    write_partitioned_json(result, output, spread_by=[key for key in keys if key != "name"])
+    write_partitioned_json(result, output)
     return dict(obs.get)
 
 
@@ -157,7 +157,8 @@ def run_incremental_day(spark: SparkSession, warehouse: str, state: str, output:
     merged = (spark.read.parquet(f"{state}/partials").join(touched, "hour_epoch", "left_semi")
               .groupBy("name", "hour_epoch").agg(
                   F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
-                  (F.sum("total") / F.sum("samples")).alias("avg_value")))
+                  (F.sum("total") / F.sum("samples")).alias("avg_value"))
+              .withColumn("avg_value", windows.mean_within(F.col("avg_value"), "min_value", "max_value")))
     write_partitioned_json(rollup.formatted_rollup(merged), output)
 
 

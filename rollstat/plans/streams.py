@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollstat.operators import records
@@ -17,9 +18,11 @@ from rollstat.operators.rollup import PARTITION_COLUMNS
 from rollstat.plans.index import folder_index_options
 from rollstat.schemas import TAG_NAMES
 from rollstat.session import work_path
-from rollstat.sinks import versioned
 from rollstat.sources import tables
-from rollstat.streaming import jobs
+from rollstat.streaming import event_time, jobs
+
+# A backlog is worked off in micro-batches of at most this many files.
+FILES_PER_TRIGGER = 1000
 
 ARCHIVE_SCHEMA = T.StructType(
     [T.StructField("shard_id", T.StringType()), T.StructField("seq", T.LongType()),
@@ -32,7 +35,7 @@ ARCHIVE_SCHEMA = T.StructType(
 def stream_hourly_rollup(spark: SparkSession, warehouse: str) -> DataFrame:
     """Run the streaming hourly rollup over the whole stream and read the upserted table."""
     root = work_path(spark, "stream_hourly_rollup", fresh=True)
-    jobs.run_until_idle(jobs.hourly_rollup_job(tables.stream_table(spark, warehouse, "stream_records"), root,
+    jobs.run_until_idle(jobs.hourly_rollup_job(tables.stream_table(spark, warehouse, "stream_records", FILES_PER_TRIGGER), root,
                                                available_now=True))
     return jobs.read_hourly(spark, f"{root}/hourly")
 
@@ -48,26 +51,66 @@ def stream_window_stats_by_cluster(spark: SparkSession, warehouse: str) -> DataF
 
 
 def _run_live(spark: SparkSession, warehouse: str, keys: tuple[str, ...]) -> DataFrame:
+    return jobs.read_documents(spark, _live_job(spark, warehouse, keys), keys)
+
+
+def _live_job(spark: SparkSession, warehouse: str, keys: tuple[str, ...] = ("name",)) -> str:
     root = work_path(spark, "live_windows", fresh=True)
-    raw = tables.stream_table(spark, warehouse, "stream_records")
+    raw = tables.stream_table(spark, warehouse, "stream_records", FILES_PER_TRIGGER)
     jobs.run_until_idle(jobs.live_window_job(raw, root, keys=keys, index_options=folder_index_options(f"{root}/index"),
                                              available_now=True))
-    return versioned.read_latest(spark, f"{root}/documents", ("timestamp", *keys))
+    return root
+
+
+def ingest_counters(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Run the live job over the stream and add up the counters that it published with each micro-batch."""
+    return jobs.read_counters(spark, _live_job(spark, warehouse))
+
+
+def event_time_window_stats(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Run the event-time mode over the stream, with quarantine, late records and index, and read its documents."""
+    root = work_path(spark, "event_time_windows", fresh=True)
+    raw = tables.stream_table(spark, warehouse, "stream_records", FILES_PER_TRIGGER)
+    jobs.run_until_idle(event_time.event_time_window_job(raw, root, index_options=folder_index_options(f"{root}/index"),
+                                                         available_now=True))
+    return event_time.read_event_time_documents(spark, root)
+
+
+def sharded_log_offsets(spark: SparkSession, warehouse: str, opened: str = "2024-05-09 12:00:00") -> DataFrame:
+    """The live job's documents after a stop and a new start from saved sequence numbers, for two openings.
+
+    ``earliest`` reads every shard from its first record, ``latest`` only what
+    came after the last record before ``opened``.  The first run of each sees
+    the log as it was midway; the second opens it anew and goes on behind the
+    last sequence number of each shard.
+    """
+    log = tables.read_table(spark, warehouse, "stream_records")
+    stream = tables.stream_table(spark, warehouse, "stream_records", FILES_PER_TRIGGER)
+    arrival = F.unix_micros("arrival_time")
+    results = []
+    for start, positions in (("earliest", None), ("latest", jobs.positions_before(log, opened))):
+        rest = log if positions is None else jobs.after_positions(log, positions)
+        midway = F.timestamp_micros(F.lit(rest.agg(((F.min(arrival) + F.max(arrival)) / 2).cast("bigint")).first()[0]))
+        root = work_path(spark, "resumed_windows", fresh=True)
+        for run, part in enumerate((stream.where(F.col("arrival_time") < midway), stream)):
+            jobs.run_until_idle(jobs.live_window_job(part, root, available_now=True, positions=positions, run=run))
+        results.append(jobs.read_documents(spark, root).select(F.lit(start).alias("start"), "*"))
+    return results[0].unionByName(results[1])
 
 
 def socket_window_stats_10s(spark: SparkSession, warehouse: str) -> DataFrame:
     """Run the socket job over the line feed, with quarantine, counters and index, and read its documents."""
     root = work_path(spark, "socket_windows", fresh=True)
-    lines = tables.stream_table(spark, warehouse, "socket_lines")
+    lines = tables.stream_table(spark, warehouse, "socket_lines", FILES_PER_TRIGGER)
     jobs.run_until_idle(jobs.socket_window_job(lines, root, index_options=folder_index_options(f"{root}/index"),
                                                available_now=True))
-    return versioned.read_latest(spark, f"{root}/documents", ("timestamp", "name"))
+    return jobs.read_documents(spark, root)
 
 
 def stream_archive_parquet(spark: SparkSession, warehouse: str) -> DataFrame:
     """Land the stream as Parquet by arrival hour and read the archive back (partition values as strings)."""
     root = work_path(spark, "stream_archive", fresh=True)
-    jobs.run_until_idle(jobs.archive_job(tables.stream_table(spark, warehouse, "stream_records"), root,
+    jobs.run_until_idle(jobs.archive_job(tables.stream_table(spark, warehouse, "stream_records", FILES_PER_TRIGGER), root,
                                          available_now=True))
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{root}/archive").select(*ARCHIVE_SCHEMA.fieldNames())
 
@@ -75,7 +118,7 @@ def stream_archive_parquet(spark: SparkSession, warehouse: str) -> DataFrame:
 def stream_retry_dedup(spark: SparkSession, warehouse: str) -> DataFrame:
     """Land the stream, write it without producer retries as a table the live jobs can read, and return that."""
     root = work_path(spark, "retry_free_stream", fresh=True)
-    jobs.run_until_idle(jobs.landing_job(tables.stream_table(spark, warehouse, "stream_records"), root, available_now=True))
+    jobs.run_until_idle(jobs.landing_job(tables.stream_table(spark, warehouse, "stream_records", FILES_PER_TRIGGER), root, available_now=True))
     landed = spark.read.schema(tables.TABLE_SCHEMAS["stream_records"]).parquet(f"{root}/landed")
     clean = records.without_retries(landed)
     clean.write.parquet(tables.table_path(root, "stream_records"))
@@ -92,7 +135,7 @@ def processing_time_live_windows(spark: SparkSession, warehouse: str, window_sec
     windows although no more input arrives.
     """
     root = work_path(spark, "processing_time_windows", fresh=True)
-    raw = tables.stream_table(spark, warehouse, "stream_records")
+    raw = tables.stream_table(spark, warehouse, "stream_records", FILES_PER_TRIGGER)
     query = jobs.wall_clock_window_job(raw, f"{root}/documents", f"{root}/_checkpoint", window_seconds)
     try:
         _wait_for_closed_windows(query, window_seconds)

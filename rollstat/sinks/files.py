@@ -10,28 +10,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PARTITION_COLUMNS = ("year", "month", "day", "hour")
 
 
-def _by_partition(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
-    """Shuffle rows with equal ``columns`` to one task.
+def together(df: DataFrame, columns: Sequence[str], files: int = 1) -> DataFrame:
+    """Shuffle rows with equal ``columns`` to one task, or to ``files`` tasks by a hash of the row.
 
     The explicit task count keeps adaptive execution from coalescing a small
     result into one task that would then write every partition alone.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *columns)
+    part = [F.pmod(F.xxhash64(*(c for c, kind in df.dtypes if "map<" not in kind)), F.lit(files))] if files > 1 else []
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *columns, *part)
 
 
 def write_partitioned_json(df: DataFrame, path: str, partition_cols: Sequence[str] = PARTITION_COLUMNS,
-                           replace_partitions: bool = True, spread_by: Sequence[str] = ()) -> None:
-    """Write JSON partitioned by ``partition_cols``; replace only the partitions written.
-
-    Each partition is one file, or, with ``spread_by``, as many as tasks share its rows by those columns.
-    """
-    writer = _by_partition(df, [*partition_cols, *spread_by]).write.partitionBy(*partition_cols)
+                           replace_partitions: bool = True, files_per_partition: int = 1) -> None:
+    """Write JSON partitioned by ``partition_cols``; replace only the partitions written."""
+    writer = together(df, partition_cols, files_per_partition).write.partitionBy(*partition_cols)
     if replace_partitions:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -42,16 +40,14 @@ def write_partitioned_json(df: DataFrame, path: str, partition_cols: Sequence[st
 def append_partitioned_parquet(df: DataFrame, path: str, partition_cols: Sequence[str] = PARTITION_COLUMNS,
                                files_per_partition: int = 1) -> None:
     """Append Parquet partitioned by ``partition_cols``, at most ``files_per_partition`` files per partition and write."""
-    salt = [F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))] if files_per_partition > 1 else []
-    _by_partition(df, [*partition_cols, *salt]).write.mode("append").partitionBy(*partition_cols).parquet(path)
+    together(df, partition_cols, files_per_partition).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
-def append_quarantine(rejects: DataFrame, path: str, time_col: str = "arrival_time") -> None:
+def append_quarantine(rejects: DataFrame, path: str, time_col: str = "arrival_time", files_per_day: int = 4) -> None:
     """Append rejected records with their reason to a quarantine table partitioned by UTC arrival date.
 
     The date partition lets old rejects expire by folder; each run appends.  A
-    day's rejects are written by several tasks, split by a hash of the row.
+    day's rejects are written by ``files_per_day`` tasks, split by a hash of the row.
     """
     day = F.date_from_unix_date(F.floor(F.unix_seconds(time_col) / 86400).cast("int")).cast("string")
-    files = rejects.sparkSession.sparkContext.defaultParallelism
-    append_partitioned_parquet(rejects.withColumn("arrival_date", day), path, ["arrival_date"], files)
+    append_partitioned_parquet(rejects.withColumn("arrival_date", day), path, ["arrival_date"], files_per_day)

@@ -4,12 +4,6 @@ Each micro-batch writes its changed rows to its own ``batch_id=<n>`` folder;
 a replay of the same batch overwrites that folder, so a restart after a
 failure neither loses nor doubles rows.  Readers keep, per key, the row of
 the newest batch.
-
-``compact`` folds everything up to the newest batch into a snapshot under
-``_snapshots/upto=<n>``; readers then combine the newest snapshot with the
-batches after it, so a long-running stream does not make every read scan its
-whole history.  Nothing is deleted: retention of old batch folders is left to
-the storage's own lifecycle rules.
 """
 
 from __future__ import annotations
@@ -19,51 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SNAPSHOTS = "_snapshots"
-
-
-def write_version(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
-
-
-def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{SNAPSHOTS}")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return None
-    marks = []
-    for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            marks.append(int(name[len("upto="):]))
-    return max(marks) if marks else None
 
-
-def _versions(spark: SparkSession, path: str) -> DataFrame:
-    snapshot = _latest_snapshot(spark, path)
-    versions = spark.read.parquet(path)
-    if snapshot is None:
-        return versions
-    base = spark.read.parquet(f"{path.rstrip('/')}/{SNAPSHOTS}/upto={snapshot}").withColumn(
-        "batch_id", F.lit(snapshot).cast(versions.schema["batch_id"].dataType))
-    return base.unionByName(versions.where(F.col("batch_id") > snapshot))
+def write_version(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write the rows of a micro-batch and return them as written."""
+    version = f"{path.rstrip('/')}/batch_id={int(batch_id)}"
+    df.write.mode("overwrite").parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """One row per key: the values written by the newest batch."""
-    versions = _versions(spark, path)
+    versions = spark.read.parquet(path)
     values = [c for c in versions.columns if c not in (*keys, "batch_id")]
     latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> int | None:
-    """Write the current latest rows as a snapshot up to the newest batch; returns that batch id."""
-    versions = _versions(spark, path)
-    newest = versions.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return None
-    latest = read_latest(spark, path, keys)
-    latest.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{SNAPSHOTS}/upto={int(newest)}")
-    return int(newest)

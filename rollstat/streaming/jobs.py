@@ -4,16 +4,18 @@ All jobs read a stream with a declared schema, decode it with the same
 expressions as the batch plans and keep their progress in a checkpoint, so a
 stop and restart resumes where it left off.
 
-The jobs on arrival time land each micro-batch (see ``landing``), recompute
-the windows that its new records fall in and upsert them into a versioned
-table and into the index (deterministic ids).  A window therefore shows up as
-soon as it has two records, no record is dropped for lateness, and the last
-window is there when the input ends.  The wall-clock job instead runs in
-``append`` mode and closes its windows with a heartbeat.
+The jobs on arrival time land each micro-batch (see ``landing``) and reduce its
+new records to mergeable statistics per window.  Those of the windows it touches
+are merged with earlier ones and upserted into a versioned table and into the
+index (deterministic ids); landed records are not read again.  A window
+therefore shows up as soon as it has two records, no record is dropped for
+lateness, and the last window is there when the input ends.  The wall-clock job
+instead runs in ``append`` mode and closes its windows with a heartbeat.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +25,17 @@ from pyspark.sql.streaming import StreamingQuery
 from rollstat.functions.decode import REJECT_REASONS
 from rollstat.functions.timefmt import hour_floor
 from rollstat.operators import documents, records, windows
+from rollstat.operators.counters import COUNTERS
 from rollstat.operators.rollup import PARTITION_COLUMNS
 from rollstat.schemas import TAG_NAMES
 from rollstat.sinks import versioned
+from rollstat.sinks.files import together
 from rollstat.sinks.index import write_actions
-from rollstat.streaming.landing import BATCH, hours_of, land, read_landed
+from rollstat.streaming.landing import BATCH, hour_of, land, read_hours, span_of, write_hours
+
+
+# Window statistics are few rows, so they lie in folders by arrival day.
+DAY = "arrival_day"
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -36,70 +44,118 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 second")
 
 
-# ---------------------------------------------------------------- sinks
+# ---------------------------------------------------------------- parts of the jobs
 
-def write_counters(landed: DataFrame, rows_read: int, path: str, batch_id: int) -> None:
-    """Publish one row of counters for a micro-batch: rows read, distinct new records, accepted, rejects by reason."""
-    versioned.write_version(landed.agg(
-        F.lit(rows_read).cast("bigint").alias("rows_read"), F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("reason").isNull()).alias("accepted"),
-        *[F.count_if(F.col("reason") == r).alias(f"rejected_{r}") for r in REJECT_REASONS]), path, batch_id)
+def counters_of(landed: DataFrame, documents: DataFrame, rows_read: int) -> DataFrame:
+    """One row of counters for a micro-batch, which add up over all of them.
 
+    ``documents`` are those of the windows it touched; a window counts as emitted
+    by the micro-batch that brings its second record.  ``positions`` lists the
+    last sequence number of each shard.
+    """
+    shard = "shard_id" if "shard_id" in landed.columns else F.lit("lines").alias("shard_id")
+    sequence = F.max("seq") if "seq" in landed.columns else F.lit(None).cast("bigint")
+    kinds = {"records": F.count("*"), "accepted": F.count_if(F.col("reason").isNull()),
+             **{f"rejected_{r}": F.count_if(F.col("reason") == r) for r in REJECT_REASONS}}
+    by_shard = landed.groupBy(shard).agg(sequence.alias("seq"), *[count.alias(name) for name, count in kinds.items()])
+    records_ = by_shard.agg(F.lit(rows_read).cast("bigint").alias("rows_read"),
+                            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in kinds],
+                            F.collect_list(F.struct("shard_id", "seq")).alias("positions"))
+    known = F.when(F.col("known") >= 2, F.col("known")).otherwise(0)
+    return records_.crossJoin(documents.agg(
+        F.count_if(known == 0).alias("windows_emitted"),
+        F.coalesce(F.sum(F.col("records") - known), F.lit(0)).alias("records_in_emitted_windows")))
 
-def upsert_batches(output: str, keys: Sequence[str], index_options: dict[str, str] | None = None,
-                   window_seconds: int | None = None, fields: Sequence[str] = ()) -> Callable:
-    """A ``foreachBatch`` function: upsert changed rows into a versioned table and, optionally, the index."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        versioned.write_version(batch, output, batch_id)
-        if index_options is not None:
-            docs = documents.window_document_ids(batch, window_seconds, [k for k in keys if k != "timestamp"])
-            write_actions(documents.index_actions(docs, fields), index_options)
-    return handle
+
+def write_documents(docs: DataFrame, keys: Sequence[str], seconds: int, index_options: dict[str, str] | None) -> None:
+    """Write window documents to the index, if there is one."""
+    if index_options is not None:
+        fields = ("timestamp", *keys, "maxCPU", "minCPU", "avgCPU", "window_seconds")
+        write_actions(documents.index_actions(documents.window_document_ids(docs, seconds, keys), fields), index_options)
+
+
+def positions_before(log: DataFrame, time: str) -> DataFrame:
+    """``shard_id, seq``: the last record of each shard that arrived before ``time``."""
+    return log.where(F.col("arrival_time") < F.lit(time).cast("timestamp")).groupBy("shard_id").agg(F.max("seq").alias("seq"))
+
+
+def after_positions(raw: DataFrame, positions: DataFrame) -> DataFrame:
+    """The records of each shard after its position; a shard without one is read from its first record."""
+    last = positions.groupBy("shard_id").agg(F.max("seq").alias("_last"))
+    return raw.join(last, "shard_id", "left").where(F.col("_last").isNull() | (F.col("seq") > F.col("_last"))).select(raw.columns)
 
 
 # ---------------------------------------------------------------- jobs
 
 def _window_job(raw: DataFrame, decode: Callable[[DataFrame], DataFrame], record: Sequence[str], text: str,
                 out_root: str, seconds: int, keys: Sequence[str], index_options: dict[str, str] | None,
-                available_now: bool, interval: str | None) -> dict[str, StreamingQuery]:
-    fields = ("timestamp", *keys, "maxCPU", "minCPU", "avgCPU", "window_seconds")
-    upsert = upsert_batches(f"{out_root}/documents", ("timestamp", *keys), index_options, seconds, fields)
-
-    def accepted(landed: DataFrame) -> DataFrame:
-        rows = landed.where(F.col("reason").isNull())
-        return rows.withColumn("clustername", records.tag("clustername")) if "clustername" in keys else rows
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        hours = hours_of(batch)
-        landed = land(decode(batch), batch_id, f"{out_root}/landed", record, hours)
-        write_counters(landed, batch.count(), f"{out_root}/counters", batch_id)
+                available_now: bool, interval: str | None, run: int = 0) -> dict[str, StreamingQuery]:
+    def handle(batch: DataFrame, number: int) -> None:
+        batch_id = (run << 32) + number
+        spark, span = batch.sparkSession, span_of(batch)
+        landed = land(batch, decode, batch_id, f"{out_root}/landed", record, span).persist()
         rejects = landed.where(F.col("reason").isNotNull()).select(*record, "arrival_time", text, "reason")
         versioned.write_version(rejects, f"{out_root}/rejects", batch_id)
-        # Windows never cross an hour, so the landed hours hold all records of the windows touched.
-        window = windows.window_column("arrival_time", seconds)
-        touched = accepted(landed).select(*(F.col(k).alias(f"_{k}") for k in keys), window.alias("_window")).distinct()
-        known = accepted(read_landed(batch.sparkSession, f"{out_root}/landed", decode(batch), hours)
-                         .where(F.col(BATCH) <= batch_id)).withColumn("_at", window)
-        same = F.col("_at") == F.col("_window")
-        for k in keys:
-            same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
-        upsert(windows.window_stats(known.join(touched, same, "left_semi"), "arrival_time", seconds, keys), batch_id)
-
-    writer = raw.writeStream.option("checkpointLocation", f"{out_root}/_checkpoints/documents").foreachBatch(handle)
+
+        accepted = landed.where(F.col("reason").isNull())
+        if "clustername" in keys:
+            accepted = accepted.withColumn("clustername", records.tag("clustername"))
+        partials = windows.window_partials(accepted, "arrival_time", seconds, keys)
+        start = F.timestamp_millis(F.col("timestamp") - 1000 * seconds)
+        by_day = partials.withColumn(DAY, F.floor(hour_of(start) / 24))
+        write_hours(together(by_day, [DAY]), f"{out_root}/windows", batch_id, DAY)
+        # Only windows of this time span are read; the newest part shows which of them this micro-batch touched.
+        near = read_hours(spark, f"{out_root}/windows", partials, sorted({hour // 24 for hour in span.rows if hour is not None}), DAY).where(
+            (F.col(BATCH) <= batch_id) & F.col("timestamp").between(*span.window_ends(seconds)))
+        merged = windows.merged_windows(near, keys, extra={
+            "known": F.coalesce(F.sum(F.when(F.col(BATCH) < batch_id, F.col("records"))), F.lit(0)),
+            "newest": F.max(BATCH)}).where(F.col("newest") == batch_id).drop("newest")
+        docs = versioned.write_version(merged, f"{out_root}/documents", batch_id)
+        write_documents(docs, keys, seconds, index_options)
+        versioned.write_version(counters_of(landed, docs, sum(span.rows.values())), f"{out_root}/counters", batch_id)
+        landed.unpersist()
+
+    writer = raw.writeStream.option("checkpointLocation", f"{out_root}/_checkpoints/documents-{run}").foreachBatch(handle)
     return {"documents": _trigger(writer, available_now, interval).start()}
 
 
 def live_window_job(raw: DataFrame, out_root: str, window_seconds: int = 5, keys: Sequence[str] = ("name",),
                     index_options: dict[str, str] | None = None, available_now: bool = False,
-                    interval: str | None = None) -> dict[str, StreamingQuery]:
+                    interval: str | None = None, positions: DataFrame | None = None, run: int = 0) -> dict[str, StreamingQuery]:
     """The live job: decode, quarantine rejects, window statistics per key on arrival time, upsert.
 
     ``raw`` is a stream of ``shard_id, seq, arrival_time, data``.  Outputs land
     under ``out_root``: ``documents``, ``rejects`` and ``counters`` (one folder
-    per micro-batch), ``landed`` and the checkpoint.
+    per micro-batch), ``landed``, ``windows`` and the checkpoint.
+
+    A restart with the same ``run`` goes on from Spark's checkpoint.  A higher
+    ``run`` opens the stream anew, for instance after the log has moved, and
+    reads each shard right after the last sequence number that earlier runs
+    saved; windows that were open then go on.  ``positions`` (``shard_id, seq``)
+    names records to start after; without it, shards are read from their first.
     """
+    saved = [positions] if positions is not None else []
+    if run:
+        counters = raw.sparkSession.read.parquet(f"{out_root}/counters").where(F.col("batch_id") < run << 32)
+        saved.append(counters.select(F.inline("positions")))
+    if saved:
+        raw = after_positions(raw, functools.reduce(DataFrame.unionByName, saved))
     return _window_job(raw, records.decode_stream, records.RECORD_KEY, "data", out_root, window_seconds, keys,
-                       index_options, available_now, interval)
+                       index_options, available_now, interval, run)
+
+
+def read_documents(spark: SparkSession, out_root: str, keys: Sequence[str] = ("name",)) -> DataFrame:
+    """The documents of a window job as of its last micro-batch."""
+    return versioned.read_latest(spark, f"{out_root}/documents", ("timestamp", *keys)).select(
+        "timestamp", *keys, "maxCPU", "minCPU", "avgCPU")
+
+
+def read_counters(spark: SparkSession, out_root: str) -> DataFrame:
+    """``counter, value`` rows: what a window job has published, added up over its micro-batches."""
+    published = spark.read.parquet(f"{out_root}/counters")
+    totals = published.withColumn("duplicate_rows", F.col("rows_read") - F.col("records")).agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTERS])
+    return totals.unpivot([], list(COUNTERS), "counter", "value")
 
 
 def socket_window_job(lines: DataFrame, out_root: str, window_seconds: int = 10,
@@ -139,35 +195,6 @@ def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     )
 
 
-def event_time_window_job(raw: DataFrame, out_root: str, window_seconds: int = 5, delay: str = "0 seconds",
-                          index_options: dict[str, str] | None = None, available_now: bool = False,
-                          interval: str | None = None) -> dict[str, StreamingQuery]:
-    """The event-time mode: windows on the record's own time, ascending watermark, late records dropped.
-
-    Spark advances the watermark between micro-batches, so records late
-    within the batch that moved it are still counted; the number dropped is
-    reported in each progress as ``numRowsDroppedByWatermark``.  Records
-    without an event time go to the quarantine as ``missing_time``.
-    """
-    timed = (records.with_time_reason(records.decode_stream(raw)).where(F.col("reason").isNull())
-             .withWatermark("event_time", delay).dropDuplicatesWithinWatermark(list(records.RECORD_KEY)))
-    docs = windows.window_stats(timed, "event_time", window_seconds)
-    fields = ("timestamp", "name", "maxCPU", "minCPU", "avgCPU", "window_seconds")
-    writer = (docs.writeStream.outputMode("append").option("checkpointLocation", f"{out_root}/_checkpoints/documents")
-              .foreachBatch(upsert_batches(f"{out_root}/documents", ("timestamp", "name"), index_options,
-                                           window_seconds, fields)))
-
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
-        decoded = records.with_time_reason(records.decode_stream(batch)).where(F.col("reason").isNotNull())
-        rejects = land(decoded, batch_id, f"{out_root}/landed", records.RECORD_KEY, hours_of(batch))
-        versioned.write_version(rejects.select(*records.RECORD_KEY, "arrival_time", "data", "reason"),
-                                f"{out_root}/rejects", batch_id)
-
-    rejected = raw.writeStream.option("checkpointLocation", f"{out_root}/_checkpoints/rejects").foreachBatch(quarantine)
-    return {"documents": _trigger(writer, available_now, interval).start(),
-            "rejects": _trigger(rejected, available_now, interval).start()}
-
-
 HOURLY_KEYS = ("name", "hour_start")
 
 
@@ -194,8 +221,8 @@ def hourly_rollup_job(raw: DataFrame, out_root: str, available_now: bool = False
                       interval: str | None = None) -> StreamingQuery:
     """Keep an hourly rollup of the stream up to date: each micro-batch adds its partial statistics."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = records.decode_stream(batch).drop("tags", "data")
-        landed = land(decoded, batch_id, f"{out_root}/landed", records.RECORD_KEY, hours_of(batch))
+        landed = land(batch, lambda raw: records.decode_stream(raw).drop("tags", "data"), batch_id, f"{out_root}/landed",
+                      records.RECORD_KEY, span_of(batch))
         versioned.write_version(hourly_partials(landed), f"{out_root}/hourly", batch_id)
 
     writer = raw.writeStream.option("checkpointLocation", f"{out_root}/_checkpoints/hourly").foreachBatch(handle)
@@ -227,11 +254,11 @@ def archive_job(raw: DataFrame, out_root: str, available_now: bool = False,
     table's integer seconds can't hold are null.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landed = land(records.decode_stream(batch), batch_id, f"{out_root}/landed", records.RECORD_KEY, hours_of(batch))
+        landed = land(batch, records.decode_stream, batch_id, f"{out_root}/landed", records.RECORD_KEY, span_of(batch))
         rejects = landed.where(F.col("reason").isNotNull()).select(*records.RECORD_KEY, "arrival_time", "data", "reason")
         versioned.write_version(rejects, f"{out_root}/rejects", batch_id)
         archived = archive_layout(landed.where(F.col("reason").isNull())).withColumn(BATCH, F.lit(batch_id))
-        archived.repartition(*PARTITION_COLUMNS, "shard_id").write.mode("overwrite") \
+        together(archived, [*PARTITION_COLUMNS, "shard_id"]).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS, BATCH).parquet(f"{out_root}/archive")
 
     writer = raw.writeStream.option("checkpointLocation", f"{out_root}/_checkpoints/archive").foreachBatch(handle)
@@ -241,7 +268,7 @@ def archive_job(raw: DataFrame, out_root: str, available_now: bool = False,
 def landing_job(raw: DataFrame, out_root: str, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Land the raw records of the stream, each once, under ``out_root/landed``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        land(batch, batch_id, f"{out_root}/landed", records.RECORD_KEY, hours_of(batch))
+        land(batch, lambda raw: raw, batch_id, f"{out_root}/landed", records.RECORD_KEY, span_of(batch))
 
     writer = raw.writeStream.option("checkpointLocation", f"{out_root}/_checkpoints/landing").foreachBatch(handle)
     return _trigger(writer, available_now, interval).start()

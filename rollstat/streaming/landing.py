@@ -1,44 +1,86 @@
 """Landing of micro-batches: each distinct record is stored once, however late its copies come.
 
 Landed records lie in folders by arrival hour and micro-batch.  Copies of a
-record share its arrival time, so a new micro-batch is compared with the hours
-it touches only, and nothing has to be kept in streaming state or dropped for
-lateness.  A replayed micro-batch replaces its own folders.
+record share its arrival time, so a new micro-batch is compared only with
+landed records of its own time span, and nothing has to be kept in streaming
+state or dropped for lateness.  A replayed micro-batch replaces its own folders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOUR, BATCH = "arrival_hour", "batch_id"
+ROWS_PER_FILE = 250_000
 
 
-def arrival_hour(time_col: str = "arrival_time"):
+def hour_of(time: Column | str) -> Column:
     """Whole hours since the epoch."""
-    return F.floor(F.unix_seconds(time_col) / 3600).cast("bigint")
+    return F.floor(F.unix_seconds(time) / 3600).cast("bigint")
 
 
-def hours_of(batch: DataFrame) -> list[int]:
-    """The arrival hours of a micro-batch."""
-    return [row[0] for row in batch.select(arrival_hour().alias(HOUR)).distinct().collect()]
+@dataclass
+class Span:
+    """What a micro-batch covers: its number of rows by arrival hour, and its first and last arrival in microseconds."""
 
+    rows: dict[int, int]
+    first: int | None
+    last: int | None
 
-def read_landed(spark: SparkSession, path: str, like: DataFrame, hours: Sequence[int]) -> DataFrame:
-    """Landed records of some arrival hours, with the columns of ``like`` and their micro-batch."""
-    schema = like.withColumns({HOUR: F.lit(0).cast("bigint"), BATCH: F.lit(0).cast("bigint")}).schema
-    return spark.read.schema(schema).parquet(path).where(F.col(HOUR).isin(list(hours)))
+    def holds(self, time: Column) -> Column:
+        return time.between(F.timestamp_micros(F.lit(self.first)), F.timestamp_micros(F.lit(self.last)))
 
+    def window_ends(self, seconds: int) -> tuple[int, int]:
+        """Bounds in milliseconds for the ends of the windows in this span."""
+        return (self.first or 0) // 1000, (self.last or 0) // 1000 + 1000 * seconds
 
-def land(decoded: DataFrame, batch_id: int, path: str, key: Sequence[str], hours: Sequence[int]) -> DataFrame:
-    """Store the records of a micro-batch that no earlier one has landed, and return them."""
-    spark = decoded.sparkSession
-    new = decoded.dropDuplicates(list(key))
+
+def span_of(batch: DataFrame) -> Span:
+    time = F.unix_micros("arrival_time")
+    hours = batch.groupBy(hour_of("arrival_time").alias(HOUR)).agg(
+        F.count("*").alias("n"), F.min(time).alias("first"), F.max(time).alias("last")).collect()
+    return Span({row[HOUR]: row.n for row in hours}, min((row.first for row in hours), default=None),
+                max((row.last for row in hours), default=None))
+
+
+def write_hours(rows: DataFrame, path: str, batch_id: int, hour: str = HOUR) -> None:
+    """Store the rows of a micro-batch in folders by hour; a replay replaces them.
+
+    Rows of one hour should lie in few tasks, as each of them writes a file.
+    """
+    rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy(hour, BATCH).parquet(path)
+
+
+def read_hours(spark: SparkSession, path: str, like: DataFrame, hours: Sequence[int], hour: str = HOUR) -> DataFrame:
+    """Stored rows of some hours, with the columns of ``like`` and their micro-batch."""
+    schema = like.withColumns({hour: F.lit(0).cast("bigint"), BATCH: F.lit(0).cast("bigint")}).schema
+    return spark.read.schema(schema).parquet(path).where(F.col(hour).isin(list(hours)))
+
+
+def land(batch: DataFrame, decode: Callable[[DataFrame], DataFrame], batch_id: int, path: str, key: Sequence[str],
+         span: Span) -> DataFrame:
+    """Decode and store the records of a micro-batch that no earlier one has landed, and return them.
+
+    One shuffle brings copies together and each hour's records into one file,
+    or into one for every ROWS_PER_FILE of them.  It comes before the decoding,
+    which is then spread over the cluster and done once for each record.
+    """
+    spark = batch.sparkSession
+    files = F.lit(1)
+    for hour, n in span.rows.items():
+        if n > ROWS_PER_FILE:
+            files = F.when(F.col(HOUR) == hour, n // ROWS_PER_FILE + 1).otherwise(files)
+    placed = batch.withColumn(HOUR, hour_of("arrival_time")).withColumn("_file", F.pmod(F.xxhash64(*key), files))
+    together = [HOUR, "_file"]
+    new = placed.repartition(spark.sparkContext.defaultParallelism, *together).dropDuplicates([*together, *key])
+    like = decode(batch)
     if batch_id > 0:
-        earlier = read_landed(spark, path, decoded, hours).where(F.col(BATCH) < batch_id)
-        new = new.join(earlier.select(*key), list(key), "left_anti").select(decoded.columns)
-    new.withColumns({HOUR: arrival_hour(), BATCH: F.lit(batch_id).cast("bigint")}).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy(HOUR, BATCH).parquet(path)
-    return read_landed(spark, path, decoded, hours).where(F.col(BATCH) == batch_id)
+        earlier = read_hours(spark, path, like, list(span.rows)).where((F.col(BATCH) < batch_id) & span.holds(F.col("arrival_time")))
+        new = new.join(earlier.select(*key), list(key), "left_anti")
+    write_hours(decode(new.drop(*together)).withColumn(HOUR, hour_of("arrival_time")), path, batch_id)
+    return read_hours(spark, path, like, list(span.rows)).where(F.col(BATCH) == batch_id)

@@ -13,6 +13,7 @@ def spark():
     session = build_session("rollstat-tests", master="local[4]", conf={
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
+        "spark.ui.showConsoleProgress": "false",
     })
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

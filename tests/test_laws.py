@@ -41,8 +41,7 @@ def test_statistics_are_ordered(spark, data_root):
                index.history_window_backfill(spark, odd(data_root))):
         assert df.where((F.col("minCPU") > F.col("avgCPU")) | (F.col("avgCPU") > F.col("maxCPU"))).count() == 0
     numeric = history.hourly_rollup_numeric(spark, odd(data_root))
-    assert numeric.where((F.col("min_value") > F.col("avg_value") + 1e-9 * F.abs("avg_value"))
-                         | (F.col("avg_value") > F.col("max_value") + 1e-9 * F.abs("avg_value"))
+    assert numeric.where((F.col("min_value") > F.col("avg_value")) | (F.col("avg_value") > F.col("max_value"))
                          | (F.col("samples") > F.col("row_count"))).count() == 0
 
 

@@ -7,11 +7,13 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from rollstat.operators import watermark, windows
 from rollstat.plans import live
 from rollstat.sinks import versioned
 from rollstat.sources import tables
-from rollstat.streaming import jobs
+from rollstat.streaming import event_time, jobs
 from tests.helpers import T0, record, utc
 
 SCHEMA = pa.schema([("seq", pa.int64()), ("shard_id", pa.string()), ("partition_key", pa.string()),
@@ -80,6 +82,7 @@ def test_live_job_writes_index_with_stable_ids(spark, scratch):
 
 
 def run_event_time(spark, scratch, batches):
+    """Windows (end, mean) and number of late records; each batch lists event times in the order of arrival."""
     wh, out = f"{scratch}/wh", f"{scratch}/out"
     seq = 0
     for i, batch in enumerate(batches):
@@ -88,29 +91,89 @@ def run_event_time(spark, scratch, batches):
             seq += 1
             rows.append((seq, T0 + 1000 + seq, record("k", float(s), T0 + s)))
         write_batch(wh, i, rows)
-    src = tables.stream_table(spark, wh, "stream_records", max_files_per_trigger=1)
-    queries = jobs.event_time_window_job(src, out, available_now=True)
-    jobs.run_until_idle(queries)
-    got = {(r[0] - T0 * 1000, r[4]) for r in docs_of(spark, f"{out}/documents")}
-    dropped = sum(op.get("numRowsDroppedByWatermark", 0)
-                  for p in queries["documents"].recentProgress for op in p.get("stateOperators", []))
-    return got, dropped
+        jobs.run_until_idle(event_time.event_time_window_job(source(spark, wh), out, available_now=True))
+    docs = event_time.read_event_time_documents(spark, out).collect()
+    return {(r.timestamp - T0 * 1000, r.avgCPU) for r in docs}, event_time.late_count(spark, out)
 
 
-def test_event_time_last_window_stays_open(spark, scratch):
-    got, _ = run_event_time(spark, scratch, [[100, 101, 104, 105, 110, 111]])
-    assert got == {(105000, (100 + 101 + 104) / 3)}
+def test_event_time_last_window_is_emitted(spark, scratch):
+    assert run_event_time(spark, scratch, [[100, 101, 104, 105, 110, 111]]) == (
+        {(105000, (100 + 101 + 104) / 3), (115000, 110.5)}, 0)
 
 
-def test_event_time_late_by_one_batch_is_counted(spark, scratch):
-    got, _ = run_event_time(spark, scratch, [[100, 101, 120], [102], [130]])
-    assert got == {(105000, 101.0)}
+def test_event_time_record_is_late_in_any_later_batch(spark, scratch):
+    expected = {(105000, 100.5), (125000, 120.5)}, 1
+    assert run_event_time(spark, f"{scratch}/next", [[100, 101, 120], [121, 102], [130]]) == expected
+    assert run_event_time(spark, f"{scratch}/after", [[100, 101, 120], [121], [102], [130]]) == expected
 
 
-def test_event_time_late_by_two_batches_is_dropped(spark, scratch):
-    got, dropped = run_event_time(spark, scratch, [[100, 101, 120], [121], [102], [130]])
-    assert got == {(105000, 100.5), (125000, 120.5)}
-    assert dropped >= 1
+def test_event_time_does_not_depend_on_the_order_of_files(spark, scratch, data_root):
+    from rollstat.plans import index
+    stored = f"{data_root}/sf0.001"
+    stream = newest_first(spark, stored, f"{scratch}/wh", "stream_records")
+    options = index.folder_index_options(f"{scratch}/idx")
+    jobs.run_until_idle(event_time.event_time_window_job(stream, f"{scratch}/out", window_seconds=60, index_options=options,
+                                                         available_now=True))
+    marked = live.event_time_records(tables.stream_records(spark, stored), 60)
+    expected = {tuple(r)[:4] for r in windows.window_stats(marked.where("not late"), "event_time", 60).collect()}
+    found = event_time.read_event_time_documents(spark, f"{scratch}/out").collect()
+    assert expected and {tuple(r)[:4] for r in found} == expected
+    indexed = index.window_index_contents(spark, f"{scratch}/idx").collect()
+    assert {(r.timestamp, r.name, r.maxCPU, r.minCPU) for r in indexed} == expected
+    late = watermark.late_report(marked).collect()
+    assert late and sorted(event_time.read_late_records(spark, f"{scratch}/out").collect()) == sorted(late)
+    assert event_time.late_count(spark, f"{scratch}/out") == len(late)
+    reasons = {r.reason for r in spark.read.parquet(f"{scratch}/out/rejects").select("reason").distinct().collect()}
+    assert "missing_time" in reasons
+
+
+def test_only_hours_with_another_maximum_before_them_are_judged_again():
+    known = {1: 10, 2: 30, 3: None, 5: 40}
+    assert event_time.hours_to_judge(known, {6: 50}) == {6: 40}
+    assert event_time.hours_to_judge(known, {1: 20}) == {1: None, 2: 20}
+    assert event_time.hours_to_judge(known, {4: 35, 2: 5}) == {2: 10, 4: 30, 5: 35}
+
+
+def test_landed_records_are_not_read_again_for_later_batches(spark, scratch):
+    wh, out = f"{scratch}/wh", f"{scratch}/out"
+    write_batch(wh, 0, [(1, T0, record("cpu", 10, T0)), (2, T0 + 1, record("cpu", 20, T0))])
+    jobs.run_until_idle(jobs.live_window_job(source(spark, wh), out, available_now=True))
+    # Spoil what has landed: only the key of a record may still be needed.
+    landed = spark.read.parquet(f"{out}/landed").where("batch_id = 0").drop("arrival_hour", "batch_id").toPandas()
+    assert len(landed) == 2
+    hour = f"{out}/landed/arrival_hour={T0 // 3600}/batch_id=0"
+    spoilt = spark.read.parquet(hour).withColumn("usage_average", F.lit(9999.0)).checkpoint()
+    spoilt.write.mode("overwrite").parquet(hour)
+    write_batch(wh, 1, [(3, T0 + 2, record("cpu", 60, T0)), (1, T0, record("cpu", 10, T0)), (4, T0 + 70, record("cpu", 1, T0))])
+    jobs.run_until_idle(jobs.live_window_job(source(spark, wh), out, available_now=True))
+    assert docs_of(spark, f"{out}/documents") == {((T0 + 5) * 1000, "cpu", 60.0, 10.0, 30.0)}
+    counters = {r.counter: r.value for r in jobs.read_counters(spark, out).collect()}
+    assert (counters["duplicate_rows"], counters["windows_emitted"], counters["records_in_emitted_windows"]) == (1, 1, 3)
+
+
+def write_log(spark, path, rows):
+    """Add ``rows`` of (shard, seq, arrival seconds, value) to a log."""
+    data = [(seq, shard, "host-1", utc(T0 + at), record("cpu", value, T0)) for shard, seq, at, value in rows]
+    spark.createDataFrame(data, tables.TABLE_SCHEMAS["stream_records"]).coalesce(1).write.mode("append").parquet(path)
+
+
+def test_a_new_run_goes_on_behind_the_last_record_of_each_shard(spark, scratch):
+    wh, out = f"{scratch}/wh", f"{scratch}/out"
+    path = tables.table_path(wh, "stream_records")
+    write_log(spark, path, [("a", 1, 0, 1), ("a", 2, 20, 2), ("b", 7, 1, 3)])
+    opened = jobs.positions_before(tables.read_table(spark, wh, "stream_records"), "2024-01-01 00:00:01")
+    assert [tuple(r) for r in opened.collect()] == [("a", 1)]
+    for name, positions in (("earliest", None), ("latest", opened)):
+        jobs.run_until_idle(jobs.live_window_job(source(spark, wh), f"{out}/{name}", available_now=True, positions=positions))
+    # The window of second 20 is open at the stop; shard c appears after it.
+    write_log(spark, path, [("a", 2, 20, 2), ("a", 3, 21, 4), ("b", 8, 22, 9), ("c", 1, 2, 5), ("c", 2, 40, 6)])
+    for name, positions in (("earliest", None), ("latest", opened)):
+        jobs.run_until_idle(jobs.live_window_job(source(spark, wh), f"{out}/{name}", available_now=True, positions=positions, run=1))
+    late = (T0 * 1000 + 25_000, "cpu", 9.0, 2.0, 5.0)
+    assert docs_of(spark, f"{out}/earliest/documents") == {(T0 * 1000 + 5000, "cpu", 5.0, 1.0, 3.0), late}
+    assert docs_of(spark, f"{out}/latest/documents") == {(T0 * 1000 + 5000, "cpu", 5.0, 3.0, 4.0), late}
+    read = spark.read.parquet(f"{out}/earliest/counters").where(F.col("batch_id") >= 1 << 32).agg(F.sum("rows_read")).first()[0]
+    assert read == 4
 
 
 def test_archive_restart_writes_no_record_twice(spark, scratch):
@@ -207,18 +270,6 @@ def test_cluster_keyed_job_equals_batch(spark, scratch, data_root):
     assert got_rows == expected_rows
 
 
-def test_versioned_table_compaction(spark, scratch):
-    path = f"{scratch}/table"
-    schema = "k string, v long"
-    versioned.write_version(spark.createDataFrame([("a", 1), ("b", 1)], schema), path, 0)
-    versioned.write_version(spark.createDataFrame([("a", 2)], schema), path, 1)
-    assert versioned.compact(spark, path, ["k"]) == 1
-    versioned.write_version(spark.createDataFrame([("b", 3), ("c", 3)], schema), path, 2)
-    versioned.write_version(spark.createDataFrame([("b", 3), ("c", 3)], schema), path, 2)  # a replayed batch
-    got = {tuple(r) for r in versioned.read_latest(spark, path, ["k"]).collect()}
-    assert got == {("a", 2), ("b", 3), ("c", 3)}
-
-
 def test_stream_window_function_matches_batch(spark, scratch):
     from rollstat.operators.custom import stream_window_apply
     wh, out = f"{scratch}/wh", f"{scratch}/out"
