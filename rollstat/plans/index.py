@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollstat.operators import documents
+from rollstat.operators import delivery, documents
 from rollstat.plans import live
 from rollstat.session import checkpoint_root, work_path
 from rollstat.schemas import INDEX_MAPPING
@@ -200,3 +200,13 @@ def history_window_backfill(spark: SparkSession, warehouse: str) -> DataFrame:
     create_index(options, INDEX_MAPPING)
     backfill_index(spark, warehouse, options)
     return window_index_contents(spark, root).select("timestamp", "name", *documents.STAT_FIELDS)
+
+
+def index_write_retry(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How each document sent to the index fares under the writer's retry limit, from the logged replies."""
+    return delivery.delivery_outcomes(tables.read_table(spark, warehouse, "index_replies"))
+
+
+def index_delivery_audit(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Documents that are missing from the index, stored although rejected, or never logged."""
+    return delivery.delivery_audit(tables.metric_docs(spark, warehouse), tables.read_table(spark, warehouse, "index_replies"))

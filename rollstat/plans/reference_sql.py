@@ -266,6 +266,44 @@ SELECT name,
            AS cumulative_share
 FROM counts"""
 
+# The first reply that isn't an overload settles a document; five resends are allowed.
+INDEX_WRITE_RETRY_SQL = """
+WITH replies AS (SELECT DISTINCT doc_id, attempt, status, error FROM index_replies WHERE attempt <= 6),
+open AS (
+    SELECT *, count(*) FILTER (status <> 429) OVER (
+        PARTITION BY doc_id ORDER BY attempt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS settled
+    FROM replies
+)
+SELECT doc_id, count(*) AS attempts, arg_max(status, attempt) AS status,
+       nullif(arg_max(coalesce(error, ''), attempt), '') AS error,
+       CASE WHEN arg_max(status, attempt) IN (200, 201) THEN 'stored'
+            WHEN arg_max(status, attempt) <> 429 THEN 'refused'
+            WHEN max(attempt) = 6 THEN 'given_up' ELSE 'pending' END AS outcome
+FROM open WHERE settled = 0 GROUP BY doc_id"""
+
+INDEX_DELIVERY_AUDIT_SQL = """
+WITH last AS (
+    SELECT doc_id, max(attempt) AS last_attempt, arg_max(status, attempt) AS last_status FROM index_replies GROUP BY doc_id
+)
+SELECT doc_id, 'missing' AS finding, last_attempt, last_status, NULL AS source
+FROM last WHERE last_status IN (200, 201) AND doc_id NOT IN (SELECT doc_id FROM metric_docs)
+UNION ALL
+SELECT d.doc_id, CASE WHEN l.doc_id IS NULL THEN 'unlogged' ELSE 'unconfirmed' END, last_attempt, last_status, source
+FROM metric_docs d LEFT JOIN last l ON l.doc_id = d.doc_id
+WHERE l.doc_id IS NULL OR last_status NOT IN (200, 201)"""
+
+# Each start reads a shard after a position: none, or its last record before the stream was opened.
+SHARDED_LOG_OFFSETS_SQL = STREAM_DECODE + """, positions AS (
+    SELECT 'earliest' AS start, shard_id, NULL AS last FROM decoded GROUP BY shard_id
+    UNION ALL
+    SELECT 'latest', shard_id, max(seq) FILTER (arrival_time < TIMESTAMP '2024-05-09 12:00:00') FROM decoded GROUP BY shard_id
+)
+SELECT start, (epoch_us(arrival_time) // 5000000 + 1) * 5000 AS "timestamp", name,
+       max(v) AS "maxCPU", min(v) AS "minCPU", avg(v) AS "avgCPU"
+FROM decoded JOIN positions USING (shard_id)
+WHERE reason IS NULL AND (last IS NULL OR seq > last)
+GROUP BY ALL HAVING count(*) >= 2"""
+
 # Query name -> statement.
 REFERENCE_SQL = {
     "json_decode_typed": JSON_DECODE_TYPED_SQL,
@@ -294,4 +332,7 @@ REFERENCE_SQL = {
     "stream_hourly_rollup": STREAM_HOURLY_ROLLUP_SQL,
     "stream_archive_parquet": STREAM_ARCHIVE_PARQUET_SQL,
     "arrival_lag_histogram": ARRIVAL_LAG_HISTOGRAM_SQL,
+    "index_write_retry": INDEX_WRITE_RETRY_SQL,
+    "index_delivery_audit": INDEX_DELIVERY_AUDIT_SQL,
+    "sharded_log_offsets": SHARDED_LOG_OFFSETS_SQL,
 }

@@ -57,6 +57,13 @@ WINDOW_DOCUMENT = T.StructType([
     T.StructField("avgCPU", T.DoubleType()),
 ])
 
+INDEX_REPLIES = T.StructType([
+    T.StructField("doc_id", T.StringType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("error", T.StringType()),
+])
+
 HOURLY_ROLLUP = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("timestamp", T.StringType()),

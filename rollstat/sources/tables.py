@@ -1,4 +1,4 @@
-"""Batch and streaming readers for the four metric tables.
+"""Batch and streaming readers for the metric tables.
 
 A *warehouse* is a folder holding one Parquet dataset per table, named
 ``<table>.parquet``.  Every reader declares its schema, so nothing is inferred
@@ -17,6 +17,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "stream_records": schemas.STREAM_RECORDS,
     "socket_lines": schemas.SOCKET_LINES,
     "metric_docs": schemas.METRIC_DOCS,
+    "index_replies": schemas.INDEX_REPLIES,
 }
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 import duckdb
 import pandas as pd
 
-TABLES = ("metric_history", "stream_records", "socket_lines", "metric_docs")
+TABLES = ("metric_history", "stream_records", "socket_lines", "metric_docs", "index_replies")
 
 
 def data_dir(scale: str) -> str:

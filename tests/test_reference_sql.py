@@ -32,6 +32,9 @@ QUERIES = {
     "stream_hourly_rollup": streams.stream_hourly_rollup,
     "stream_archive_parquet": streams.stream_archive_parquet,
     "arrival_lag_histogram": live.arrival_lag_histogram,
+    "index_write_retry": index.index_write_retry,
+    "index_delivery_audit": index.index_delivery_audit,
+    "sharded_log_offsets": streams.sharded_log_offsets,
 }
 
 # Formatted means may differ where the exact mean sits on a rounding boundary.
