@@ -139,7 +139,8 @@ def repeated_spans(documents: DataFrame, length: int = 100, id_column: str = "do
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")) \
         .where("id is not null")
     texts = rows.groupBy("id").agg(F.min(F.xxhash64("text")).alias("low"), F.max(F.xxhash64("text")).alias("high"))
-    rows = rows.join(texts.where("low != high"), "id", "left_anti")
+    # Written first, so that Spark knows its size and only moves the texts if it is large.
+    rows = rows.join(stored(texts.where("low != high").select("id"), "several_texts"), "id", "left_anti")
     anchor = Window.partitionBy("anchor")
     earlier = Window.partitionBy("anchor", "content").orderBy("id", "first")
     sampled = stored(
