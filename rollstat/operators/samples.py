@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import functools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollstat.functions.timefmt import landing_hour
-from rollstat.operators.rollup import PARTITION_COLUMNS, flatten_history
+from rollstat.operators.rollup import PARTITION_COLUMNS, flatten_history, hourly_stats
 from rollstat.schemas import TAG_NAMES
 
 SAMPLE = ("name", "timestamp", "usage_average", *TAG_NAMES)
 SECONDS_A_DAY = 86_400
 
 
+def in_history_layout(flat: DataFrame) -> DataFrame:
+    """Flat samples with their value and tags nested, as the history table holds them."""
+    return flat.select("name", "timestamp", F.struct("usage_average").alias("fields"), F.struct(*TAG_NAMES).alias("tags"),
+                       *PARTITION_COLUMNS)
+
+
 def distinct_samples(history: DataFrame) -> DataFrame:
     """One row per sample in the history table's own layout, with the number of its ``copies``.
 
@@ -26,6 +34,14 @@ def distinct_samples(history: DataFrame) -> DataFrame:
                           F.struct(*TAG_NAMES).alias("tags"), "copies", *(f"landing.{p}" for p in PARTITION_COLUMNS))
 
 
+def missing_samples(samples: DataFrame, history: DataFrame) -> DataFrame:
+    """The ``samples`` of which ``history`` has no copy; both in the history table's layout, each sample once."""
+    columns = ["name", "timestamp", "fields.usage_average", *(f"tags.{tag}" for tag in TAG_NAMES)]
+    new, known = samples.alias("new"), history.alias("known")
+    same = functools.reduce(Column.__and__, [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in columns])
+    return new.join(known, same, "left_anti")
+
+
 def reporting_gaps(history: DataFrame, longest: int = 900) -> DataFrame:
     """Stretches of more than ``longest`` seconds in which a host sent no sample, also those still open at the end.
 
@@ -65,3 +81,22 @@ def usage_percentiles(history: DataFrame, percents: tuple[int, ...] = (50, 95, 9
         F.first("samples").alias("samples"),
         *[F.min(F.when(100 * F.col("up_to") >= percent * F.col("samples"), F.col("value"))).alias(f"p{percent}")
           for percent in percents])
+
+
+def usage_anomalies(history: DataFrame, hours: int = 168, fewest: int = 24, limit: float = 3.0) -> DataFrame:
+    """Hours in which a cluster's mean usage lay more than ``limit`` standard deviations from its usual level.
+
+    The usual level comes from the hourly means of the same name and cluster in
+    the ``hours`` before, of which there must be ``fewest``.  Hours after a
+    stretch of constant usage have no deviation to measure by and are left out.
+    """
+    usable = flatten_history(history).where("clustername IS NOT NULL AND usage_average IS NOT NULL AND NOT isnan(usage_average)")
+    before = Window.partitionBy("name", "clustername").orderBy("hour_epoch").rangeBetween(-3600 * hours, -1)
+    means = hourly_stats(usable, ("name", "clustername")).select(
+        "name", "clustername", "hour_epoch", "avg_value", F.count("avg_value").over(before).alias("known"),
+        F.avg("avg_value").over(before).alias("usual_value"), F.stddev_samp("avg_value").over(before).alias("spread"))
+    away = F.col("avg_value") - F.col("usual_value")
+    return means.where((F.col("known") >= fewest) & (F.col("spread") > 1e-6 * F.abs("usual_value"))
+                       & (F.abs(away) > limit * F.col("spread"))).select(
+        "name", "clustername", F.timestamp_seconds("hour_epoch").alias("hour_start"), "avg_value", "usual_value",
+        (away / F.col("spread")).alias("deviations"))

@@ -200,3 +200,8 @@ def host_reporting_gaps(spark: SparkSession, warehouse: str) -> DataFrame:
 def host_usage_percentiles(spark: SparkSession, warehouse: str) -> DataFrame:
     """Median, 95th and 99th percentile of usage per metric name, host and day."""
     return samples.usage_percentiles(tables.history(spark, warehouse))
+
+
+def cluster_usage_anomalies(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The hours in which a cluster's usage of a metric was far from its level of the seven days before."""
+    return samples.usage_anomalies(tables.history(spark, warehouse))

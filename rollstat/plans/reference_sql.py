@@ -304,6 +304,43 @@ FROM decoded JOIN positions USING (shard_id)
 WHERE reason IS NULL AND (last IS NULL OR seq > last)
 GROUP BY ALL HAVING count(*) >= 2"""
 
+HOST_LATEST_USAGE_SQL = "WITH " + _decode(
+    "(SELECT shard_id, seq, any_value(partition_key) AS moid, any_value(arrival_time) AS arrival_time, any_value(data) AS data "
+    "FROM stream_records GROUP BY shard_id, seq)", "data", "shard_id, seq, moid, arrival_time AT TIME ZONE 'UTC' AS arrival_time") + """,
+ranked AS (
+    SELECT *, tags['cpu'] AS cpu, row_number() OVER (
+        PARTITION BY moid, name, tags['cpu'] ORDER BY event_time DESC, arrival_time DESC, shard_id DESC, seq DESC) AS place
+    FROM decoded WHERE reason IS NULL AND event_time IS NOT NULL
+)
+SELECT moid, name, cpu, v AS usage_average, event_time, arrival_time FROM ranked WHERE place = 1"""
+
+CLUSTER_USAGE_ANOMALIES_SQL = """WITH hours AS (
+    SELECT name, tags.clustername AS clustername, "timestamp"::BIGINT // 3600 AS h, avg(fields.usage_average) AS avg_value
+    FROM metric_history
+    WHERE name IS NOT NULL AND "timestamp" IS NOT NULL AND tags.clustername IS NOT NULL AND NOT isnan(fields.usage_average)
+    GROUP BY ALL
+), compared AS (
+    SELECT a.name, a.clustername, a.h, a.avg_value, avg(b.avg_value) AS usual_value, stddev_samp(b.avg_value) AS spread
+    FROM hours a JOIN hours b ON a.name = b.name AND a.clustername = b.clustername AND b.h BETWEEN a.h - 168 AND a.h - 1
+    GROUP BY ALL HAVING count(*) >= 24
+)
+SELECT name, clustername, make_timestamp(h * 3600000000) AS hour_start, avg_value, usual_value,
+       (avg_value - usual_value) / spread AS deviations
+FROM compared WHERE spread > 1e-6 * abs(usual_value) AND abs(avg_value - usual_value) > 3 * spread"""
+
+HISTORY_STREAM_MERGE_SQL = f"""WITH arrived AS ({STREAM_ARCHIVE_PARQUET_SQL}), landed AS ({HISTORY_PARQUET_ARCHIVE_SQL}),
+once AS (
+    SELECT name, "timestamp", usage_average, clustername, cpu, dcname, esxhostname, host, moid, source, vcenter, min(new) AS new
+    FROM (SELECT *, 0 AS new FROM landed UNION ALL BY NAME SELECT * EXCLUDE (shard_id, seq), 1 AS new FROM arrived)
+    GROUP BY ALL
+), hours AS (
+    SELECT name, "timestamp"::BIGINT // 3600 AS h, new, CASE WHEN NOT isnan(usage_average) THEN usage_average END AS v
+    FROM once WHERE name IS NOT NULL AND "timestamp" IS NOT NULL
+)
+SELECT name, make_timestamp(h * 3600000000) AS hour_start, min(v) AS min_value, max(v) AS max_value, avg(v) AS avg_value,
+       count(*) AS samples, sum(new)::BIGINT AS new_samples
+FROM hours GROUP BY name, h"""
+
 # Query name -> statement.
 REFERENCE_SQL = {
     "json_decode_typed": JSON_DECODE_TYPED_SQL,
@@ -335,4 +372,7 @@ REFERENCE_SQL = {
     "index_write_retry": INDEX_WRITE_RETRY_SQL,
     "index_delivery_audit": INDEX_DELIVERY_AUDIT_SQL,
     "sharded_log_offsets": SHARDED_LOG_OFFSETS_SQL,
+    "host_latest_usage": HOST_LATEST_USAGE_SQL,
+    "cluster_usage_anomalies": CLUSTER_USAGE_ANOMALIES_SQL,
+    "history_stream_merge": HISTORY_STREAM_MERGE_SQL,
 }

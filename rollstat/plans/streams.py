@@ -18,6 +18,7 @@ from rollstat.operators.rollup import PARTITION_COLUMNS
 from rollstat.plans.index import folder_index_options
 from rollstat.schemas import TAG_NAMES
 from rollstat.session import work_path
+from rollstat.sinks import versioned
 from rollstat.sources import tables
 from rollstat.streaming import event_time, jobs
 
@@ -107,6 +108,14 @@ def socket_window_stats_10s(spark: SparkSession, warehouse: str) -> DataFrame:
     return jobs.read_documents(spark, root)
 
 
+def host_latest_usage(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Run the current-state job over the stream: the latest usage of every host, metric and CPU instance."""
+    root = work_path(spark, "latest_usage", fresh=True)
+    jobs.run_until_idle(jobs.latest_usage_job(tables.stream_table(spark, warehouse, "stream_records", FILES_PER_TRIGGER), root,
+                                              available_now=True))
+    return versioned.read_latest(spark, f"{root}/latest", jobs.LATEST_KEYS)
+
+
 def stream_archive_parquet(spark: SparkSession, warehouse: str) -> DataFrame:
     """Land the stream as Parquet by arrival hour and read the archive back (partition values as strings)."""
     root = work_path(spark, "stream_archive", fresh=True)

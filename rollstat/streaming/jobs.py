@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollstat.functions.decode import REJECT_REASONS
+from rollstat.functions.decode import REJECT_REASONS, decode_metrics
 from rollstat.functions.timefmt import hour_floor
 from rollstat.operators import documents, records, windows
 from rollstat.operators.counters import COUNTERS
@@ -196,6 +196,7 @@ def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 HOURLY_KEYS = ("name", "hour_start")
+LATEST_KEYS = ("moid", "name", "cpu")
 
 
 def hourly_partials(decoded: DataFrame) -> DataFrame:
@@ -265,6 +266,26 @@ def archive_job(raw: DataFrame, out_root: str, available_now: bool = False,
     return {"archive": _trigger(writer, available_now, interval).start()}
 
 
+def latest_usage_job(raw: DataFrame, out_root: str, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Keep a table of the latest usage of every host, metric and CPU instance up to date.
+
+    Streaming state holds one record for each of them, so it grows with the
+    fleet, not with the stream.  There is no watermark: a record counts however
+    late it comes, and a copy or an older record changes nothing.
+    """
+    decoded = decode_metrics(raw.select(*records.RECORD_KEY, "partition_key", "arrival_time", "data"), "data")
+    newest = F.max(F.struct("event_time", "arrival_time", "shard_id", "seq", "usage_average")).alias("newest")
+    latest = decoded.where("reason IS NULL AND event_time IS NOT NULL").groupBy(
+        F.col("partition_key").alias("moid"), "name", records.tag("cpu").alias("cpu")).agg(newest)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select(*LATEST_KEYS, "newest.usage_average", "newest.event_time", "newest.arrival_time")
+        versioned.write_version(changed, f"{out_root}/latest", batch_id)
+
+    writer = latest.writeStream.outputMode("update").option("checkpointLocation", f"{out_root}/_checkpoints/latest").foreachBatch(handle)
+    return _trigger(writer, available_now, interval).start()
+
+
 def landing_job(raw: DataFrame, out_root: str, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Land the raw records of the stream, each once, under ``out_root/landed``."""
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rollstat.plans import history, index, live, reference_sql, streams
+from rollstat.plans import history, index, live, load, reference_sql, streams
 from tests.support import compare, data_dir, duckdb_frame
 
 QUERIES = {
@@ -35,6 +35,9 @@ QUERIES = {
     "index_write_retry": index.index_write_retry,
     "index_delivery_audit": index.index_delivery_audit,
     "sharded_log_offsets": streams.sharded_log_offsets,
+    "host_latest_usage": streams.host_latest_usage,
+    "cluster_usage_anomalies": history.cluster_usage_anomalies,
+    "history_stream_merge": load.history_stream_merge,
 }
 
 # Formatted means may differ where the exact mean sits on a rounding boundary.
