@@ -23,13 +23,6 @@ from rollstat.session import ship_package
 WindowFn = Callable[[dict, pd.DataFrame], "dict | None"]
 
 
-def _rows_of(result, schema: StructType) -> pd.DataFrame:
-    names = [f.name for f in schema.fields]
-    if result is None:
-        return pd.DataFrame({n: pd.Series(dtype="object") for n in names})
-    return pd.DataFrame([{n: result.get(n) for n in names}])
-
-
 def _complete_groups(batches, group_cols: list[str]):
     """(key dict, frame) for every group of batches sorted by ``group_cols``.
 
@@ -130,65 +123,36 @@ def window_apply(records: DataFrame, fn: WindowFn, schema: StructType | str, tim
     returns one row per group it emits, with the group columns.  That lets the
     caller use pandas group-by operations over thousands of windows at once.
     """
+    if partial is not None:
+        parts = window_parts(records, partial, partial_schema, time_col, seconds, keys, salt, salt_col, salt_span, vectorized)
+        return combine_parts(parts, fn, schema, keys, vectorized)
+    ship_package(records.sparkSession)
+    staged = records.withColumn("window_end", F.unix_millis(window_column(time_col, seconds).end))
+    return _apply_sorted(staged, [*keys, "window_end"], fn, _struct(schema), keep_keys=False, vectorized=vectorized)
+
+
+def _struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def window_parts(records: DataFrame, partial: WindowFn, partial_schema: StructType | str, time_col: str, seconds: int,
+                 keys: Sequence[str] = ("name",), salt: int = 16, salt_col: str | None = None, salt_span: int = 4096,
+                 vectorized: bool = False) -> DataFrame:
+    """The first step of ``window_apply``: keys, ``window_end`` and the columns of ``partial``, up to ``salt`` rows a window."""
     ship_package(records.sparkSession)
-    out_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     group_cols = [*keys, "window_end"]
     staged = records.withColumn("window_end", F.unix_millis(window_column(time_col, seconds).end))
-    if partial is None:
-        return _apply_sorted(staged, group_cols, fn, out_schema, keep_keys=False, vectorized=vectorized)
-    mid = StructType.fromDDL(partial_schema) if isinstance(partial_schema, str) else partial_schema
-    mid_full = StructType(list(staged.select(*group_cols).schema.fields) + list(mid.fields))
     if salt_col:
         spread = F.xxhash64(F.floor(F.col(salt_col) / F.lit(int(salt_span))))
     else:
         spread = F.xxhash64(*staged.columns)
     salted = staged.withColumn("_salt", F.pmod(spread, F.lit(int(salt))))
-    mid_with_salt = StructType(list(mid_full.fields) + [salted.schema["_salt"]])
-    partials = _apply_sorted(salted, [*group_cols, "_salt"], partial, mid_with_salt, keep_keys=True,
-                             vectorized=vectorized).drop("_salt")
-    return _apply_sorted(partials, group_cols, fn, out_schema, keep_keys=False, vectorized=vectorized)
-
-
-def stream_window_apply(records: DataFrame, fn: WindowFn, schema: StructType | str, time_col: str, seconds: int,
-                        partial: WindowFn, partial_schema: StructType | str, keys: Sequence[str] = ("name",),
-                        delay: str = "0 seconds") -> DataFrame:
-    """``window_apply`` on a stream: each window's function runs once the watermark passes its end.
-
-    Every micro-batch reduces a group's new records with ``partial`` and keeps
-    only those partial rows in the group's state, so state grows with the
-    number of micro-batches touching a window, not with its records.  An
-    event-time timeout at the window end fires ``fn(group, partials)``, which
-    emits zero or one row (append mode); records behind the watermark are
-    dropped as late.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    from pyspark.sql.types import ArrayType, StructField
+    schema = StructType([*staged.select(*group_cols).schema.fields, *_struct(partial_schema).fields, salted.schema["_salt"]])
+    return _apply_sorted(salted, [*group_cols, "_salt"], partial, schema, keep_keys=True, vectorized=vectorized).drop("_salt")
 
-    ship_package(records.sparkSession)
-    out_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    mid = StructType.fromDDL(partial_schema) if isinstance(partial_schema, str) else partial_schema
-    state_schema = StructType([StructField("parts", ArrayType(mid))])
-    group_cols = [*keys, "window_end"]
-    staged = (records.withWatermark(time_col, delay)
-              .withColumn("window_end", F.unix_millis(window_column(time_col, seconds).end)))
-    names = [f.name for f in mid.fields]
-
-    def step(key, batches, state):
-        group = dict(zip(group_cols, key))
-        if state.hasTimedOut:
-            parts = [dict(zip(names, p)) for p in state.get[0]]
-            state.remove()
-            rows = _rows_of(fn(group, pd.DataFrame(parts, columns=names)), out_schema)
-            if len(rows):
-                yield rows
-            return
-        parts = [tuple(p) for p in state.get[0]] if state.exists else []
-        for pdf in batches:
-            result = partial(group, pdf)
-            if result is not None:
-                parts.append(tuple(result.get(n) for n in names))
-        state.update((parts,))
-        state.setTimeoutTimestamp(int(group["window_end"]))
 
-    return staged.groupBy(*group_cols).applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
+def combine_parts(parts: DataFrame, fn: WindowFn, schema: StructType | str, keys: Sequence[str] = ("name",),
+                  vectorized: bool = False) -> DataFrame:
+    """The second step of ``window_apply``: ``fn`` over all parts of each window, whichever step or micro-batch made them."""
+    ship_package(parts.sparkSession)
+    return _apply_sorted(parts, [*keys, "window_end"], fn, _struct(schema), keep_keys=False, vectorized=vectorized)

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollstat.operators import records
+from rollstat.operators.documents import STAT_FIELDS, parse_stored
 from rollstat.operators.rollup import PARTITION_COLUMNS
-from rollstat.plans.index import folder_index_options
-from rollstat.schemas import TAG_NAMES
+from rollstat.plans import live
+from rollstat.plans.index import folder_index_options, read_folder_index
+from rollstat.schemas import INDEX_MAPPING, TAG_NAMES
 from rollstat.session import work_path
 from rollstat.sinks import versioned
+from rollstat.sinks.index import create_index
 from rollstat.sources import tables
 from rollstat.streaming import event_time, jobs
 
@@ -108,6 +111,15 @@ def socket_window_stats_10s(spark: SparkSession, warehouse: str) -> DataFrame:
     return jobs.read_documents(spark, root)
 
 
+def window_custom_agg(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Run a caller-supplied window function over the stream: count, statistics, spread and first value of each window."""
+    root = work_path(spark, "window_functions", fresh=True)
+    jobs.run_until_idle(jobs.window_function_job(
+        tables.stream_table(spark, warehouse, "stream_records", FILES_PER_TRIGGER), root, live.window_summary_frames, live.WINDOW_SUMMARY,
+        live.window_summary_partial_frames, live.WINDOW_SUMMARY_PARTIAL, live.LIVE_WINDOW_SECONDS, vectorized=True, available_now=True))
+    return versioned.read_latest(spark, f"{root}/documents", ("timestamp", "name"))
+
+
 def host_latest_usage(spark: SparkSession, warehouse: str) -> DataFrame:
     """Run the current-state job over the stream: the latest usage of every host, metric and CPU instance."""
     root = work_path(spark, "latest_usage", fresh=True)
@@ -136,7 +148,7 @@ def stream_retry_dedup(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def processing_time_live_windows(spark: SparkSession, warehouse: str, window_seconds: int = 5) -> DataFrame:
-    """Run the wall-clock job over the stream until its windows have closed; read what it emitted.
+    """Run the wall-clock job over the stream until its windows have closed; read what it sent to the index.
 
     Records are stamped with the time they are processed, so the rows depend
     on when the query runs: the whole stored stream is one micro-batch and
@@ -145,13 +157,15 @@ def processing_time_live_windows(spark: SparkSession, warehouse: str, window_sec
     """
     root = work_path(spark, "processing_time_windows", fresh=True)
     raw = tables.stream_table(spark, warehouse, "stream_records", FILES_PER_TRIGGER)
-    query = jobs.wall_clock_window_job(raw, f"{root}/documents", f"{root}/_checkpoint", window_seconds)
+    options = folder_index_options(f"{root}/index")
+    create_index(options, INDEX_MAPPING)
+    query = jobs.wall_clock_window_job(raw, options, f"{root}/_checkpoint", window_seconds)
     try:
         _wait_for_closed_windows(query, window_seconds)
     finally:
         query.stop()
-    schema = "timestamp long, name string, maxCPU double, minCPU double, avgCPU double, records long"
-    return spark.read.schema(schema).parquet(f"{root}/documents")
+    records_ = F.try_variant_get(F.try_parse_json("source"), "$.records", "bigint").alias("records")
+    return parse_stored(read_folder_index(spark, f"{root}/index")).select("timestamp", "name", *STAT_FIELDS, records_)
 
 
 def _file_rows(progress: dict) -> int:

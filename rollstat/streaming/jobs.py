@@ -18,20 +18,20 @@ from __future__ import annotations
 import functools
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollstat.functions.decode import REJECT_REASONS, decode_metrics
 from rollstat.functions.timefmt import hour_floor
-from rollstat.operators import documents, records, windows
+from rollstat.operators import custom, documents, records, windows
 from rollstat.operators.counters import COUNTERS
 from rollstat.operators.rollup import PARTITION_COLUMNS
 from rollstat.schemas import TAG_NAMES
 from rollstat.sinks import versioned
 from rollstat.sinks.files import together
-from rollstat.sinks.index import write_actions
-from rollstat.streaming.landing import BATCH, hour_of, land, read_hours, span_of, write_hours
+from rollstat.sinks.index import stream_actions, write_actions
+from rollstat.streaming.landing import BATCH, Span, hour_of, land, read_hours, span_of, write_hours
 
 
 # Window statistics are few rows, so they lie in folders by arrival day.
@@ -85,6 +85,19 @@ def after_positions(raw: DataFrame, positions: DataFrame) -> DataFrame:
     return raw.join(last, "shard_id", "left").where(F.col("_last").isNull() | (F.col("seq") > F.col("_last"))).select(raw.columns)
 
 
+def _with_earlier_parts(parts: DataFrame, end: str, seconds: int, path: str, batch_id: int, span: Span) -> DataFrame:
+    """Store what a micro-batch adds to its windows; return all parts of the windows in its time span.
+
+    ``end`` names the column with the window's end.  The newest ``batch_id`` of
+    a window's parts shows whether this micro-batch touched it.
+    """
+    day = F.floor(hour_of(F.timestamp_millis(F.col(end) - 1000 * seconds)) / 24)
+    write_hours(together(parts.withColumn(DAY, day), [DAY]), path, batch_id, DAY)
+    days = sorted({hour // 24 for hour in span.rows if hour is not None})
+    return read_hours(parts.sparkSession, path, parts, days, DAY).where(
+        (F.col(BATCH) <= batch_id) & F.col(end).between(*span.window_ends(seconds)))
+
+
 # ---------------------------------------------------------------- jobs
 
 def _window_job(raw: DataFrame, decode: Callable[[DataFrame], DataFrame], record: Sequence[str], text: str,
@@ -92,7 +105,7 @@ def _window_job(raw: DataFrame, decode: Callable[[DataFrame], DataFrame], record
                 available_now: bool, interval: str | None, run: int = 0) -> dict[str, StreamingQuery]:
     def handle(batch: DataFrame, number: int) -> None:
         batch_id = (run << 32) + number
-        spark, span = batch.sparkSession, span_of(batch)
+        span = span_of(batch)
         landed = land(batch, decode, batch_id, f"{out_root}/landed", record, span).persist()
         rejects = landed.where(F.col("reason").isNotNull()).select(*record, "arrival_time", text, "reason")
         versioned.write_version(rejects, f"{out_root}/rejects", batch_id)
@@ -101,12 +114,7 @@ def _window_job(raw: DataFrame, decode: Callable[[DataFrame], DataFrame], record
         if "clustername" in keys:
             accepted = accepted.withColumn("clustername", records.tag("clustername"))
         partials = windows.window_partials(accepted, "arrival_time", seconds, keys)
-        start = F.timestamp_millis(F.col("timestamp") - 1000 * seconds)
-        by_day = partials.withColumn(DAY, F.floor(hour_of(start) / 24))
-        write_hours(together(by_day, [DAY]), f"{out_root}/windows", batch_id, DAY)
-        # Only windows of this time span are read; the newest part shows which of them this micro-batch touched.
-        near = read_hours(spark, f"{out_root}/windows", partials, sorted({hour // 24 for hour in span.rows if hour is not None}), DAY).where(
-            (F.col(BATCH) <= batch_id) & F.col("timestamp").between(*span.window_ends(seconds)))
+        near = _with_earlier_parts(partials, "timestamp", seconds, f"{out_root}/windows", batch_id, span)
         merged = windows.merged_windows(near, keys, extra={
             "known": F.coalesce(F.sum(F.when(F.col(BATCH) < batch_id, F.col("records"))), F.lit(0)),
             "newest": F.max(BATCH)}).where(F.col("newest") == batch_id).drop("newest")
@@ -166,6 +174,33 @@ def socket_window_job(lines: DataFrame, out_root: str, window_seconds: int = 10,
                        index_options, available_now, interval)
 
 
+def window_function_job(raw: DataFrame, out_root: str, fn: custom.WindowFn, schema: str, partial: custom.WindowFn,
+                        partial_schema: str, window_seconds: int = 5, vectorized: bool = False, available_now: bool = False,
+                        interval: str | None = None) -> StreamingQuery:
+    """Apply a caller-supplied function to every name and arrival-time window of the stream.
+
+    ``partial`` and ``fn`` are those of ``custom.window_apply``; ``fn`` must
+    return ``timestamp`` (the window's end) and ``name``, and once it has
+    returned a row for a window, also one when more records come.  Each
+    micro-batch keeps what ``partial`` makes of its records and calls ``fn``
+    anew for the windows that it touches, so no record is dropped for lateness.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        span = span_of(batch)
+        landed = land(batch, lambda raw: records.decode_stream(raw).drop("tags", "data"), batch_id, f"{out_root}/landed",
+                      records.RECORD_KEY, span)
+        accepted = landed.where("reason IS NULL").select(*records.RECORD_KEY, "arrival_time", "name", "usage_average")
+        parts = custom.window_parts(accepted, partial, partial_schema, "arrival_time", window_seconds, salt_col="seq",
+                                    vectorized=vectorized)
+        near = _with_earlier_parts(parts, "window_end", window_seconds, f"{out_root}/windows", batch_id, span)
+        newest = F.max(BATCH).over(Window.partitionBy("name", "window_end"))
+        touched = near.withColumn("newest", newest).where(F.col("newest") == batch_id).select(*parts.columns)
+        versioned.write_version(custom.combine_parts(touched, fn, schema, vectorized=vectorized), f"{out_root}/documents", batch_id)
+
+    writer = raw.writeStream.option("checkpointLocation", f"{out_root}/_checkpoints/functions").foreachBatch(handle)
+    return _trigger(writer, available_now, interval).start()
+
+
 def line_stream(spark: SparkSession, folder: str) -> DataFrame:
     """A line-delimited text feed as ``line_id, arrival_time, line``.
 
@@ -302,14 +337,14 @@ def heartbeat(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
         F.lit(None).cast("string").alias("name"), F.lit(None).cast("double").alias("usage_average"))
 
 
-def wall_clock_window_job(raw: DataFrame, output: str, checkpoint: str, window_seconds: int = 5,
+def wall_clock_window_job(raw: DataFrame, index_options: dict[str, str], checkpoint: str, window_seconds: int = 5,
                           interval: str = "1 second") -> StreamingQuery:
     """The live job on the wall clock: windows cut by processing time, closed by a heartbeat.
 
     Each record is stamped with the time its micro-batch runs.  A heartbeat
     stream is unioned in so the watermark keeps moving when input stops; its
     rows have no value, so their windows never reach two records and emit
-    nothing.  Windows are emitted once (append mode) as soon as they close.
+    nothing.  Windows go to the index once (append mode), as soon as they close.
     The one watermark is the processing time itself, so copies of a record are
     removed when they arrive in the same micro-batch; a copy delivered later
     counts as a new delivery.
@@ -324,8 +359,9 @@ def wall_clock_window_job(raw: DataFrame, output: str, checkpoint: str, window_s
                     F.min("usage_average").alias("minCPU"), F.avg("usage_average").alias("avgCPU")))
     docs = grouped.where(F.col("records") >= 2).select(
         F.unix_millis(F.col("window.end")).alias("timestamp"), "name", "maxCPU", "minCPU", "avgCPU", "records")
-    return (docs.writeStream.outputMode("append").format("parquet").option("path", output)
-            .option("checkpointLocation", checkpoint).trigger(processingTime=interval).start())
+    identified = documents.window_document_ids(docs, window_seconds)
+    fields = ("timestamp", "name", "maxCPU", "minCPU", "avgCPU", "window_seconds", "records")
+    return stream_actions(documents.index_actions(identified, fields), index_options, checkpoint, interval)
 
 
 def run_until_idle(queries: dict[str, StreamingQuery] | StreamingQuery) -> None:

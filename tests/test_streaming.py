@@ -270,26 +270,35 @@ def test_cluster_keyed_job_equals_batch(spark, scratch, data_root):
     assert got_rows == expected_rows
 
 
-def test_stream_window_function_matches_batch(spark, scratch):
-    from rollstat.operators.custom import stream_window_apply
-    wh, out = f"{scratch}/wh", f"{scratch}/out"
-    batches = golden_batches()
-    # A record far in the future moves the watermark past every real window at the end.
-    batches.append([(500, T0 + 10_000, record("cpu", 1, T0 + 10_000))])
-    for i, b in enumerate(batches):
-        write_batch(wh, i, b)
-    raw = tables.stream_table(spark, wh, "stream_records", max_files_per_trigger=1)
-    accepted = live.records.decode_stream(raw).where("reason IS NULL").select(
-        "shard_id", "seq", "arrival_time", "name", "usage_average")
-    result = stream_window_apply(accepted, live.window_summary, live.WINDOW_SUMMARY, "arrival_time", 5,
-                                 partial=live.window_summary_partial, partial_schema=live.WINDOW_SUMMARY_PARTIAL)
-    q = (result.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{out}_cp")
-         .outputMode("append").trigger(availableNow=True).start())
-    jobs.run_until_idle(q)
-    got = {(r.timestamp, r.name, r.records, r.maxCPU, r.minCPU, r.avgCPU, r.first_value)
-           for r in spark.read.parquet(out).collect()}
-    assert got == {
-        (1704067205000, "cpu", 3, 45.0, 10.0, 25.0, 10.0),
-        (1704067210000, "mem", 2, 2.0, 1.0, 1.5, 1.0),
-        (1704067215000, "cpu", 2, 50.0, 0.0, 25.0, 50.0),
-    }
+def test_window_function_sees_every_record_when_the_newest_arrive_first(spark, scratch, data_root):
+    stored = f"{data_root}/sf0.001"
+    stream = newest_first(spark, stored, f"{scratch}/wh", "stream_records")
+    jobs.run_until_idle(jobs.window_function_job(
+        stream, f"{scratch}/out", live.window_summary_frames, live.WINDOW_SUMMARY, live.window_summary_partial_frames,
+        live.WINDOW_SUMMARY_PARTIAL, window_seconds=600, vectorized=True, available_now=True))
+    columns = ["timestamp", "name", "records", "maxCPU", "minCPU", "first_value"]
+    accepted = live.records.accepted_stream_records(tables.stream_records(spark, stored), ("name", "usage_average"))
+    expected = live.custom.window_apply(accepted, live.window_summary, live.WINDOW_SUMMARY, "arrival_time", 600,
+                                        partial=live.window_summary_partial, partial_schema=live.WINDOW_SUMMARY_PARTIAL)
+    found = versioned.read_latest(spark, f"{scratch}/out/documents", ("timestamp", "name"))
+    rows = found.select(*columns).collect()
+    assert rows and sorted(rows) == sorted(expected.select(*columns).collect())
+
+
+def test_documents_streamed_to_the_index_again_replace_themselves(spark, scratch):
+    from rollstat.operators import documents
+    from rollstat.plans import index
+    from rollstat.sinks.index import stream_actions
+    docs = spark.createDataFrame([(T0 * 1000 + 5000 * i, "cpu", float(i), 0.0, i / 2) for i in range(40)],
+                                 "timestamp long, name string, maxCPU double, minCPU double, avgCPU double")
+    docs.repartition(4).write.parquet(f"{scratch}/docs")
+    stream = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", "1").parquet(f"{scratch}/docs")
+    actions = documents.index_actions(documents.window_document_ids(stream, 5), index.WINDOW_FIELDS)
+    # A new checkpoint sends every micro-batch again, as a restart after a failure does with the last one.
+    for run in ("first", "again"):
+        query = stream_actions(actions, index.folder_index_options(f"{scratch}/idx"), f"{scratch}/{run}")
+        query.processAllAvailable()
+        query.stop()
+        stored = index.window_index_contents(spark, f"{scratch}/idx").select(*docs.columns)
+        assert sorted(stored.collect()) == sorted(docs.collect())
+    assert spark.read.json(f"{scratch}/idx/metrics").count() == 80
