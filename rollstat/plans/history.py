@@ -12,10 +12,13 @@ from rollstat import schemas
 from rollstat.functions.timefmt import hour_floor, landing_hour
 from rollstat.operators import rollup, samples, windows
 from rollstat.session import work_path
-from rollstat.sinks.files import append_partitioned_parquet, write_partitioned_json
+from rollstat.sinks.files import append_partitioned_parquet, together, write_partitioned_json
 from rollstat.sources import tables
 
 FLAT_COLUMNS = tuple(f.name for f in schemas.FLAT_METRIC.fields)
+LANDING_DAY = ("year", "month", "day")
+PARTIALS = ("name string, hour_epoch long, min_value double, max_value double, total double, samples long, row_count long, "
+            "landing_day string, event_day long")
 
 
 def observed_history(spark: SparkSession, warehouse: str) -> tuple[DataFrame, Observation]:
@@ -127,10 +130,22 @@ def history_parquet_archive(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_archive(spark, archive)
 
 
+def partition_by_landing_day(history: DataFrame, warehouse: str, files_per_day: int = 1) -> None:
+    """Write ``history`` as the history table of ``warehouse`` with a folder for each landing day, so that a daily run reads one."""
+    append_partitioned_parquet(history, tables.table_path(warehouse, "metric_history"), LANDING_DAY, files_per_day)
+
+
+def landed_on(spark: SparkSession, warehouse: str, day: tuple[str, str, str]) -> DataFrame:
+    """The history rows of one landing day."""
+    year, month, day_ = day
+    return tables.history(spark, warehouse).where(
+        (F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day_))
+
+
 def landing_days(spark: SparkSession, warehouse: str) -> list[tuple[str, str, str]]:
     """The landing days of the history table (year, month, day strings) in date order."""
     h = tables.history(spark, warehouse)
-    days = h.select("year", "month", "day").distinct().collect()
+    days = h.select(*LANDING_DAY).distinct().collect()
     return sorted(((r.year, r.month, r.day) for r in days), key=lambda d: tuple(int(x) for x in d))
 
 
@@ -142,19 +157,20 @@ def run_incremental_day(spark: SparkSession, warehouse: str, state: str, output:
     max, sum, count, rows) and stored under their landing day, replacing an
     earlier run of the same day.  The output hours those rows touch are then
     recomputed from the partials of every landed day and their partitions
-    replaced; no other output partition is written.
+    replaced; no other output partition is written.  Partials lie in folders by
+    event day, and only those of the touched days are read.
     """
-    year, month, day_ = day
-    h = tables.history(spark, warehouse).where(
-        (F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day_))
-    stats = rollup.hourly_stats(rollup.flatten_history(h))
-    label = f"{int(year):04d}-{int(month):02d}-{int(day_):02d}"
+    stats = rollup.hourly_stats(rollup.flatten_history(landed_on(spark, warehouse, day)))
+    label = "{:04d}-{:02d}-{:02d}".format(*map(int, day))
     partials = stats.select("name", "hour_epoch", "min_value", "max_value",
-                            F.col("sum_value").alias("total"), "samples", "row_count")
+                            F.col("sum_value").alias("total"), "samples", "row_count",
+                            F.floor(F.col("hour_epoch") / 86400).alias("event_day"))
     # The day's partials replace its own folder only, so a rerun of the day overwrites its earlier run.
-    partials.write.mode("overwrite").parquet(f"{state}/partials/landing_day={label}")
-    touched = spark.read.parquet(f"{state}/partials/landing_day={label}").select("hour_epoch").distinct()
-    merged = (spark.read.parquet(f"{state}/partials").join(touched, "hour_epoch", "left_semi")
+    together(partials, ["event_day"]).write.mode("overwrite").partitionBy("event_day").parquet(f"{state}/partials/landing_day={label}")
+    stored = spark.read.schema(PARTIALS).parquet(f"{state}/partials")
+    own = stored.where(F.col("landing_day") == label)
+    days = [row.event_day for row in own.select("event_day").distinct().collect()]
+    merged = (stored.where(F.col("event_day").isin(days)).join(own.select("hour_epoch").distinct(), "hour_epoch", "left_semi")
               .groupBy("name", "hour_epoch").agg(
                   F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
                   (F.sum("total") / F.sum("samples")).alias("avg_value"))
@@ -171,9 +187,13 @@ def run_incremental_rollup(spark: SparkSession, warehouse: str, state: str, outp
 
 
 def hourly_rollup_incremental(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The hourly rollup built one landing day at a time; the final output equals the full rollup."""
+    """The hourly rollup built one landing day at a time; the final output equals the full rollup.
+
+    The history is laid out by landing day first, as a catalog table is.
+    """
     root = work_path(spark, "hourly_rollup_incremental", fresh=True)
-    run_incremental_rollup(spark, warehouse, f"{root}/state", f"{root}/output")
+    partition_by_landing_day(tables.history(spark, warehouse), root)
+    run_incremental_rollup(spark, root, f"{root}/state", f"{root}/output")
     return read_rollup(spark, f"{root}/output")
 
 

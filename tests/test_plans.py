@@ -59,3 +59,14 @@ def test_spread_only_narrow_scans(spark):
     spread_out = spread(narrow)
     assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread_out.count() == 1000
+
+
+def test_a_daily_run_reads_one_landing_day(spark, scratch, data_root):
+    stored = history.tables.history(spark, f"{data_root}/sf0.001")
+    history.partition_by_landing_day(stored, scratch)
+    days = history.landing_days(spark, scratch)
+    assert days == history.landing_days(spark, f"{data_root}/sf0.001")
+    rows = history.landed_on(spark, scratch, days[0])
+    filters = plan_text(rows).split("PartitionFilters: [")[1].split("]")[0]
+    assert all(column in filters for column in history.LANDING_DAY)
+    assert rows.count() == stored.where(" AND ".join(f"{c} = '{v}'" for c, v in zip(history.LANDING_DAY, days[0]))).count()
