@@ -10,20 +10,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PARTITION_COLUMNS = ("year", "month", "day", "hour")
+ROWS_PER_TASK, MOST_ROWS_PER_TASK = 50_000, 2_000_000
+UNSORTED_TASKS = 200  # up to this many, Spark's shuffle writes rows without sorting them, so it spills nothing
 
 
-def together(df: DataFrame, columns: Sequence[str], files: int = 1) -> DataFrame:
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Tasks for a shuffle of ``rows`` rows: one for each core, and more when they would get many rows."""
+    return max(spark.sparkContext.defaultParallelism, min(rows // ROWS_PER_TASK, UNSORTED_TASKS), rows // MOST_ROWS_PER_TASK)
+
+
+def together(df: DataFrame, columns: Sequence[str], files: int = 1, rows: int = 0) -> DataFrame:
     """Shuffle rows with equal ``columns`` to one task, or to ``files`` tasks by a hash of the row.
 
     The explicit task count keeps adaptive execution from coalescing a small
-    result into one task that would then write every partition alone.
+    result into one task that would then write every partition alone.  Give
+    the number of ``rows``, or a bound for it, when ``df`` can be large: more
+    rows are then shared by more tasks.
     """
     part = [F.pmod(F.xxhash64(*(c for c, kind in df.dtypes if "map<" not in kind)), F.lit(files))] if files > 1 else []
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *columns, *part)
+    return df.repartition(task_count(df.sparkSession, rows), *columns, *part)
 
 
 def write_partitioned_json(df: DataFrame, path: str, partition_cols: Sequence[str] = PARTITION_COLUMNS,
@@ -38,9 +47,12 @@ def write_partitioned_json(df: DataFrame, path: str, partition_cols: Sequence[st
 
 
 def append_partitioned_parquet(df: DataFrame, path: str, partition_cols: Sequence[str] = PARTITION_COLUMNS,
-                               files_per_partition: int = 1) -> None:
-    """Append Parquet partitioned by ``partition_cols``, at most ``files_per_partition`` files per partition and write."""
-    together(df, partition_cols, files_per_partition).write.mode("append").partitionBy(*partition_cols).parquet(path)
+                               files_per_partition: int = 1, rows: int = 0) -> None:
+    """Append Parquet partitioned by ``partition_cols``, at most ``files_per_partition`` files per partition and write.
+
+    ``rows`` is that of ``together``.
+    """
+    together(df, partition_cols, files_per_partition, rows).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
 def append_quarantine(rejects: DataFrame, path: str, time_col: str = "arrival_time", files_per_day: int = 4) -> None:

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollstat.sinks.files import task_count
+
 HOUR, BATCH = "arrival_hour", "batch_id"
 ROWS_PER_FILE = 250_000
 
@@ -31,6 +33,10 @@ class Span:
     first: int | None
     last: int | None
 
+    @property
+    def total(self) -> int:
+        return sum(self.rows.values())
+
     def holds(self, time: Column) -> Column:
         return time.between(F.timestamp_micros(F.lit(self.first)), F.timestamp_micros(F.lit(self.last)))
 
@@ -67,7 +73,8 @@ def land(batch: DataFrame, decode: Callable[[DataFrame], DataFrame], batch_id: i
     """Decode and store the records of a micro-batch that no earlier one has landed, and return them.
 
     One shuffle brings copies together and each hour's records into one file,
-    or into one for every ROWS_PER_FILE of them.  It comes before the decoding,
+    or into one for every ROWS_PER_FILE of them; a large micro-batch is shared by
+    more tasks, which get no more rows each.  It comes before the decoding,
     which is then spread over the cluster and done once for each record.
     """
     spark = batch.sparkSession
@@ -77,7 +84,7 @@ def land(batch: DataFrame, decode: Callable[[DataFrame], DataFrame], batch_id: i
             files = F.when(F.col(HOUR) == hour, n // ROWS_PER_FILE + 1).otherwise(files)
     placed = batch.withColumn(HOUR, hour_of("arrival_time")).withColumn("_file", F.pmod(F.xxhash64(*key), files))
     together = [HOUR, "_file"]
-    new = placed.repartition(spark.sparkContext.defaultParallelism, *together).dropDuplicates([*together, *key])
+    new = placed.repartition(task_count(spark, span.total), *together).dropDuplicates([*together, *key])
     like = decode(batch)
     if batch_id > 0:
         earlier = read_hours(spark, path, like, list(span.rows)).where((F.col(BATCH) < batch_id) & span.holds(F.col("arrival_time")))
