@@ -290,11 +290,12 @@ def archive_job(raw: DataFrame, out_root: str, available_now: bool = False,
     table's integer seconds can't hold are null.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landed = land(batch, records.decode_stream, batch_id, f"{out_root}/landed", records.RECORD_KEY, span_of(batch))
+        span = span_of(batch)
+        landed = land(batch, records.decode_stream, batch_id, f"{out_root}/landed", records.RECORD_KEY, span)
         rejects = landed.where(F.col("reason").isNotNull()).select(*records.RECORD_KEY, "arrival_time", "data", "reason")
         versioned.write_version(rejects, f"{out_root}/rejects", batch_id)
         archived = archive_layout(landed.where(F.col("reason").isNull())).withColumn(BATCH, F.lit(batch_id))
-        together(archived, [*PARTITION_COLUMNS, "shard_id"]).write.mode("overwrite") \
+        together(archived, [*PARTITION_COLUMNS, "shard_id"], rows=span.total).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS, BATCH).parquet(f"{out_root}/archive")
 
     writer = raw.writeStream.option("checkpointLocation", f"{out_root}/_checkpoints/archive").foreachBatch(handle)

@@ -51,3 +51,9 @@ def test_large_micro_batch_is_landed_by_more_tasks(spark, scratch, small_tasks):
     landed = landing.land(batch, lambda raw: raw, 0, f"{scratch}/landed", ("shard_id", "seq"), landing.span_of(batch))
     assert landed.count() == 48
     assert len(writing_tasks(f"{scratch}/landed")) > cores(spark)
+
+
+def test_large_micro_batch_is_archived_by_more_tasks(spark, scratch, small_tasks):
+    stream(spark).write.parquet(tables.table_path(scratch, "stream_records"))
+    jobs.run_until_idle(jobs.archive_job(tables.stream_table(spark, scratch, "stream_records"), f"{scratch}/out", available_now=True))
+    assert len(writing_tasks(f"{scratch}/out/archive")) > cores(spark)
