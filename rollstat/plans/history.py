@@ -114,8 +114,8 @@ def backfill_documents(history: DataFrame, seconds: int = 5) -> DataFrame:
 
 def archive_history(spark: SparkSession, warehouse: str, archive: str) -> None:
     """Append the flattened, unaggregated history rows to a Parquet archive by landing partition."""
-    flat = rollup.flatten_history(tables.history(spark, warehouse))
-    append_partitioned_parquet(flat, archive)
+    stored = tables.history(spark, warehouse)
+    append_partitioned_parquet(rollup.flatten_history(stored), archive, rows=stored.count())
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

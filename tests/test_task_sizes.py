@@ -57,3 +57,10 @@ def test_large_micro_batch_is_archived_by_more_tasks(spark, scratch, small_tasks
     stream(spark).write.parquet(tables.table_path(scratch, "stream_records"))
     jobs.run_until_idle(jobs.archive_job(tables.stream_table(spark, scratch, "stream_records"), f"{scratch}/out", available_now=True))
     assert len(writing_tasks(f"{scratch}/out/archive")) > cores(spark)
+
+
+def test_large_history_is_archived_by_more_tasks(spark, scratch, small_tasks):
+    hours(spark).write.parquet(tables.table_path(scratch, "metric_history"))
+    history.archive_history(spark, scratch, f"{scratch}/archive")
+    assert history.read_archive(spark, f"{scratch}/archive").count() == 48
+    assert len(writing_tasks(f"{scratch}/archive")) > cores(spark)
