@@ -17,6 +17,7 @@ from rollstat.sources import tables
 
 FLAT_COLUMNS = tuple(f.name for f in schemas.FLAT_METRIC.fields)
 LANDING_DAY = ("year", "month", "day")
+ROWS_PER_FILE = 250_000
 PARTIALS = ("name string, hour_epoch long, min_value double, max_value double, total double, samples long, row_count long, "
             "landing_day string, event_day long")
 
@@ -130,9 +131,14 @@ def history_parquet_archive(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_archive(spark, archive)
 
 
-def partition_by_landing_day(history: DataFrame, warehouse: str, files_per_day: int = 1) -> None:
-    """Write ``history`` as the history table of ``warehouse`` with a folder for each landing day, so that a daily run reads one."""
-    append_partitioned_parquet(history, tables.table_path(warehouse, "metric_history"), LANDING_DAY, files_per_day)
+def partition_by_landing_day(history: DataFrame, warehouse: str, files_per_day: int | None = None) -> None:
+    """Write ``history`` as the history table of ``warehouse`` with a folder for each landing day, so that a daily run reads one.
+
+    Unless ``files_per_day`` is given, a day has a file for every ROWS_PER_FILE rows of the busiest one.
+    """
+    days = history.groupBy(*LANDING_DAY).count().agg(F.sum("count").alias("rows"), F.max("count").alias("busiest")).first()
+    append_partitioned_parquet(history, tables.table_path(warehouse, "metric_history"), LANDING_DAY,
+                               files_per_day or (days.busiest or 0) // ROWS_PER_FILE + 1, days.rows or 0)
 
 
 def landed_on(spark: SparkSession, warehouse: str, day: tuple[str, str, str]) -> DataFrame:

@@ -64,3 +64,10 @@ def test_large_history_is_archived_by_more_tasks(spark, scratch, small_tasks):
     history.archive_history(spark, scratch, f"{scratch}/archive")
     assert history.read_archive(spark, f"{scratch}/archive").count() == 48
     assert len(writing_tasks(f"{scratch}/archive")) > cores(spark)
+
+
+def test_busy_landing_day_has_several_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_PER_FILE", 6)
+    history.partition_by_landing_day(hours(spark), scratch)
+    assert tables.history(spark, scratch).count() == 48
+    assert len(glob.glob(f"{tables.table_path(scratch, 'metric_history')}/*/*/day=01/part-*")) > 1
