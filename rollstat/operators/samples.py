@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollstat.functions.timefmt import landing_hour
 from rollstat.operators.rollup import PARTITION_COLUMNS, flatten_history, hourly_stats
 from rollstat.schemas import TAG_NAMES
+from rollstat.sinks.files import task_count
 
 SAMPLE = ("name", "timestamp", "usage_average", *TAG_NAMES)
 SECONDS_A_DAY = 86_400
@@ -21,13 +22,16 @@ def in_history_layout(flat: DataFrame) -> DataFrame:
                        *PARTITION_COLUMNS)
 
 
-def distinct_samples(history: DataFrame) -> DataFrame:
+def distinct_samples(history: DataFrame, rows: int = 0) -> DataFrame:
     """One row per sample in the history table's own layout, with the number of its ``copies``.
 
     Copies agree in name, time, value and tags.  The sample keeps the earliest
-    landing hour of its copies.
+    landing hour of its copies.  ``rows`` bounds the number of rows, for ``task_count``.
+
+    Copies meet before they are compared: few rows of a scan are copies, so
+    comparing them there first would only sort the whole table once more.
     """
-    flat = flatten_history(history)
+    flat = flatten_history(history).repartition(task_count(history.sparkSession, rows), "name", "timestamp", *TAG_NAMES)
     landing = F.struct(landing_hour(*(F.col(p) for p in PARTITION_COLUMNS)).alias("at"), *PARTITION_COLUMNS)
     samples = flat.groupBy(*SAMPLE).agg(F.min(landing).alias("landing"), F.count("*").alias("copies"))
     return samples.select("name", "timestamp", F.struct("usage_average").alias("fields"),

@@ -205,7 +205,9 @@ def hourly_rollup_incremental(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def clean_history(spark: SparkSession, warehouse: str, cleaned: str) -> None:
     """Write the history without repeated samples to the folder ``cleaned``, as a table the rollups can read instead."""
-    append_partitioned_parquet(samples.distinct_samples(tables.history(spark, warehouse)), tables.table_path(cleaned, "metric_history"))
+    stored = tables.history(spark, warehouse)
+    rows = stored.count()
+    append_partitioned_parquet(samples.distinct_samples(stored, rows), tables.table_path(cleaned, "metric_history"), rows=rows)
 
 
 def history_dedup(spark: SparkSession, warehouse: str) -> DataFrame:

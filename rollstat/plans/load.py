@@ -32,10 +32,10 @@ def loaded_history(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(LOADED_HISTORY).parquet(tables.table_path(target, "metric_history"))
 
 
-def _store(new: DataFrame, target: str, load: int, files_per_hour: int) -> None:
+def _store(new: DataFrame, target: str, load: int, files_per_hour: int, rows: int) -> None:
     """Write the samples of a load by landing hour, then the hourly statistics of what was written."""
     numbered = new.select(*schemas.HISTORY.fieldNames(), F.lit(load).alias(LOAD))
-    together(numbered, PARTITION_COLUMNS, files_per_hour).write.mode("overwrite") \
+    together(numbered, PARTITION_COLUMNS, files_per_hour, rows).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS, LOAD) \
         .parquet(tables.table_path(target, "metric_history"))
     written = loaded_history(new.sparkSession, target).where(F.col(LOAD) == load)
@@ -44,7 +44,8 @@ def _store(new: DataFrame, target: str, load: int, files_per_hour: int) -> None:
 
 def start_history(history: DataFrame, target: str, files_per_hour: int = 1) -> None:
     """Begin a loaded history in the folder ``target`` with the samples of ``history``, each once."""
-    _store(samples.distinct_samples(history), target, 0, files_per_hour)
+    rows = history.count()
+    _store(samples.distinct_samples(history, rows), target, 0, files_per_hour, rows)
 
 
 def load_samples(arrived: DataFrame, target: str, load: int, files_per_hour: int = 1) -> None:
@@ -53,12 +54,12 @@ def load_samples(arrived: DataFrame, target: str, load: int, files_per_hour: int
     They are compared only with samples of their own time span, so the scan of
     the history skips the rest.
     """
-    first, last = arrived.agg(F.min("timestamp"), F.max("timestamp")).first()
+    first, last, rows = arrived.agg(F.min("timestamp"), F.max("timestamp"), F.count("*")).first()
     near = F.col("timestamp").isNull()
     if first is not None:
         near = near | F.col("timestamp").between(first, last)
     known = loaded_history(arrived.sparkSession, target).where((F.col(LOAD) < load) & near)
-    _store(samples.missing_samples(samples.distinct_samples(arrived), known), target, load, files_per_hour)
+    _store(samples.missing_samples(samples.distinct_samples(arrived, rows), known), target, load, files_per_hour, rows)
 
 
 def hourly_figures(spark: SparkSession, target: str) -> DataFrame:

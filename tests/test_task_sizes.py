@@ -71,3 +71,13 @@ def test_busy_landing_day_has_several_files(spark, scratch, monkeypatch):
     history.partition_by_landing_day(hours(spark), scratch)
     assert tables.history(spark, scratch).count() == 48
     assert len(glob.glob(f"{tables.table_path(scratch, 'metric_history')}/*/*/day=01/part-*")) > 1
+
+
+def test_large_history_is_cleaned_in_one_shuffle_by_more_tasks(spark, scratch, small_tasks):
+    twice = hours(spark).unionByName(hours(spark))
+    clean = samples.distinct_samples(twice, rows=96)
+    assert {row.copies for row in clean.collect()} == {2} and clean.count() == 48
+    assert clean.rdd.getNumPartitions() == 96
+    load.start_history(twice, scratch)
+    assert load.loaded_history(spark, scratch).count() == 48
+    assert len(writing_tasks(tables.table_path(scratch, "metric_history"))) > cores(spark)
