@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rollstat.sinks.files import task_count
 
 HOUR, BATCH = "arrival_hour", "batch_id"
-ROWS_PER_FILE = 250_000
+ROWS_PER_FILE = 100_000
 
 
 def hour_of(time: Column | str) -> Column:
@@ -68,26 +68,38 @@ def read_hours(spark: SparkSession, path: str, like: DataFrame, hours: Sequence[
     return spark.read.schema(schema).parquet(path).where(F.col(hour).isin(list(hours)))
 
 
+def deal(batch: DataFrame, key: Sequence[str], span: Span) -> DataFrame:
+    """Shuffle a micro-batch so that copies meet and all tasks get about equally many rows; adds their number ``_task``.
+
+    Tasks take the hours in order.  An hour stays in one task, unless it has more
+    than ROWS_PER_FILE rows: it is then cut into parts by a hash of ``key``.
+    """
+    tasks = task_count(batch.sparkSession, span.total)
+    hours, before = [], 0
+    for hour, n in sorted(span.rows.items(), key=lambda item: (item[0] is None, item[0])):
+        hours.append((hour, n, before, n // ROWS_PER_FILE + 1))
+        before += n
+    sizes = batch.sparkSession.createDataFrame(hours, "_hour bigint, _rows bigint, _before bigint, _parts bigint")
+    middle = F.col("_before") + (F.pmod(F.xxhash64(*key), F.col("_parts")) + 0.5) * F.col("_rows") / F.col("_parts")
+    placed = batch.join(F.broadcast(sizes), hour_of("arrival_time").eqNullSafe(F.col("_hour")))
+    task = F.floor(middle * tasks / max(span.total, 1)).cast("int").alias("_task")
+    return placed.select(*batch.columns, task).repartitionById(tasks, F.col("_task"))
+
+
 def land(batch: DataFrame, decode: Callable[[DataFrame], DataFrame], batch_id: int, path: str, key: Sequence[str],
          span: Span) -> DataFrame:
     """Decode and store the records of a micro-batch that no earlier one has landed, and return them.
 
-    One shuffle brings copies together and each hour's records into one file,
-    or into one for every ROWS_PER_FILE of them; a large micro-batch is shared by
-    more tasks, which get no more rows each.  It comes before the decoding,
-    which is then spread over the cluster and done once for each record.
+    One shuffle brings copies together and each hour's records into few files.
+    A large micro-batch is shared by more tasks, which get no more rows each.
+    It comes before the decoding, which is then spread over the cluster and
+    done once for each record.
     """
     spark = batch.sparkSession
-    files = F.lit(1)
-    for hour, n in span.rows.items():
-        if n > ROWS_PER_FILE:
-            files = F.when(F.col(HOUR) == hour, n // ROWS_PER_FILE + 1).otherwise(files)
-    placed = batch.withColumn(HOUR, hour_of("arrival_time")).withColumn("_file", F.pmod(F.xxhash64(*key), files))
-    together = [HOUR, "_file"]
-    new = placed.repartition(task_count(spark, span.total), *together).dropDuplicates([*together, *key])
+    new = deal(batch, key, span).dropDuplicates(["_task", *key])
     like = decode(batch)
     if batch_id > 0:
         earlier = read_hours(spark, path, like, list(span.rows)).where((F.col(BATCH) < batch_id) & span.holds(F.col("arrival_time")))
         new = new.join(earlier.select(*key), list(key), "left_anti")
-    write_hours(decode(new.drop(*together)).withColumn(HOUR, hour_of("arrival_time")), path, batch_id)
+    write_hours(decode(new.drop("_task")).withColumn(HOUR, hour_of("arrival_time")), path, batch_id)
     return read_hours(spark, path, like, list(span.rows)).where(F.col(BATCH) == batch_id)

@@ -53,6 +53,17 @@ def test_large_micro_batch_is_landed_by_more_tasks(spark, scratch, small_tasks):
     assert len(writing_tasks(f"{scratch}/landed")) > cores(spark)
 
 
+def test_landing_tasks_get_equally_many_records(spark, scratch, small_tasks, monkeypatch):
+    monkeypatch.setattr(landing, "ROWS_PER_FILE", 8)
+    busy = [(T0 + i, record("cpu", i, T0)) for i in range(48)]
+    batch = stream_rows(spark, [*busy, *((T0 + 3600 * i, record("cpu", i, T0)) for i in range(1, 49))])
+    dealt = landing.deal(batch, ("shard_id", "seq"), landing.span_of(batch))
+    tasks = dealt.groupBy("_task", F.spark_partition_id().alias("task")).count().collect()
+    assert sum(row["count"] for row in tasks) == 96 and all(row._task == row.task for row in tasks)
+    # The quiet hours have a task each; the busy one is shared by seven.
+    assert sorted(row["count"] for row in tasks)[:48] == [1] * 48 and len(tasks) == 55
+
+
 def test_large_micro_batch_is_archived_by_more_tasks(spark, scratch, small_tasks):
     stream(spark).write.parquet(tables.table_path(scratch, "stream_records"))
     jobs.run_until_idle(jobs.archive_job(tables.stream_table(spark, scratch, "stream_records"), f"{scratch}/out", available_now=True))
