@@ -22,7 +22,7 @@ def in_history_layout(flat: DataFrame) -> DataFrame:
                        *PARTITION_COLUMNS)
 
 
-def distinct_samples(history: DataFrame, rows: int = 0) -> DataFrame:
+def distinct_samples(history: DataFrame, rows: int = 0, by_time: bool = False) -> DataFrame:
     """One row per sample in the history table's own layout, with the number of its ``copies``.
 
     Copies agree in name, time, value and tags.  The sample keeps the earliest
@@ -30,8 +30,12 @@ def distinct_samples(history: DataFrame, rows: int = 0) -> DataFrame:
 
     Copies meet before they are compared: few rows of a scan are copies, so
     comparing them there first would only sort the whole table once more.
+    With ``by_time``, each task gets a stretch of time, at the price of a look
+    at the table beforehand.
     """
-    flat = flatten_history(history).repartition(task_count(history.sparkSession, rows), "name", "timestamp", *TAG_NAMES)
+    flat, tasks = flatten_history(history), task_count(history.sparkSession, rows)
+    meet = flat.repartitionByRange if by_time else flat.repartition
+    flat = meet(tasks, "timestamp", "name", *TAG_NAMES)
     landing = F.struct(landing_hour(*(F.col(p) for p in PARTITION_COLUMNS)).alias("at"), *PARTITION_COLUMNS)
     samples = flat.groupBy(*SAMPLE).agg(F.min(landing).alias("landing"), F.count("*").alias("copies"))
     return samples.select("name", "timestamp", F.struct("usage_average").alias("fields"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollstat import schemas
+from rollstat.functions.timefmt import landing_hour
 from rollstat.operators import rollup, samples, windows
 from rollstat.operators.rollup import PARTITION_COLUMNS
 from rollstat.plans.streams import ARCHIVE_SCHEMA, FILES_PER_TRIGGER
@@ -32,20 +33,30 @@ def loaded_history(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(LOADED_HISTORY).parquet(tables.table_path(target, "metric_history"))
 
 
-def _store(new: DataFrame, target: str, load: int, files_per_hour: int, rows: int) -> None:
-    """Write the samples of a load by landing hour, then the hourly statistics of what was written."""
-    numbered = new.select(*schemas.HISTORY.fieldNames(), F.lit(load).alias(LOAD))
-    together(numbered, PARTITION_COLUMNS, files_per_hour, rows).write.mode("overwrite") \
+def _store(placed: DataFrame, target: str, load: int) -> None:
+    """Write the samples of a load by landing hour, then the hourly statistics of what was written.
+
+    Samples of one landing hour should lie in few tasks, as each of them writes a file.
+    """
+    placed.select(*schemas.HISTORY.fieldNames(), F.lit(load).alias(LOAD)).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS, LOAD) \
         .parquet(tables.table_path(target, "metric_history"))
-    written = loaded_history(new.sparkSession, target).where(F.col(LOAD) == load)
+    written = loaded_history(placed.sparkSession, target).where(F.col(LOAD) == load)
     versioned.write_version(rollup.hourly_stats(rollup.flatten_history(written)), f"{target}/hourly", load)
 
 
 def start_history(history: DataFrame, target: str, files_per_hour: int = 1) -> None:
-    """Begin a loaded history in the folder ``target`` with the samples of ``history``, each once."""
+    """Begin a loaded history in the folder ``target`` with the samples of ``history``, each once.
+
+    Copies meet in tasks that hold a stretch of time each.  Samples that landed
+    in their own hour or the next are written from there; only later ones are
+    shuffled again, into ``files_per_hour`` files for each landing hour.
+    """
     rows = history.count()
-    _store(samples.distinct_samples(history, rows), target, 0, files_per_hour, rows)
+    clean = samples.distinct_samples(history, rows, by_time=True)
+    delay = F.unix_seconds(landing_hour(*(F.col(p) for p in PARTITION_COLUMNS))) - F.col("timestamp")
+    prompt = F.coalesce(delay.between(-3599, 3600), F.lit(False))
+    _store(clean.where(prompt).unionByName(together(clean.where(~prompt), PARTITION_COLUMNS, files_per_hour, rows)), target, 0)
 
 
 def load_samples(arrived: DataFrame, target: str, load: int, files_per_hour: int = 1) -> None:
@@ -59,7 +70,8 @@ def load_samples(arrived: DataFrame, target: str, load: int, files_per_hour: int
     if first is not None:
         near = near | F.col("timestamp").between(first, last)
     known = loaded_history(arrived.sparkSession, target).where((F.col(LOAD) < load) & near)
-    _store(samples.missing_samples(samples.distinct_samples(arrived, rows), known), target, load, files_per_hour, rows)
+    new = samples.missing_samples(samples.distinct_samples(arrived, rows), known)
+    _store(together(new, PARTITION_COLUMNS, files_per_hour, rows), target, load)
 
 
 def hourly_figures(spark: SparkSession, target: str) -> DataFrame:

@@ -92,3 +92,21 @@ def test_large_history_is_cleaned_in_one_shuffle_by_more_tasks(spark, scratch, s
     load.start_history(twice, scratch)
     assert load.loaded_history(spark, scratch).count() == 48
     assert len(writing_tasks(tables.table_path(scratch, "metric_history"))) > cores(spark)
+
+
+def test_only_late_samples_are_shuffled_by_landing_hour(spark, scratch, monkeypatch):
+    shuffled = []
+
+    def watched(df, *arguments):
+        shuffled.extend(row.timestamp for row in df.collect())
+        return files.together(df, *arguments)
+
+    monkeypatch.setattr(load, "together", watched)
+    landed = dt.datetime.fromtimestamp(T0, dt.UTC)
+    parts = tuple(landed.strftime(f"%{c}") for c in "YmdH")
+    hour = T0 // 3600 * 3600
+    times = [hour, hour + 3599, hour - 1, hour - 3600, hour - 3601, hour + 3600, None]
+    rows = [("cpu", t, (1.0,), ("c",) + (None,) * 7, *parts) for t in times]
+    load.start_history(spark.createDataFrame(rows * 2, tables.TABLE_SCHEMAS["metric_history"]), scratch)
+    assert set(shuffled) == {hour - 3601, hour + 3600, None} and len(shuffled) == 3
+    assert load.loaded_history(spark, scratch).count() == 7
