@@ -141,7 +141,7 @@ def stream_retry_dedup(spark: SparkSession, warehouse: str) -> DataFrame:
     root = work_path(spark, "retry_free_stream", fresh=True)
     jobs.run_until_idle(jobs.landing_job(tables.stream_table(spark, warehouse, "stream_records", FILES_PER_TRIGGER), root, available_now=True))
     landed = spark.read.schema(tables.TABLE_SCHEMAS["stream_records"]).parquet(f"{root}/landed")
-    clean = records.without_retries(landed)
+    clean = records.without_retries(landed, rows=landed.count())
     clean.write.parquet(tables.table_path(root, "stream_records"))
     return spark.read.schema(clean.schema).parquet(tables.table_path(root, "stream_records")).select(
         "shard_id", "seq", "partition_key", "arrival_time", "data", "retries")

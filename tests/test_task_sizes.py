@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rollstat.operators import samples
+from rollstat.operators import records, samples
 from rollstat.plans import history, load
 from rollstat.sinks import files
 from rollstat.sources import tables
@@ -64,6 +64,11 @@ def test_landing_tasks_get_equally_many_records(spark, scratch, small_tasks, mon
     assert sorted(row["count"] for row in tasks)[:48] == [1] * 48 and len(tasks) == 55
 
 
+def test_cleaning_retries_uses_more_tasks_for_more_records(spark, small_tasks):
+    clean = records.without_retries(stream(spark), rows=48)
+    assert clean.rdd.getNumPartitions() == 48 and clean.count() == 48
+
+
 def test_large_micro_batch_is_archived_by_more_tasks(spark, scratch, small_tasks):
     stream(spark).write.parquet(tables.table_path(scratch, "stream_records"))
     jobs.run_until_idle(jobs.archive_job(tables.stream_table(spark, scratch, "stream_records"), f"{scratch}/out", available_now=True))
