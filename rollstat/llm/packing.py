@@ -26,18 +26,19 @@ GROUPS = 512      # groups of equally many large pieces; a group counts as its l
 class ByteBpe:
     """Token ids of texts by the tokenizers library, remembered by word.
 
-    Words that are new are encoded together, one per line of a text whose lines
-    end in BREAK.  BREAK is white space before a space, so it is always a token
-    of its own.
+    New words are encoded together as one text.  A word without spaces inside
+    has only the one before it, so each token that begins with a space begins a word.
     """
 
-    BREAK = "\x0b"
+    SPACE = "Ġ"  # as byte-level vocabularies spell it
 
     def __init__(self, vocabulary_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(vocabulary_file)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.forget()
-        self.break_id = int(self.encode(self.BREAK)[0])
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.opens_word[[number for token, number in vocabulary.items() if token.startswith(self.SPACE)]] = True
 
     def encode(self, text: str) -> np.ndarray:
         encoded, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -53,15 +54,15 @@ class ByteBpe:
             self.forget()
         new = words.difference(self.known)
         self.chars += sum(map(len, new))
-        odd = {word for word in new if self.BREAK in word or word[-1:].isspace()}
-        for word in odd:
-            self.known[word] = self.encode(" " + word).tobytes()
-        if plain := list(new - odd):
-            ids = self.encode("".join(f" {word}{self.BREAK}" for word in plain))
-            ends, packed, start = np.flatnonzero(ids == self.break_id).tolist(), ids.tobytes(), 0
-            for word, end in zip(plain, ends, strict=True):
-                self.known[word] = packed[4 * start:4 * end]
-                start = end + 1
+        apart = [word for word in new if " " in word or word[-1:].isspace()]
+        encoded = self.tokenizer.encode_batch_fast([" " + word for word in apart], add_special_tokens=False)
+        for word, own in zip(apart, encoded, strict=True):
+            self.known[word] = np.array(own.ids, dtype="<u4").tobytes()
+        if plain := list(new.difference(apart)):
+            ids = self.encode(" " + " ".join(plain))
+            starts, packed = (4 * np.flatnonzero(self.opens_word[ids])).tolist(), ids.tobytes()
+            for word, start, end in zip(plain, starts, [*starts[1:], len(packed)], strict=True):
+                self.known[word] = packed[start:end]
 
     def ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each whole text, little-endian unsigned 32-bit."""

@@ -77,6 +77,16 @@ def test_pieces_are_packed_without_gaps(spark, folder):
     assert zlib.crc32(b"".join(map(bytes, one["token_ids"]))) == zlib.crc32(expected)
 
 
+def test_new_words_are_encoded_without_extra_tokens(folder, monkeypatch):
+    tokenizer = packing.ByteBpe(os.path.join(folder, "byte_bpe_50k.json"))
+    encode, made = tokenizer.encode, []
+    texts = ["one two\nthree it's", " \x0bfour  five six\u00a0 seven\n", "", "eight\t \x0b nine\x0bten ", "\n eleven twelve"]
+    expected = [encode(text).tobytes() for text in texts]
+    monkeypatch.setattr(tokenizer, "encode", lambda text: made.append(encode(text)) or made[-1])
+    assert list(tokenizer.ids(texts)) == expected
+    assert sum(map(len, made)) <= sum(map(len, expected)) // 4
+
+
 def test_lengths_that_fit_nowhere_get_no_sequence(spark):
     rows = spark.createDataFrame([(1, 5), (2, None), (3, 0), (4, 11), (5, 5)], "doc_id long, length long")
     found = {r.doc_id: (r.sequence_id, r.offset) for r in packing.pack(rows, capacity=10).collect()}
