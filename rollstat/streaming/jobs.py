@@ -29,12 +29,12 @@ from rollstat.operators.counters import COUNTERS
 from rollstat.operators.rollup import PARTITION_COLUMNS
 from rollstat.schemas import TAG_NAMES
 from rollstat.sinks import versioned
-from rollstat.sinks.files import together
+from rollstat.sinks.files import task_count, together
 from rollstat.sinks.index import stream_actions, write_actions
 from rollstat.streaming.landing import BATCH, Span, hour_of, land, read_hours, span_of, write_hours
 
 
-# Window statistics are few rows, so they lie in folders by arrival day.
+# Window statistics are fewer rows than records, so they lie in folders by arrival day.
 DAY = "arrival_day"
 
 
@@ -89,10 +89,13 @@ def _with_earlier_parts(parts: DataFrame, end: str, seconds: int, path: str, bat
     """Store what a micro-batch adds to its windows; return all parts of the windows in its time span.
 
     ``end`` names the column with the window's end.  The newest ``batch_id`` of
-    a window's parts shows whether this micro-batch touched it.
+    a window's parts shows whether this micro-batch touched it.  There can be as
+    many parts as records, so those of a busy day are shared by several tasks.
     """
     day = F.floor(hour_of(F.timestamp_millis(F.col(end) - 1000 * seconds)) / 24)
-    write_hours(together(parts.withColumn(DAY, day), [DAY]), path, batch_id, DAY)
+    share = F.pmod(F.xxhash64("name", end), F.lit(span.files_per_day))
+    tasks = task_count(parts.sparkSession, span.total)
+    write_hours(parts.withColumn(DAY, day).repartition(tasks, DAY, share), path, batch_id, DAY)
     days = sorted({hour // 24 for hour in span.rows if hour is not None})
     return read_hours(parts.sparkSession, path, parts, days, DAY).where(
         (F.col(BATCH) <= batch_id) & F.col(end).between(*span.window_ends(seconds)))

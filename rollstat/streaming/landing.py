@@ -8,6 +8,7 @@ state or dropped for lateness.  A replayed micro-batch replaces its own folders.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -37,6 +38,14 @@ class Span:
     def total(self) -> int:
         return sum(self.rows.values())
 
+    @property
+    def files_per_day(self) -> int:
+        """Files into which a day's rows go, so that even on the busiest day none gets many more than ROWS_PER_FILE."""
+        days = Counter()
+        for hour, n in self.rows.items():
+            days[None if hour is None else hour // 24] += n
+        return max(days.values(), default=0) // ROWS_PER_FILE + 1
+
     def holds(self, time: Column) -> Column:
         return time.between(F.timestamp_micros(F.lit(self.first)), F.timestamp_micros(F.lit(self.last)))
 

@@ -64,6 +64,20 @@ def test_landing_tasks_get_equally_many_records(spark, scratch, small_tasks, mon
     assert sorted(row["count"] for row in tasks)[:48] == [1] * 48 and len(tasks) == 55
 
 
+@pytest.mark.parametrize("keys", [("name",), ("name", "clustername")])
+def test_windows_of_a_busy_day_are_stored_by_several_tasks(spark, scratch, small_tasks, monkeypatch, keys):
+    monkeypatch.setattr(landing, "ROWS_PER_FILE", 8)
+    start = T0 // 86400 * 86400
+    stream_rows(spark, [(start + 5 * (i // 2), record("cpu", i, start)) for i in range(96)]).write.parquet(
+        tables.table_path(scratch, "stream_records"))
+    jobs.run_until_idle(jobs.live_window_job(tables.stream_table(spark, scratch, "stream_records"), f"{scratch}/out", keys=keys,
+                                             available_now=True))
+    documents = jobs.read_documents(spark, f"{scratch}/out", keys).collect()
+    assert sorted((row.timestamp, row.minCPU, row.maxCPU) for row in documents) == [
+        (1000 * (start + 5 * i + 5), 2 * i, 2 * i + 1) for i in range(48)]
+    assert len(writing_tasks(f"{scratch}/out/windows")) > 1
+
+
 def test_cleaning_retries_uses_more_tasks_for_more_records(spark, small_tasks):
     clean = records.without_retries(stream(spark), rows=48)
     assert clean.rdd.getNumPartitions() == 48 and clean.count() == 48
